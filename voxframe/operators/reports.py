@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from voxframe.functions import json as J
 from voxframe.functions.time import local_date, local_wallclock, utc_offset_seconds, valid_zone
 from voxframe.operators.runs import parsed_runs, report_fields
+from voxframe.functions.numbers import round_half_even
 
 DURATION_BUCKETS = ("0-10", "10-30", "30-60", "60-120", "120-180", ">180")
 
@@ -69,7 +70,7 @@ def disposition_distribution(
         "code",
         F.col("rank").cast("int").alias("rank"),
         F.col("runs").cast("long").alias("runs"),
-        F.bround(F.col("runs") / F.col("day_total") * 100, 2).alias("percent"),
+        round_half_even(F.col("runs") / F.col("day_total") * 100, 2).alias("percent"),
     )
 
 
@@ -107,7 +108,7 @@ def duration_histogram(runs: DataFrame, workflows: DataFrame, organizations: Dat
         "day",
         F.col("s.bucket").alias("bucket"),
         F.col("s.runs").cast("long").alias("runs"),
-        F.when(F.col("counted") > 0, F.bround(F.col("s.runs") / F.col("counted") * 100, 2))
+        F.when(F.col("counted") > 0, round_half_even(F.col("s.runs") / F.col("counted") * 100, 2))
         .otherwise(F.lit(0.0))
         .alias("percent"),
     )
@@ -166,9 +167,9 @@ def daily_usage(runs: DataFrame, workflows: DataFrame, organizations: DataFrame)
         "organization_id",
         "day",
         "calls",
-        F.bround(F.col("secs") / 60, 1).alias("minutes"),
-        F.bround(F.coalesce("usd", F.lit(0.0)), 2).alias("usd"),
-        F.bround(F.coalesce("credits", F.lit(0.0)), 0).alias("credits"),
+        round_half_even(F.col("secs") / 60, 1).alias("minutes"),
+        round_half_even(F.coalesce("usd", F.lit(0.0)), 2).alias("usd"),
+        round_half_even(F.coalesce("credits", F.lit(0.0)), 0).alias("credits"),
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from voxframe.functions import json as J
 from voxframe.functions.hashing import seeded_bucket
+from voxframe.functions.numbers import round_half_even
 
 
 def with_organization(runs: DataFrame, workflows: DataFrame, how: str = "left") -> DataFrame:
@@ -381,8 +382,8 @@ def usage_rows(runs: DataFrame) -> DataFrame:
     p = parsed_runs(runs)
     credits = J.number_field("c", "$.credits")
     usd = J.number_field("c", "$.total_cost_usd")
-    credits = F.when(credits.isNull() | (credits == 0), F.bround(usd * 100, 2)).otherwise(credits)
-    seconds = F.bround(J.numeric_text_field("c", "$.call_duration_seconds"), 0).cast("long")
+    credits = F.when(credits.isNull() | (credits == 0), round_half_even(usd * 100, 2)).otherwise(credits)
+    seconds = round_half_even(J.numeric_text_field("c", "$.call_duration_seconds"), 0).cast("long")
     customer = F.when(F.col("call_type") == "inbound", J.get("i", "$.caller_number")).otherwise(
         J.get("i", "$.phone_number")
     )
