@@ -55,3 +55,27 @@ def cut_lineage(spark: SparkSession, df):
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint(eager=True)
+
+
+def materialize(df):
+    """Materialise an iteration's state so the next round's plan starts from it.
+
+    With ``spark.checkpoint.dir`` set this is a reliable checkpoint in that
+    shared folder (lineage cut, survives lost executors); otherwise the rows
+    are persisted (memory, then disk) and recomputed from lineage if lost.
+    """
+    spark = df.sparkSession
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        sc = spark.sparkContext
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return df.checkpoint(eager=True)
+    kept = df.persist()
+    kept.count()
+    return kept
+
+
+def release(df) -> None:
+    """Drop a persisted intermediate (a no-op for checkpointed ones)."""
+    df.unpersist(blocking=False)
