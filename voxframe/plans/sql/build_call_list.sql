@@ -3,15 +3,16 @@ WITH c AS (
   SELECT id, json_extract(orchestrator_metadata, '$.schedule_config') AS sc FROM campaigns WHERE state = 'running'),
 w AS (
   SELECT id, sc, COALESCE(sc ->> '$.timezone', 'UTC') AS tz,
-         CAST(json_extract(sc, '$.slots') AS STRUCT(day_of_week INTEGER, start_time VARCHAR, end_time VARCHAR)[]) AS slots
+         CAST(json_extract(sc, '$.slots') AS STRUCT(day_of_week INTEGER, start_time VARCHAR, end_time VARCHAR)[]) AS slots,
+         timezone(CASE WHEN COALESCE(sc ->> '$.timezone', 'UTC') IN (SELECT name FROM pg_timezone_names()) THEN COALESCE(sc ->> '$.timezone', 'UTC') ELSE 'UTC' END, TIMESTAMPTZ '2026-02-16 10:00:00+00') AS lt
   FROM c),
 ok AS (
   SELECT id FROM w
   WHERE sc IS NULL OR json_type(sc) = 'NULL' OR NOT COALESCE(TRY_CAST(sc ->> '$.enabled' AS BOOLEAN), false)
      OR slots IS NULL OR len(slots) = 0 OR tz NOT IN (SELECT name FROM pg_timezone_names())
-     OR len(list_filter(slots, lambda s: s.day_of_week = (isodow(timezone(CASE WHEN tz IN (SELECT name FROM pg_timezone_names()) THEN tz ELSE 'UTC' END, TIMESTAMPTZ '2026-02-16 10:00:00+00')) - 1)
-                               AND s.start_time <= strftime(timezone(CASE WHEN tz IN (SELECT name FROM pg_timezone_names()) THEN tz ELSE 'UTC' END, TIMESTAMPTZ '2026-02-16 10:00:00+00'), '%H:%M')
-                               AND strftime(timezone(CASE WHEN tz IN (SELECT name FROM pg_timezone_names()) THEN tz ELSE 'UTC' END, TIMESTAMPTZ '2026-02-16 10:00:00+00'), '%H:%M') < s.end_time)) > 0),
+     OR len(list_filter(slots, lambda s: s.day_of_week = (isodow(lt) - 1)
+                               AND s.start_time <= strftime(lt, '%H:%M')
+                               AND strftime(lt, '%H:%M') < s.end_time)) > 0),
 cand AS (
   SELECT q.campaign_id, q.id, q.scheduled_for IS NOT NULL AS is_retry, q.scheduled_for
   FROM queued_runs q JOIN ok ON ok.id = q.campaign_id
