@@ -85,3 +85,40 @@ def test_retry_stream_equals_batch(spark, sf_dir):
     got = read_latest(spark, f"{work}/children").drop("version")
     want = K.plan_retries(t.queued_runs, t.runs, t.run_logs, t.campaigns).where(F.col("retry_reason").isin("busy", "no_answer"))
     _same(got, want)
+
+
+def test_breaker_stream_equals_batch(spark):
+    """Made-up outcomes: campaign 1 trips at its fourth outcome, campaign 2 never trips."""
+    import datetime as dt
+
+    from voxframe.streaming.breaker import monitor_failures
+
+    base = dt.datetime(2026, 1, 1, 12, 0, 0)
+    rows = []
+    for i, st in enumerate(["completed", "failed", "completed", "failed", "failed", "error", "failed"]):
+        rows.append((1, 100 + i, base + dt.timedelta(seconds=10 * i), st))
+    rows.append((1, 200, base + dt.timedelta(seconds=30), "failed"))  # same instant as run 103
+    for i in range(6):
+        rows.append((2, 300 + i, base + dt.timedelta(seconds=40 * i), "completed" if i % 2 else "busy"))
+    schema = "campaign_id long, run_id long, outcome_at timestamp, status string"
+    outcomes = spark.createDataFrame(rows, schema)
+    settings = spark.createDataFrame([(1, 0.5, 120, 4), (2, 0.5, 120, 3)],
+                                     "campaign_id long, threshold double, window_s long, min_calls long")
+    want = K.first_trips(K.failure_rate_from(outcomes, settings), outcomes)
+
+    land, work = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="stream-")
+    late_first = outcomes.where(F.col("run_id") % 2 == 1)
+    rest = outcomes.where(F.col("run_id") % 2 == 0)
+    # A tick per campaign far after the data advances event time past every outcome.
+    ticks = spark.createDataFrame([(1, 0, base + dt.timedelta(days=30), None), (2, 0, base + dt.timedelta(days=30), None)], schema)
+    stream_schema = outcomes.schema
+    for i, part in enumerate([late_first, rest, ticks]):
+        part.coalesce(1).write.parquet(os.path.join(land, f"drop{i}"))
+        src = spark.readStream.schema(stream_schema).parquet(os.path.join(land, "drop*"))
+        q = (monitor_failures(src, settings, delay="10 days").writeStream.format("parquet")
+             .option("checkpointLocation", f"{work}/ck").option("path", f"{work}/out")
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+    got = spark.read.schema(want.schema).parquet(f"{work}/out")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert got.count() == 1
