@@ -416,3 +416,41 @@ def usage_history(
             "total_rows", "page_credits", "page_seconds",
         )
     )
+
+
+SCALAR_UPDATE_COLUMNS = ("name", "state", "mode", "call_type", "definition_id", "campaign_id", "queued_run_id")
+REPLACED_JSON_COLUMNS = ("usage_info", "cost_info", "initial_context")
+MERGED_JSON_COLUMNS = ("gathered_context", "annotations")
+
+
+def fold_run_updates(updates: DataFrame) -> DataFrame:
+    """Current run state from a log of partial updates ``(run_id, seq, <columns>)``.
+
+    Scalars and the usage, cost and initial-context JSON take their latest
+    non-empty value; gathered context and annotations merge by top-level key
+    (the latest update holding a key wins); completion never reverts.
+    """
+    present = [c for c in SCALAR_UPDATE_COLUMNS if c in updates.columns]
+    replaced = [c for c in REPLACED_JSON_COLUMNS if c in updates.columns]
+    merged = [c for c in MERGED_JSON_COLUMNS if c in updates.columns]
+
+    def nonempty(c):
+        col = F.col(c)
+        if dict(updates.dtypes)[c] == "string":
+            return col.isNotNull() & (col != "") & (col != "{}")
+        return col.isNotNull()
+
+    base = updates.groupBy("run_id").agg(
+        *[F.max_by(c, F.when(nonempty(c), F.col("seq"))).alias(c) for c in present + replaced],
+        *([F.bool_or("is_completed").alias("is_completed")] if "is_completed" in updates.columns else []),
+    )
+    for c in merged:
+        entries = updates.select(
+            "run_id", "seq", F.explode(F.try_variant_get(J.parse(c), "$", "map<string,variant>")).alias("k", "v")
+        )
+        latest = entries.groupBy("run_id", "k").agg(F.max_by(F.to_json("v"), "seq").alias("v"))
+        folded = latest.groupBy("run_id").agg(
+            F.to_json(F.map_from_entries(F.collect_list(F.struct("k", J.parse("v"))))).alias(c)
+        )
+        base = base.join(folded, "run_id", "left").withColumn(c, F.coalesce(F.col(c), F.lit("{}")))
+    return base
