@@ -71,13 +71,16 @@ def chunk_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.filter(F.split(F.col(text_col), _WS), lambda t: t != "").alias("tokens"),
     ).where(F.size("tokens") > 0)
     n = F.size("tokens")
-    windows = toks.select(
-        id_col, "tokens", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / max_tokens).cast("int"))).alias("chunk_index")
+    # All windows of a text are built in one array expression and then
+    # exploded, so the token array is never copied onto every window row.
+    windows = F.transform(
+        F.sequence(F.lit(0), F.floor((n - 1) / max_tokens).cast("int")),
+        lambda i: F.slice("tokens", i * max_tokens + 1, max_tokens),
     )
-    part = F.slice("tokens", F.col("chunk_index") * max_tokens + 1, max_tokens)
-    return windows.select(
+    out = toks.select(id_col, F.posexplode(windows).alias("chunk_index", "part"))
+    return out.select(
         id_col, F.col("chunk_index").cast("int").alias("chunk_index"),
-        F.array_join(part, " ").alias("chunk_text"), F.size(part).cast("int").alias("token_count"),
+        F.array_join("part", " ").alias("chunk_text"), F.size("part").cast("int").alias("token_count"),
     )
 
 
@@ -124,22 +127,23 @@ def _block_topk(k: int):
         sims = (qv @ cv.T) / np.outer(qn, cn)
         chunk_ids = cdf["chunk_id"].to_numpy(dtype=np.int64)
         doc_ids = cdf["document_id"].to_numpy(dtype=np.int64)
-        doc_uuids = cdf["document_uuid"].to_numpy(dtype=object)
-        rows = []
-        for i, (qid, allowed) in enumerate(zip(qdf["query_id"].to_numpy(dtype=np.int64), qdf["document_uuids"])):
-            s = sims[i]
-            mask = np.isfinite(s)
+        sims = np.where(np.isfinite(sims), sims, -np.inf)
+        uuids = cdf["document_uuid"].to_numpy(dtype=object)
+        for i, allowed in enumerate(qdf["document_uuids"]):
             if allowed is not None:
-                allowed_set = set(allowed)
-                mask &= np.fromiter((u in allowed_set for u in doc_uuids), dtype=bool, count=len(doc_uuids))
-            idx = np.nonzero(mask)[0]
-            if idx.size == 0:
-                continue
-            r6 = np.round(s[idx], 6)
-            order = np.lexsort((chunk_ids[idx], -r6))[:k]
-            for j in order:
-                c = idx[j]
-                rows.append((int(qid), int(chunk_ids[c]), int(doc_ids[c]), float(s[c]), float(r6[j])))
+                sims[i, ~np.isin(uuids, np.asarray(list(allowed), dtype=object))] = -np.inf
+        r6 = np.round(sims, 6)
+        take = min(k, r6.shape[1])
+        # Row-wise order by (rounded similarity desc, chunk id asc), first ``take``.
+        order = np.lexsort((np.broadcast_to(chunk_ids, r6.shape), -r6), axis=-1)[:, :take]
+        rows_i = np.repeat(np.arange(r6.shape[0]), take)
+        cols_i = order.reshape(-1)
+        keep = np.isfinite(r6[rows_i, cols_i])
+        rows_i, cols_i = rows_i[keep], cols_i[keep]
+        rows = list(zip(
+            qdf["query_id"].to_numpy(dtype=np.int64)[rows_i].tolist(), chunk_ids[cols_i].tolist(),
+            doc_ids[cols_i].tolist(), sims[rows_i, cols_i].tolist(), r6[rows_i, cols_i].tolist(),
+        ))
         return pd.DataFrame(rows, columns=[f.name for f in _HITS.fields])
 
     return score
@@ -168,15 +172,19 @@ def blocked_search(queries: DataFrame, chunks: DataFrame, k: int, min_similarity
 
 def similar_chunks(
     kb_queries: DataFrame, kb_chunks: DataFrame, kb_documents: DataFrame, k: int = 5,
-    min_similarity: float | None = None, blocks: int = 16,
+    min_similarity: float | None = None, blocks: int | None = None, block_rows: int = 20_000,
 ) -> DataFrame:
     """Exact cosine top-``k`` per query within its organization and embedding model.
 
     Chunks are hashed into ``blocks`` blocks per (organization, model); every
-    query visits each block of its own group.  Pick ``blocks`` so that one
-    block's vectors fit comfortably in a task (for example chunks / 50,000).
+    query visits each block of its own group.  By default the block count is
+    sized from the candidate count so one block holds about ``block_rows``
+    vectors of a tenant that owns all chunks.
     """
-    chunks = candidate_chunks(kb_chunks, kb_documents).withColumn("block", F.pmod(F.xxhash64("chunk_id"), F.lit(blocks)))
+    chunks = candidate_chunks(kb_chunks, kb_documents)
+    if blocks is None:
+        blocks = max(1, -(-chunks.count() // block_rows))
+    chunks = chunks.withColumn("block", F.pmod(F.xxhash64("chunk_id"), F.lit(blocks)))
     queries = kb_queries.where(_unit(F.col("embedding")) > 0).select(
         "query_id", "organization_id", "embedding_model", "embedding", "document_uuids",
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"),
@@ -208,7 +216,7 @@ def similar_chunks_ivf(
     for model in sorted(models):
         part = chunks.where(F.col("embedding_model") == model).withColumn("features", array_to_vector("unit"))
         n = part.count()
-        km = KMeans(k=max(1, min(lists, n)), seed=seed, featuresCol="features", predictionCol="block", maxIter=20)
+        km = KMeans(k=max(1, min(lists, n)), seed=seed, featuresCol="features", predictionCol="block", maxIter=10)
         fitted = km.fit(part)
         assigned.append(fitted.transform(part).drop("features", "unit"))
         centers.append(
