@@ -48,3 +48,22 @@ def test_carrier_spellings_map_to_common_statuses(spark):
                                      "node_id string, node_name string, payload string")
     got = sorted((r.seq, r.status) for r in normalize_status_callbacks(df).collect())
     assert got == [(0, "no-answer"), (1, "no-answer"), (2, "weird")]
+
+
+def test_rewind_hides_later_turns_and_repeated_transitions(spark):
+    from voxframe.operators.chat import chat_to_events, visible_chat_turns
+
+    base = dt.datetime(2026, 1, 1)
+    turns = spark.createDataFrame(
+        [(1, 10, 0, "system", "node A", base, True), (1, 11, 1, "user", "hi", base + dt.timedelta(seconds=1), True),
+         (1, 12, 2, "system", "node A", base + dt.timedelta(seconds=2), True),
+         (1, 13, 3, "assistant", "hello", base + dt.timedelta(seconds=3), True),
+         (1, 14, 4, "user", "again", base + dt.timedelta(seconds=4), True),
+         (2, 20, 0, "user", "x", base, True), (2, 21, 1, "assistant", "y", base, False)],
+        "session_id long, turn_id long, position int, role string, text string, created_at timestamp, completed boolean")
+    sessions = spark.createDataFrame([(1, 13), (2, None)], "session_id long, cursor_turn_id long")
+    vis = {(r.session_id, r.turn_id): (r.visible, r.is_last_completed) for r in visible_chat_turns(turns, sessions).collect()}
+    assert vis[(1, 13)] == (True, True) and vis[(1, 14)] == (False, False)
+    assert vis[(2, 20)] == (True, True) and vis[(2, 21)] == (True, False)
+    ev = [(r.seq, r.type) for r in chat_to_events(turns, sessions).where("session_id = 1").orderBy("seq").collect()]
+    assert ev == [(1, "rtf-node-transition"), (2, "rtf-user-transcription"), (3, "rtf-bot-text")]
