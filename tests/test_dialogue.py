@@ -67,3 +67,14 @@ def test_rewind_hides_later_turns_and_repeated_transitions(spark):
     assert vis[(2, 20)] == (True, True) and vis[(2, 21)] == (True, False)
     ev = [(r.seq, r.type) for r in chat_to_events(turns, sessions).where("session_id = 1").orderBy("seq").collect()]
     assert ev == [(1, "rtf-node-transition"), (2, "rtf-user-transcription"), (3, "rtf-bot-text")]
+
+
+def test_realign_text_rules(spark):
+    from voxframe.operators.dialogue import realign_text, realign_transcripts
+
+    ref = "Hello, Mr. Smith. How are you today?"
+    assert realign_text(ref, "HowareYoutoday") == "HowareYoutoday"  # letters differ: unchanged
+    assert realign_text(ref, "Howareyoutoday") == "How are you today"
+    df = spark.createDataFrame([(ref, "Howareyoutoday"), (ref, "Hello"), (ref, "SmithHowareyoutodayplus")], "r string, s string")
+    got = [row.realigned for row in realign_transcripts(df, "r", "s").orderBy("s").collect()]
+    assert got == ["Hello", "How are you today", "SmithHowareyoutodayplus"]

@@ -132,3 +132,59 @@ def repair_json(run_logs: DataFrame) -> DataFrame:
     return repair_json_column(base, "text").select("run_id", "seq", "text", "repaired", "method")
 
 
+
+
+def _alnum_positions(text: str) -> tuple[str, list[int]]:
+    chars, pos = [], []
+    for i, ch in enumerate(text):
+        if ch.isalnum():
+            chars.append(ch)
+            pos.append(i)
+    return "".join(chars), pos
+
+
+def realign_text(reference: str | None, spoken: str | None) -> str | None:
+    """Spoken text with spacing and punctuation taken from the reference text.
+
+    The spoken letters and digits must appear, in order and unchanged, as a
+    contiguous run of the reference's letters and digits (the last such run
+    wins); the result is the reference's text over that run.  Otherwise the
+    spoken text is returned unchanged.
+    """
+    if not reference or not spoken:
+        return spoken
+    ref_alnum, ref_pos = _alnum_positions(reference)
+    spoken_alnum, _ = _alnum_positions(spoken)
+    at = ref_alnum.rfind(spoken_alnum)
+    if at < 0 or not spoken_alnum:
+        return spoken
+    return reference[ref_pos[at]: ref_pos[at + len(spoken_alnum) - 1] + 1]
+
+
+@pandas_udf(T.StringType())
+def _realign_udf(reference: pd.Series, spoken: pd.Series) -> pd.Series:
+    return pd.Series([realign_text(r, s) for r, s in zip(reference, spoken)], dtype=object)
+
+
+MIN_ALNUM = 10
+
+
+def realign_transcripts(df: DataFrame, reference_col: str, spoken_col: str) -> DataFrame:
+    """Add ``realigned``: the spoken transcript with the reference's spacing and punctuation.
+
+    Rows stay unchanged (decided natively, without Python) when the spoken
+    text already occurs in the reference, has fewer than ten letters and
+    digits, or has more of them than the reference; only the rest are
+    aligned in the pandas UDF.
+    """
+    def alnum(c):
+        return F.regexp_replace(F.col(c), r"[^\p{L}\p{N}]", "")
+
+    ref, spoken = F.col(reference_col), F.col(spoken_col)
+    keep = (
+        ref.isNull() | spoken.isNull() | ref.contains(spoken)
+        | (F.length(alnum(spoken_col)) < MIN_ALNUM) | (F.length(alnum(reference_col)) < F.length(alnum(spoken_col)))
+    )
+    done = df.where(keep).withColumn("realigned", spoken)
+    rest = df.where(~keep).withColumn("realigned", _realign_udf(ref, spoken))
+    return done.unionByName(rest)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from voxframe.operators import billing as B
 from voxframe.sources import load_tables
@@ -41,17 +42,19 @@ def embedding_costs(spark: SparkSession, path: str) -> DataFrame:
     return B.embedding_costs(t.kb_chunks, t.kb_queries, t.prices)
 
 
-def write_run_costs(spark: SparkSession, path: str, out: str) -> DataFrame:
-    """Write the per-run cost table keyed by run id and return the rows that were new.
+def write_run_costs(spark: SparkSession, path: str, out: str) -> int:
+    """Append newly settled runs to the per-run cost table; returns how many were added.
 
     Runs already present under ``out`` are left out (anti-join on ``run_id``),
-    so a rerun never prices a run twice; the new rows are appended.
+    so a rerun never prices a run twice.
     """
     costs = settle_run_costs(spark, path)
     try:
-        done = spark.read.parquet(out).select("run_id")
-        fresh = costs.join(done, "run_id", "left_anti")
-    except Exception:  # first run: nothing written yet
-        fresh = costs
-    fresh.write.mode("append").parquet(out)
-    return fresh
+        costs = costs.join(spark.read.parquet(out).select("run_id"), "run_id", "left_anti")
+    except AnalysisException:
+        pass
+    staged = costs.persist()
+    added = staged.count()
+    staged.write.mode("append").parquet(out)
+    staged.unpersist()
+    return added

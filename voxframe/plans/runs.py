@@ -66,3 +66,15 @@ def version_history(spark: SparkSession, path: str) -> DataFrame:
 def usage_history(spark: SparkSession, path: str, organization_id: int = 1, page: int = 1, limit: int = 50) -> DataFrame:
     t = load_tables(spark, path)
     return R.usage_history(t.runs, t.workflows, organization_id, page, limit)
+
+
+def write_runs(spark: SparkSession, path: str, out: str, rejected_out: str) -> None:
+    """Write the typed run table partitioned by run date, and set aside rows with unparsable JSON.
+
+    Partitions are overwritten dynamically: a rerun after a stop rewrites the
+    dates it covers, so every run is stored exactly once.
+    """
+    t = load_tables(spark, path)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    R.typed_runs(t.runs, t.workflows).repartition("run_date").write.mode("overwrite").partitionBy("run_date").parquet(out)
+    R.unparsable_runs(t.runs).write.mode("overwrite").parquet(rejected_out)
