@@ -72,3 +72,14 @@ def test_answers_put_full_documents_first(spark):
     ans = KB.answer_kb_queries(_queries(spark, ["u4", "u2"]), _chunks(spark), _docs(spark)).orderBy("rank").collect()
     assert [(r.rank, r.document_id, r.chunk_id) for r in ans] == [(1, 4, None), (2, 2, 12)]
     assert ans[0].text == "whole text" and ans[0].similarity == 1.0
+
+
+def test_global_positions_match_a_single_sort(spark):
+    from pyspark.sql import functions as F
+
+    from voxframe.functions.ordering import global_positions
+
+    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"), (F.col("id") % 13).alias("g")).repartition(7)
+    got = {r.k: r.position for r in global_positions(df, [F.col("g").desc(), F.col("k")]).collect()}
+    rows = sorted(df.collect(), key=lambda r: (-r.g, r.k))
+    assert [got[r.k] for r in rows] == list(range(1, 5001))

@@ -58,7 +58,7 @@ def test_run_log_ingest_equals_batch(spark, sf_dir):
 def test_run_states_equal_batch(spark, sf_dir):
     logs = load_tables(spark, sf_dir).run_logs
     work = _run_twice(spark, logs, "seq", lambda s, w: jobs.start_run_state_tracking(s, f"{w}/states", f"{w}/ck"), "run_logs")
-    _same(read_latest(spark, f"{work}/states").drop("version"), E.track_run_states(logs))
+    _same(jobs.run_states(spark, f"{work}/states"), E.track_run_states(logs))
 
 
 def test_usage_totals_equal_batch(spark, sf_dir):
@@ -82,7 +82,7 @@ def test_retry_stream_equals_batch(spark, sf_dir):
     t = load_tables(spark, sf_dir)
     work = _run_twice(spark, t.run_logs, "seq",
                       lambda s, w: jobs.start_retry_planning(s, sf_dir, f"{w}/children", f"{w}/ck"), "run_logs")
-    got = read_latest(spark, f"{work}/children").drop("version")
+    got = spark.read.parquet(f"{work}/children").drop("batch_id")
     want = K.plan_retries(t.queued_runs, t.runs, t.run_logs, t.campaigns).where(F.col("retry_reason").isin("busy", "no_answer"))
     _same(got, want)
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voxframe.functions.numbers import round_half_even
+from voxframe.functions.ordering import global_positions
 
 MAX_DOCUMENT_BYTES = 5 * 1024 * 1024
 
@@ -304,9 +305,8 @@ def list_active_documents(
         d = d.where(F.col("processing_status") == processing_status)
     if retrieval_mode:
         d = d.where(F.col("retrieval_mode") == retrieval_mode)
-    w = Window.orderBy(F.col("created_at").desc(), F.col("id").desc())
-    return d.select("id", "document_uuid", "filename", "processing_status", "created_at",
-                    F.row_number().over(w).cast("long").alias("position"))
+    d = d.select("id", "document_uuid", "filename", "processing_status", "created_at")
+    return global_positions(d, [F.col("created_at").desc(), F.col("id").desc()])
 
 
 def hashing_embedder(dim: int = 64):

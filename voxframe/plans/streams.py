@@ -16,7 +16,7 @@ from voxframe.operators import campaigns as K
 from voxframe.operators import events as E
 from voxframe.session import checkpoint_path
 from voxframe.sources import load_tables
-from voxframe.streaming import jobs
+from voxframe.streaming import changelog, jobs
 from voxframe.streaming.snapshots import read_latest
 from voxframe.streaming.sources import read_stream
 
@@ -40,7 +40,7 @@ def stream_run_states(spark: SparkSession, path: str) -> DataFrame:
     root = checkpoint_path(spark, "run-states")
     q = jobs.start_run_state_tracking(read_stream(spark, path, "run_logs"), f"{root}/states", f"{root}/checkpoint")
     q.awaitTermination()
-    return read_latest(spark, f"{root}/states").drop("version")
+    return jobs.run_states(spark, f"{root}/states")
 
 
 def stream_usage_totals(spark: SparkSession, path: str) -> DataFrame:
@@ -60,7 +60,7 @@ def stream_retries(spark: SparkSession, path: str) -> DataFrame:
     root = checkpoint_path(spark, "retries")
     q = jobs.start_retry_planning(read_stream(spark, path, "run_logs"), path, f"{root}/children", f"{root}/checkpoint")
     q.awaitTermination()
-    out = read_latest(spark, f"{root}/children")
+    out = changelog.read_log(spark, f"{root}/children")
     if out is None:
         return K.plan_retries(t.queued_runs, t.runs, t.run_logs, t.campaigns).limit(0)
-    return out.drop("version")
+    return out.drop("batch_id")

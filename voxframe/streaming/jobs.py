@@ -7,12 +7,13 @@ job restartable without loss or double counting:
 
 * ingest of run logs: stateful de-duplication on (run, log, seq) into the
   exactly-once file sink;
-* run states: a keyed streaming aggregate (update mode) upserted into a
-  versioned snapshot table;
+* run states: a keyed streaming aggregate (update mode) whose changed rows
+  are appended per micro-batch and read back as the latest row per run;
 * usage totals: runs de-duplicated by id, priced per micro-batch and added
   to the versioned totals;
 * retries: run states of busy / unanswered calls planned against the static
-  queue and campaigns; children already emitted are never emitted again.
+  queue and campaigns; each batch appends only children whose parent was
+  never emitted before.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from voxframe.operators import billing as B
 from voxframe.operators import campaigns as K
 from voxframe.operators.events import CALLBACKS, TERMINAL_STATUSES, typed_events
 from voxframe.sources import load_tables
+from voxframe.streaming import changelog
 from voxframe.streaming.snapshots import read_latest, write_version
 
 _DEFAULT_TRIGGER = {"availableNow": True}
@@ -64,26 +66,27 @@ def callback_states(run_logs: DataFrame) -> DataFrame:
                     "callbacks", tags.alias("tags"))
 
 
-def _upsert(table: str, key: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = read_latest(spark, table, before=batch_id)
-        fresh = batch.drop("version") if "version" in batch.columns else batch
-        merged = fresh if prev is None else prev.drop("version").join(fresh.select(key), key, "left_anti").unionByName(fresh)
-        write_version(merged, table, batch_id)
+def _append_changes(table: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changelog.write_batch(batch, table, batch_id)
 
-    return merge
+    return write
 
 
 def start_run_state_tracking(run_logs: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Carrier state per run, upserted into the versioned table ``table`` each micro-batch."""
+    """Carrier state per run; each micro-batch appends the runs it changed (read with ``run_states``)."""
     writer = (
-        callback_states(run_logs).writeStream.outputMode("update").foreachBatch(_upsert(table, "run_id"))
+        callback_states(run_logs).writeStream.outputMode("update").foreachBatch(_append_changes(table))
         .option("checkpointLocation", checkpoint)
     )
     return _start(writer, trigger)
 
 
+def run_states(spark: SparkSession, table: str) -> DataFrame | None:
+    """Current state per run from the table written by ``start_run_state_tracking``."""
+    return changelog.read_current(spark, table, "run_id")
+
+
 def start_usage_totals(runs: DataFrame, tables_path: str, table: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Usage-cycle totals kept current from the run stream; a run is counted once."""
@@ -116,11 +119,10 @@ def start_retry_planning(run_logs: DataFrame, tables_path: str, out: str, checkp
         children = K.plan_retries(t.queued_runs, t.runs, t.run_logs, t.campaigns, states=due).where(
             F.col("retry_reason").isin("busy", "no_answer")
         )
-        done = read_latest(spark, out, before=batch_id)
-        if done is not None:
-            children = children.join(done.select("parent_queued_run_id"), "parent_queued_run_id", "left_anti")
-            children = done.drop("version").unionByName(children)
-        write_version(children, out, batch_id)
+        emitted = changelog.read_log(spark, out, before=batch_id)
+        if emitted is not None:
+            children = children.join(emitted.select("parent_queued_run_id"), "parent_queued_run_id", "left_anti")
+        changelog.write_batch(children, out, batch_id)
 
     writer = callback_states(run_logs).writeStream.outputMode("update").foreachBatch(plan).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
