@@ -42,6 +42,15 @@ def _run_twice(spark, df, key, start, table_name):
     return work
 
 
+def _land(part, land, tag):
+    """Write ``part`` and move its files into the flat landing folder under unique names."""
+    staging = os.path.join(os.path.dirname(land), f"staging-{os.path.basename(land)}-{tag}")
+    part.coalesce(1).write.parquet(staging)
+    for f in os.listdir(staging):
+        if f.endswith(".parquet"):
+            os.link(os.path.join(staging, f), os.path.join(land, f"{tag}-{f}"))
+
+
 def _same(a, b):
     ca, ra = spark_rows(a)
     cb, rb = spark_rows(b.select(*ca))
@@ -111,10 +120,11 @@ def test_breaker_stream_equals_batch(spark):
     rest = outcomes.where(F.col("run_id") % 2 == 0)
     # A tick per campaign far after the data advances event time past every outcome.
     ticks = spark.createDataFrame([(1, 0, base + dt.timedelta(days=30), None), (2, 0, base + dt.timedelta(days=30), None)], schema)
+    ticks_later = spark.createDataFrame([(1, 0, base + dt.timedelta(days=31), None), (2, 0, base + dt.timedelta(days=31), None)], schema)
     stream_schema = outcomes.schema
-    for i, part in enumerate([late_first, rest, ticks]):
-        part.coalesce(1).write.parquet(os.path.join(land, f"drop{i}"))
-        src = spark.readStream.schema(stream_schema).parquet(os.path.join(land, "drop*"))
+    for i, part in enumerate([late_first, rest, ticks, ticks_later]):
+        _land(part, land, f"drop{i}")
+        src = spark.readStream.schema(stream_schema).option("pathGlobFilter", "*.parquet").parquet(land)
         q = (monitor_failures(src, settings, delay="10 days").writeStream.format("parquet")
              .option("checkpointLocation", f"{work}/ck").option("path", f"{work}/out")
              .trigger(availableNow=True).start())
@@ -122,3 +132,36 @@ def test_breaker_stream_equals_batch(spark):
     got = spark.read.schema(want.schema).parquet(f"{work}/out")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert got.count() == 1
+
+
+def test_live_call_usage_emits_each_call_once(spark):
+    """Made-up usage deltas of two calls, fed in two drops, then a late tick that closes both sessions."""
+    import datetime as dt
+
+    from voxframe.operators.usage_stream import aggregate_usage, live_call_usage
+
+    base = dt.datetime(2026, 1, 1, 9, 0, 0)
+    cols = "run_id long, ts timestamp, service string, processor string, model string, prompt_tokens long, " \
+           "completion_tokens long, total_tokens long, cache_read_input_tokens long, cache_creation_input_tokens long, " \
+           "characters double, seconds double"
+    rows = [
+        (1, base, "llm", "openai_llm", "gpt-x", 10, 5, 15, 0, 0, None, None),
+        (1, base + dt.timedelta(seconds=20), "llm", "openai_llm", "gpt-x", 7, 1, 8, 2, 0, None, None),
+        (1, base + dt.timedelta(seconds=25), "tts", "eleven_tts", "v1", None, None, None, None, None, 120.0, None),
+        (2, base + dt.timedelta(minutes=5), "stt", "dg_stt", "nova", None, None, None, None, None, None, 30.5),
+    ]
+    deltas = spark.createDataFrame(rows, cols)
+    want = aggregate_usage(deltas)
+    # Event time only advances between micro-batches, so a session closed by the
+    # first tick is emitted in the batch of the second.
+    ticks = [spark.createDataFrame([(0, base + dt.timedelta(days=d), None, None, None, None, None, None, None, None, None, None)], cols)
+             for d in (2, 3)]
+    land, work = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="stream-")
+    for i, part in enumerate([deltas.where("run_id = 1"), deltas.where("run_id = 2"), *ticks]):
+        _land(part, land, f"drop{i}")
+        src = spark.readStream.schema(deltas.schema).option("pathGlobFilter", "*.parquet").parquet(land)
+        q = (live_call_usage(src, gap="30 minutes", delay="1 hour").writeStream.format("parquet").outputMode("append")
+             .option("checkpointLocation", f"{work}/ck").option("path", f"{work}/out").trigger(availableNow=True).start())
+        q.awaitTermination()
+    got = spark.read.parquet(f"{work}/out").drop("emitted_after")
+    assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))

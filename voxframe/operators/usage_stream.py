@@ -25,9 +25,14 @@ def aggregate_usage(deltas: DataFrame) -> DataFrame:
 
 def live_call_usage(deltas: DataFrame, gap: str = "30 minutes", delay: str = "10 minutes") -> DataFrame:
     """Streaming per-call usage, emitted once per call when its session of deltas closes."""
-    d = deltas.withWatermark("ts", delay).where(F.col("service").isNotNull())
+    # End markers and ticks (service null) must reach the watermark.  A filter
+    # on ``service`` -- before the aggregate or on its grouping key after it --
+    # is pushed down to the scan and event time stops advancing, so they are
+    # dropped on an aggregated flag instead.
+    d = deltas.withWatermark("ts", delay)
     g = d.groupBy(F.session_window("ts", gap).alias("session"), "run_id", "service", "processor", "model").agg(
-        *[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in COUNTERS]
+        *[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in COUNTERS],
+        F.max(F.col("service").isNotNull()).alias("_usage"),
     )
-    return g.select("run_id", "service", "processor", "model", *COUNTERS,
-                    F.col("session.end").alias("emitted_after"))
+    return g.where(F.col("_usage")).select(
+        "run_id", "service", "processor", "model", *COUNTERS, F.col("session.end").alias("emitted_after"))
