@@ -146,3 +146,25 @@ def test_phone_normalization_edge_cases(spark):
     canonical, kind = normalize_address(F.col("raw"))
     got = {r.raw: (r.c, r.k) for r in df.select("raw", canonical.alias("c"), kind.alias("k")).collect()}
     assert got == {x: _normalize(x) for x in raws}
+
+
+def test_run_report_columns_follow_first_seen_variable_keys(spark, sf_dir):
+    t = load_tables(spark, sf_dir)
+    report = P.export_run_report(t.runs, t.workflows, workflow_id=1, base_url="https://x.invalid")
+    runs = [r for r in t.runs.collect() if r.workflow_id == 1 and r.state == "completed"]
+    runs.sort(key=lambda r: (r.created_at, r.id))
+    first_seen: dict[str, tuple] = {}
+    for r in runs:
+        for k in (json.loads(r.gathered_context).get("extracted_variables") or {}):
+            first_seen.setdefault(k, (r.created_at, k))
+            first_seen[k] = min(first_seen[k], (r.created_at, k))
+    keys = [k for k, _ in sorted(first_seen.items(), key=lambda kv: kv[1])]
+    assert report.columns[8:-3] == keys
+    rows = report.collect()
+    assert len(rows) == len(runs) and [int(r.run_id) for r in rows] == [r.id for r in sorted(runs, key=lambda r: (r.created_at, r.id), reverse=True)]
+    by_id = {r.id: r for r in runs}
+    for row in rows:
+        src = by_id[int(row.run_id)]
+        g = json.loads(src.gathered_context)
+        assert row.tags == ", ".join(g.get("call_tags") or [])
+        assert (row.recording_url == "") == (not src.public_access_token)

@@ -202,3 +202,52 @@ def local_call_times(runs: DataFrame, workflows: DataFrame, organizations: DataF
         (off > std).alias("is_dst"),
         _offset_text(off).alias("offset"),
     )
+
+
+def export_run_report(
+    runs: DataFrame, workflows: DataFrame, workflow_id: int | None = None, campaign_id: int | None = None,
+    base_url: str = "", max_variable_columns: int = 200,
+) -> DataFrame:
+    """Wide report of one workflow's or campaign's completed runs, newest first.
+
+    Fixed run columns, then one column per extracted-variable key in order of
+    first appearance (at most ``max_variable_columns``; the key list is the
+    only thing collected to the driver), then the tags joined by ``", "`` and
+    two artifact links that are empty without a public access token.  Every
+    value is text; missing values are ``""``.  Rows map straight onto the
+    columns, so no pivot shuffle is needed.
+    """
+    r = runs.where(F.col("state") == "completed")
+    if workflow_id is not None:
+        r = r.where(F.col("workflow_id") == workflow_id)
+    if campaign_id is not None:
+        r = r.where(F.col("campaign_id") == campaign_id)
+    p = parsed_runs(r.join(workflows.select(F.col("id").alias("workflow_id"), F.col("name").alias("workflow_name")), "workflow_id", "left"))
+    variables = F.coalesce(J.string_map(J.node("g", "$.extracted_variables")), F.create_map().cast("map<string,string>"))
+    p = p.withColumn("_vars", variables)
+    keys = [
+        row["k"] for row in p.select("created_at", F.explode(F.map_keys("_vars")).alias("k"))
+        .groupBy("k").agg(F.min("created_at").alias("first")).orderBy("first", "k").limit(max_variable_columns).collect()
+    ]
+    token = F.col("public_access_token")
+
+    def text(c):
+        return F.coalesce(c.cast("string"), F.lit(""))
+
+    def link(kind):
+        url = F.concat(F.lit(base_url.rstrip("/")), F.lit("/api/runs/"), F.col("id").cast("string"), F.lit(f"/{kind}?token="), token)
+        return F.when(token.isNotNull() & (token != ""), url).otherwise(F.lit(""))
+    fixed = [
+        text(F.col("id")).alias("run_id"),
+        text(F.col("workflow_name")).alias("workflow_name"),
+        text(F.date_format("created_at", "yyyy-MM-dd HH:mm:ss")).alias("created_at"),
+        text(F.coalesce(J.get("g", "$.customer_phone_number"), J.get("i", "$.phone_number"), J.get("i", "$.caller_number"))).alias("phone_number"),
+        text(F.col("call_type")).alias("call_type"),
+        text(J.get("g", "$.mapped_call_disposition")).alias("disposition"),
+        text(J.get("c", "$.call_duration_seconds")).alias("duration_seconds"),
+        text(J.get("c", "$.total_cost_usd")).alias("cost_usd"),
+    ]
+    var_cols = [text(F.element_at("_vars", F.lit(k))).alias(k) for k in keys]
+    tags = F.array_join(F.coalesce(J.get("g", "$.call_tags", "array<string>"), F.array().cast("array<string>")), ", ")
+    return p.orderBy(F.col("created_at").desc(), F.col("id").desc()).select(
+        *fixed, *var_cols, tags.alias("tags"), link("recording").alias("recording_url"), link("transcript").alias("transcript_url"))

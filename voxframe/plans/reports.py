@@ -59,3 +59,17 @@ def write_daily_export(spark: SparkSession, path: str, out: str, date: str) -> N
     df = export_daily_runs(spark, path, date).withColumn("org", F.col("organization_id"))
     (df.repartition("org").write.mode("overwrite").option("header", True).option("quoteAll", True)
      .partitionBy("org").csv(out))
+
+
+def export_run_report(spark: SparkSession, path: str, workflow_id: int = 1, campaign_id: int | None = None,
+                      base_url: str = "https://app.example.invalid") -> DataFrame:
+    t = load_tables(spark, path)
+    return P.export_run_report(t.runs, t.workflows, workflow_id, campaign_id, base_url)
+
+
+def write_run_report(spark: SparkSession, path: str, out: str, workflow_id: int | None = None,
+                     campaign_id: int | None = None, base_url: str = "") -> None:
+    """The wide run report as one CSV file with a header."""
+    t = load_tables(spark, path)
+    report = P.export_run_report(t.runs, t.workflows, workflow_id, campaign_id, base_url)
+    report.coalesce(1).write.mode("overwrite").option("header", True).csv(out)
