@@ -49,14 +49,6 @@ def checkpoint_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(spark: SparkSession, df):
-    """Materialise ``df`` into the shared checkpoint folder (reliable checkpoint)."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
-
-
 def materialize(df):
     """Materialise an iteration's state so the next round's plan starts from it.
 
