@@ -78,3 +78,29 @@ def test_realign_text_rules(spark):
     df = spark.createDataFrame([(ref, "Howareyoutoday"), (ref, "Hello"), (ref, "SmithHowareyoutodayplus")], "r string, s string")
     got = [row.realigned for row in realign_transcripts(df, "r", "s").orderBy("s").collect()]
     assert got == ["Hello", "How are you today", "SmithHowareyoutodayplus"]
+
+
+def test_filter_list_respects_allowed_and_ignores_bad_entries(spark, sf_dir):
+    from voxframe.operators.runs import USAGE_VIEW_ATTRIBUTES, filter_runs, search_runs
+    from voxframe.sources import load_tables
+
+    runs = load_tables(spark, sf_dir).runs
+    filters = [
+        {"attribute": "workflow_id", "type": "id", "value": 1},
+        {"attribute": "status", "type": "text", "value": "completed"},
+        {"attribute": "nonsense", "type": "text", "value": "x"},
+        {"attribute": "tags", "type": "list", "value": []},
+        {"attribute": "duration", "type": "range", "value": {"min": 10}},
+    ]
+    got = filter_runs(runs, filters, allowed=USAGE_VIEW_ATTRIBUTES).collect()
+    want = search_runs(runs, workflow_id=1, min_duration=10.0).collect()
+    assert [r.id for r in got] == [r.id for r in want] and got[0].total == want[0].total
+
+
+def test_convert_times_across_zones(spark):
+    from voxframe.operators.reports import convert_times
+
+    df = spark.createDataFrame([(dt.datetime(2026, 7, 1, 9, 0),), (dt.datetime(2026, 1, 15, 9, 0),)], "t timestamp_ntz")
+    got = sorted((str(r.converted), r.is_dst, r.offset_change)
+                 for r in convert_times(df, "t", "America/New_York", "Asia/Kolkata").collect())
+    assert got == [("2026-01-15 19:30:00", False, "+10h30m"), ("2026-07-01 18:30:00", False, "+9h30m")]

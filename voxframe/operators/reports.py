@@ -251,3 +251,21 @@ def export_run_report(
     tags = F.array_join(F.coalesce(J.get("g", "$.call_tags", "array<string>"), F.array().cast("array<string>")), ", ")
     return p.orderBy(F.col("created_at").desc(), F.col("id").desc()).select(
         *fixed, *var_cols, tags.alias("tags"), link("recording").alias("recording_url"), link("transcript").alias("transcript_url"))
+
+
+def convert_times(df: DataFrame, ts_col: str, from_zone: str, to_zone: str) -> DataFrame:
+    """Wall-clock ``ts_col`` in ``from_zone`` shown in ``to_zone``, with the DST flag and the offset difference.
+
+    Adds ``converted`` (wall clock in ``to_zone``), ``is_dst`` (in ``to_zone``)
+    and ``offset_change`` such as ``+5h30m``.  Invalid zone names mean UTC.
+    """
+    src, dst = valid_zone(F.lit(from_zone)), valid_zone(F.lit(to_zone))
+    instant = F.to_utc_timestamp(F.col(ts_col), src)
+    year = F.year(instant)
+    jan = F.make_timestamp(year, F.lit(1), F.lit(1), F.lit(12), F.lit(0), F.lit(0))
+    jul = F.make_timestamp(year, F.lit(7), F.lit(1), F.lit(12), F.lit(0), F.lit(0))
+    off_dst = utc_offset_seconds(instant, dst)
+    change = off_dst - utc_offset_seconds(instant, src)
+    std = F.least(utc_offset_seconds(jan, dst), utc_offset_seconds(jul, dst))
+    return df.select("*", local_wallclock(instant, dst).cast("timestamp_ntz").alias("converted"),
+                     (off_dst > std).alias("is_dst"), _offset_text(change).alias("offset_change"))

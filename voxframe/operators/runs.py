@@ -454,3 +454,67 @@ def fold_run_updates(updates: DataFrame) -> DataFrame:
         )
         base = base.join(folded, "run_id", "left").withColumn(c, F.coalesce(F.col(c), F.lit("{}")))
     return base
+
+
+# Attribute name -> search parameter(s) for list-style run filters.
+FILTER_ATTRIBUTES = {
+    "run_id": ("id", "run_id"), "workflow_id": ("id", "workflow_id"), "campaign_id": ("id", "campaign_id"),
+    "date_range": ("range", ("start", "end")), "disposition": ("list", "dispositions"),
+    "status": ("text", "status"), "tags": ("list", "tags"), "phone_number": ("text", "number"),
+    "duration": ("range", ("min_duration", "max_duration")), "tokenUsage": ("range", ("min_cost", "max_cost")),
+}
+USAGE_VIEW_ATTRIBUTES = ("run_id", "workflow_id", "campaign_id", "date_range", "disposition", "duration", "phone_number")
+
+
+def filter_runs(runs: DataFrame, filters: Sequence[dict], allowed: Sequence[str] | None = None, **paging) -> DataFrame:
+    """AND of ``[{attribute, type, value}, ...]`` filters, then sorted and paged like ``search_runs``.
+
+    Unknown or disallowed attributes, values of the wrong shape and empty
+    values are ignored.  Range values are ``{"min": .., "max": ..}`` (or
+    ``{"start": .., "end": ..}`` for dates).
+    """
+    params: dict = {}
+    for f in filters or []:
+        name, value = f.get("attribute"), f.get("value")
+        if name not in FILTER_ATTRIBUTES or (allowed is not None and name not in allowed) or value in (None, "", [], {}):
+            continue
+        kind, target = FILTER_ATTRIBUTES[name]
+        if kind == "id" and isinstance(value, (int, str)) and str(value).isdigit():
+            params[target] = int(value)
+        elif kind == "list" and isinstance(value, (list, tuple)):
+            params[target] = [str(v) for v in value if v not in (None, "")]
+        elif kind == "text" and isinstance(value, str):
+            params[target] = value
+        elif kind == "range" and isinstance(value, dict):
+            lo_key, hi_key = ("start", "end") if name == "date_range" else ("min", "max")
+            lo, hi = value.get(lo_key), value.get(hi_key)
+            if lo not in (None, ""):
+                params[target[0]] = lo if name == "date_range" else float(lo)
+            if hi not in (None, ""):
+                params[target[1]] = hi if name == "date_range" else float(hi)
+    return search_runs(runs, **params, **paging)
+
+
+def reportable_runs(
+    runs: DataFrame, workflow_id: int | None = None, campaign_id: int | None = None, start=None, end=None
+) -> DataFrame:
+    """Completed runs with a recorded cost duration for exactly one workflow or campaign, newest first."""
+    if (workflow_id is None) == (campaign_id is None):
+        raise ValueError("give exactly one of workflow_id and campaign_id")
+    r = runs.where(F.col("workflow_id") == workflow_id) if workflow_id is not None else runs.where(F.col("campaign_id") == campaign_id)
+    r = r.where(F.col("is_completed") == F.lit(True))
+    if start is not None:
+        r = r.where(F.col("created_at") >= F.lit(start).cast("timestamp"))
+    if end is not None:
+        r = r.where(F.col("created_at") <= F.lit(end).cast("timestamp"))
+    p = parsed_runs(r).where(J.node("c", "$.call_duration_seconds").isNotNull())
+    return p.drop("u", "c", "i", "g", "a").orderBy(F.col("created_at").desc(), F.col("id").desc())
+
+
+def list_active(table: DataFrame, organization_id: int, order_col: str = "created_at", **equals) -> DataFrame:
+    """A tenant's rows that are not soft-deleted (``is_active``), with optional equality filters, newest first."""
+    t = table.where((F.col("organization_id") == organization_id) & (F.col("is_active") == F.lit(True)))
+    for col, value in equals.items():
+        if value is not None:
+            t = t.where(F.col(col) == value)
+    return t.orderBy(F.col(order_col).desc(), F.col("id").desc())
