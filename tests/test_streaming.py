@@ -165,3 +165,44 @@ def test_live_call_usage_emits_each_call_once(spark):
         q.awaitTermination()
     got = spark.read.parquet(f"{work}/out").drop("emitted_after")
     assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_idle_sessions_close_after_an_hour(spark):
+    """Made-up activity: campaign 1 goes quiet, campaign 2 keeps busy until a later tick."""
+    import datetime as dt
+
+    from voxframe.streaming.jobs import idle_sessions
+
+    base = dt.datetime(2026, 1, 1, 8, 0, 0)
+    schema = "campaign_id long, ts timestamp"
+    drops = [
+        spark.createDataFrame([(1, base), (1, base + dt.timedelta(minutes=20)), (2, base)], schema),
+        spark.createDataFrame([(2, base + dt.timedelta(minutes=50)), (2, base + dt.timedelta(minutes=100))], schema),
+        spark.createDataFrame([(None, base + dt.timedelta(hours=5))], schema),
+        spark.createDataFrame([(None, base + dt.timedelta(hours=6))], schema),
+    ]
+    land, work = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="stream-")
+    for i, part in enumerate(drops):
+        _land(part, land, f"drop{i}")
+        src = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet").parquet(land)
+        q = (idle_sessions(src).writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{work}/ck")
+             .option("path", f"{work}/out").trigger(availableNow=True).start())
+        q.awaitTermination()
+    got = sorted((r.campaign_id, r.last_activity_at) for r in spark.read.parquet(f"{work}/out").collect())
+    assert got == [(1, base + dt.timedelta(minutes=20)), (2, base + dt.timedelta(minutes=100))]
+
+
+def test_campaign_events_parse_as_a_stream(spark):
+    from voxframe.operators.conversions import parse_campaign_events
+
+    land, work = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="stream-")
+    # Made-up orchestrator messages: one good, one cut short.
+    msgs = spark.createDataFrame([('{"type": "campaign_paused", "campaign_id": 3, "reason": "breaker"}',),
+                                  ('{"type": "campaign_started", "campaign_id": ',)], "message string")
+    _land(msgs, land, "m")
+    good, bad = parse_campaign_events(spark.readStream.schema("message string").option("pathGlobFilter", "*.parquet").parquet(land))
+    for name, df in (("good", good), ("bad", bad)):
+        df.writeStream.format("parquet").option("checkpointLocation", f"{work}/{name}-ck").option("path", f"{work}/{name}") \
+            .trigger(availableNow=True).start().awaitTermination()
+    assert [(r.type, r.campaign_id, r.reason) for r in spark.read.parquet(f"{work}/good").collect()] == [("campaign_paused", 3, "breaker")]
+    assert [r.reason for r in spark.read.parquet(f"{work}/bad").collect()] == ["unparsable"]

@@ -126,3 +126,35 @@ def start_retry_planning(run_logs: DataFrame, tables_path: str, out: str, checkp
 
     writer = callback_states(run_logs).writeStream.outputMode("update").foreachBatch(plan).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
+
+
+def idle_sessions(activity: DataFrame, idle: str = "1 hour", delay: str = "10 minutes") -> DataFrame:
+    """Closed activity sessions per campaign: a session ends once ``idle`` passes without activity.
+
+    ``activity`` rows are (campaign_id, ts), e.g. queue changes, run starts
+    and carrier callbacks.  Rows with a null campaign are ticks that only
+    advance event time; they are dropped on an aggregated flag, since a filter
+    on the key would be pushed below the watermark.
+    """
+    s = activity.withWatermark("ts", delay).groupBy(F.session_window("ts", idle).alias("s"), "campaign_id").agg(
+        F.max("ts").alias("last_activity_at"), F.max(F.col("campaign_id").isNotNull()).alias("_real"))
+    return s.where("_real").select("campaign_id", "last_activity_at", F.col("s.end").alias("idle_since"))
+
+
+def start_idle_campaign_detection(activity: DataFrame, tables_path: str, out: str, checkpoint: str,
+                                  trigger: dict | None = None) -> StreamingQuery:
+    """Append campaigns whose activity session closed while running with nothing queued or in flight."""
+
+    def check(closed: DataFrame, batch_id: int) -> None:
+        spark = closed.sparkSession
+        t = load_tables(spark, tables_path)
+        running = t.campaigns.where(F.col("state") == "running").select(F.col("id").alias("campaign_id"))
+        busy_q = t.queued_runs.where(F.col("state").isin("queued", "processing")).select("campaign_id")
+        busy_r = t.runs.where(F.col("state").isin("initialized", "running")).select("campaign_id")
+        idle = (closed.join(running, "campaign_id", "left_semi").join(busy_q, "campaign_id", "left_anti")
+                .join(busy_r, "campaign_id", "left_anti"))
+        latest = idle.groupBy("campaign_id").agg(F.max("last_activity_at").alias("last_activity_at"))
+        changelog.write_batch(latest, out, batch_id)
+
+    writer = idle_sessions(activity).writeStream.outputMode("append").foreachBatch(check).option("checkpointLocation", checkpoint)
+    return _start(writer, trigger)
