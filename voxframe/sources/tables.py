@@ -111,5 +111,10 @@ class Tables:
 
 
 def load_tables(spark: SparkSession, path: str) -> Tables:
-    """Tables below ``path``; use ``spark.sql(query, args={...})`` after ``register_views``."""
+    """Tables below ``path``; use ``spark.sql(query, args={...})`` after ``register_views``.
+
+    Every job states its dates and times in UTC, so the session time zone is
+    pinned to UTC here (calendar dates of a ``TimestampType`` follow it).
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return Tables(spark, path)
