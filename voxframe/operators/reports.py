@@ -269,3 +269,32 @@ def convert_times(df: DataFrame, ts_col: str, from_zone: str, to_zone: str) -> D
     std = F.least(utc_offset_seconds(jan, dst), utc_offset_seconds(jul, dst))
     return df.select("*", local_wallclock(instant, dst).cast("timestamp_ntz").alias("converted"),
                      (off_dst > std).alias("is_dst"), _offset_text(change).alias("offset_change"))
+
+
+def hourly_call_volume(runs: DataFrame, workflows: DataFrame, organizations: DataFrame, run_logs: DataFrame) -> DataFrame:
+    """Calls per organization by local weekday (Monday 0) and hour, with connected share and mean duration.
+
+    A call is connected when its terminal carrier status is ``completed``;
+    runs without callbacks (web and chat) count as calls only.  Duration is
+    ``cost_info.call_duration_seconds`` where numeric.  Useful for choosing
+    campaign calling windows.
+    """
+    from voxframe.operators.events import track_run_states
+
+    r = parsed_runs(runs_by_local_day(runs, workflows, organizations))
+    local = local_wallclock("created_at", "zone")
+    states = track_run_states(run_logs).select(F.col("run_id").alias("id"), "terminal_status")
+    x = r.select("id", "organization_id", ((F.dayofweek(local) + 5) % 7).alias("weekday"), F.hour(local).alias("hour"),
+                 J.numeric_text_field("c", "$.call_duration_seconds").alias("d")).join(states, "id", "left")
+    g = x.groupBy("organization_id", "weekday", "hour").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_if(F.col("terminal_status") == "completed").alias("connected"),
+        F.count_if(F.col("terminal_status").isNotNull()).alias("with_outcome"),
+        F.avg("d").alias("mean_duration"),
+    )
+    return g.select(
+        "organization_id", F.col("weekday").cast("int").alias("weekday"), F.col("hour").cast("int").alias("hour"), "calls",
+        "connected",
+        F.when(F.col("with_outcome") > 0, round_half_even(F.col("connected") / F.col("with_outcome"), 4)).alias("connected_share"),
+        round_half_even("mean_duration", 2).alias("mean_duration_s"),
+    )

@@ -73,3 +73,8 @@ def write_run_report(spark: SparkSession, path: str, out: str, workflow_id: int
     t = load_tables(spark, path)
     report = P.export_run_report(t.runs, t.workflows, workflow_id, campaign_id, base_url)
     report.coalesce(1).write.mode("overwrite").option("header", True).csv(out)
+
+
+def hourly_call_volume(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return P.hourly_call_volume(t.runs, t.workflows, t.organizations, t.run_logs)
