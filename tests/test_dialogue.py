@@ -104,3 +104,25 @@ def test_convert_times_across_zones(spark):
     got = sorted((str(r.converted), r.is_dst, r.offset_change)
                  for r in convert_times(df, "t", "America/New_York", "Asia/Kolkata").collect())
     assert got == [("2026-01-15 19:30:00", False, "+10h30m"), ("2026-07-01 18:30:00", False, "+9h30m")]
+
+
+def test_reportable_runs_and_tenant_listing(spark, sf_dir):
+    import json as _json
+
+    import pytest
+
+    from voxframe.operators.runs import list_active, reportable_runs
+    from voxframe.sources import load_tables
+
+    t = load_tables(spark, sf_dir)
+    got = [r.id for r in reportable_runs(t.runs, workflow_id=1).collect()]
+    want = sorted(
+        (r for r in t.runs.collect() if r.workflow_id == 1 and r.is_completed is True
+         and "call_duration_seconds" in _json.loads(r.cost_info)),
+        key=lambda r: (r.created_at, r.id), reverse=True)
+    assert got == [r.id for r in want] and got
+    with pytest.raises(ValueError):
+        reportable_runs(t.runs, workflow_id=1, campaign_id=2)
+    docs = list_active(t.kb_documents, 1, processing_status="completed").collect()
+    assert docs and all(d.organization_id == 1 and d.is_active and d.processing_status == "completed" for d in docs)
+    assert [(d.created_at, d.id) for d in docs] == sorted(((d.created_at, d.id) for d in docs), reverse=True)
