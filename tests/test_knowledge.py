@@ -83,3 +83,15 @@ def test_global_positions_match_a_single_sort(spark):
     got = {r.k: r.position for r in global_positions(df, [F.col("g").desc(), F.col("k")]).collect()}
     rows = sorted(df.collect(), key=lambda r: (-r.g, r.k))
     assert [got[r.k] for r in rows] == list(range(1, 5001))
+
+
+def test_block_count_does_not_change_the_answer(spark, sf_dir):
+    from voxframe.sources import load_tables
+
+    t = load_tables(spark, sf_dir)
+    one = sorted(map(tuple, KB.similar_chunks(t.kb_queries, t.kb_chunks, t.kb_documents, blocks=1).collect()))
+    many = sorted(map(tuple, KB.similar_chunks(t.kb_queries, t.kb_chunks, t.kb_documents, block_rows=3).collect()))
+    # Same pairs and ranks; similarities may differ in the last bits, since the
+    # matrix product sums in an order that depends on the block's shape.
+    assert [r[:4] for r in one] == [r[:4] for r in many] and one
+    assert all(abs(a[4] - b[4]) < 1e-12 for a, b in zip(one, many))

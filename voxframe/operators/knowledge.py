@@ -177,18 +177,22 @@ def similar_chunks(
 ) -> DataFrame:
     """Exact cosine top-``k`` per query within its organization and embedding model.
 
-    Chunks are hashed into ``blocks`` blocks per (organization, model); every
-    query visits each block of its own group.  By default the block count is
-    sized from the candidate count so one block holds about ``block_rows``
-    vectors of a tenant that owns all chunks.
+    Each (organization, model) group's chunks are hashed into blocks of about
+    ``block_rows`` vectors, sized from that group's own count (or ``blocks``
+    per group when given); a query visits only the blocks of its group, so a
+    small tenant's query touches one block and a large tenant's work spreads
+    over many tasks.
     """
+    keys = ["organization_id", "embedding_model"]
     chunks = candidate_chunks(kb_chunks, kb_documents)
     if blocks is None:
-        blocks = max(1, -(-chunks.count() // block_rows))
-    chunks = chunks.withColumn("block", F.pmod(F.xxhash64("chunk_id"), F.lit(blocks)))
-    queries = kb_queries.where(_unit(F.col("embedding")) > 0).select(
+        sizes = chunks.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("long").alias("_blocks"))
+    else:
+        sizes = chunks.select(*keys).distinct().withColumn("_blocks", F.lit(int(blocks)).cast("long"))
+    chunks = chunks.join(sizes, keys).withColumn("block", F.pmod(F.xxhash64("chunk_id"), F.col("_blocks"))).drop("_blocks")
+    queries = kb_queries.where(_unit(F.col("embedding")) > 0).join(sizes, keys).select(
         "query_id", "organization_id", "embedding_model", "embedding", "document_uuids",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)).alias("block"),
     )
     return blocked_search(queries, chunks, k, min_similarity)
 
