@@ -36,3 +36,25 @@ def test_daily_reports_one_folder_per_day(spark, sf_dir):
     reports.write_daily_reports(spark, sf_dir, out)
     days = [d for d in os.listdir(os.path.join(out, "daily_call_report")) if d.startswith("day=")]
     assert len(days) == reports.daily_call_report(spark, sf_dir).select("day").distinct().count()
+
+
+def test_transcripts_one_file_per_run(spark, sf_dir):
+    from voxframe.plans import events
+
+    out = os.path.join(tempfile.mkdtemp(prefix="tx-"), "transcripts")
+    events.write_transcripts(spark, sf_dir, out)
+    folders = [d for d in os.listdir(out) if d.startswith("run_id=")]
+    assert len(folders) == events.export_transcripts(spark, sf_dir).count()
+    sample = os.path.join(out, folders[0])
+    text = "".join(open(os.path.join(sample, f)).read() for f in os.listdir(sample) if f.startswith("part-"))
+    assert text.strip() and ": " in text
+
+
+def test_daily_export_quotes_every_field_per_organization(spark, sf_dir):
+    out = os.path.join(tempfile.mkdtemp(prefix="export-"), "daily")
+    reports.write_daily_export(spark, sf_dir, out, "2026-02-01")
+    orgs = [d for d in os.listdir(out) if d.startswith("org=")]
+    assert orgs
+    first = os.path.join(out, orgs[0])
+    lines = [line for f in os.listdir(first) if f.startswith("part-") for line in open(os.path.join(first, f)).read().splitlines()]
+    assert lines and all(line.startswith('"') and line.endswith('"') for line in lines)
