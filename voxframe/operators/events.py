@@ -25,8 +25,13 @@ TERMINAL_STATUSES = ("completed", "failed", "busy", "no-answer", "canceled", "er
 
 
 def distinct_entries(run_logs: DataFrame, log: str | None = None) -> DataFrame:
+    """Log entries with redelivered copies removed, hash-partitioned by run.
+
+    Partitioning by ``run_id`` first lets the de-duplication and every later
+    per-run window or aggregate share one shuffle.
+    """
     df = run_logs if log is None else run_logs.where(F.col("log") == log)
-    return df.dropDuplicates(["run_id", "log", "seq"])
+    return df.repartition("run_id").dropDuplicates(["run_id", "log", "seq"])
 
 
 def typed_events(run_logs: DataFrame) -> DataFrame:
