@@ -1,0 +1,32 @@
+-- Node and edge data keys that their type does not allow (dropped on save), per graph element.
+WITH
+dj AS (SELECT id AS definition_id, workflow_id, CASE WHEN json_valid(workflow_json) THEN CAST(workflow_json AS JSON) END AS j FROM definitions),
+na AS (SELECT definition_id, workflow_id, CAST(json_extract(j, '$.nodes') AS JSON[]) AS arr FROM dj WHERE j IS NOT NULL),
+nodes AS (
+  SELECT definition_id, workflow_id, pos, n ->> '$.id' AS node_id, n ->> '$.type' AS node_type, json_extract(n, '$.data') AS data
+  FROM (SELECT definition_id, workflow_id, unnest(range(len(arr))) AS pos, unnest(arr) AS n FROM na)),
+ea AS (SELECT definition_id, CAST(json_extract(j, '$.edges') AS JSON[]) AS arr FROM dj WHERE j IS NOT NULL),
+edges AS (
+  SELECT definition_id, e ->> '$.id' AS edge_id, e ->> '$.source' AS source, e ->> '$.target' AS target, json_extract(e, '$.data') AS data
+  FROM (SELECT definition_id, unnest(arr) AS e FROM ea))
+, allowed AS (SELECT * FROM (VALUES
+  ('startCall', ['name', 'prompt', 'greeting', 'is_start', 'allow_interrupt', 'extraction_enabled', 'extraction_prompt',
+                 'extraction_variables', 'add_global_prompt', 'tool_uuids', 'document_uuids']),
+  ('agentNode', ['name', 'prompt', 'allow_interrupt', 'extraction_enabled', 'extraction_prompt', 'extraction_variables',
+                 'add_global_prompt', 'tool_uuids', 'document_uuids']),
+  ('endCall', ['name', 'prompt', 'extraction_enabled', 'extraction_prompt', 'extraction_variables', 'add_global_prompt']),
+  ('globalNode', ['name', 'prompt']),
+  ('trigger', ['name', 'trigger_path', 'enabled']),
+  ('webhook', ['name', 'enabled', 'http_method', 'endpoint_url', 'secret_token', 'custom_headers', 'payload_template']),
+  ('qa', ['name', 'enabled', 'qa_api_key', 'qa_model', 'qa_prompt', 'qa_min_call_duration', 'qa_voicemail_calls', 'qa_sample_rate'])
+  ) t(node_type, keys)),
+edge_keys AS (SELECT ['label', 'condition', 'transition_mode', 'transition_speech'] AS keys)
+SELECT n.definition_id, 'node' AS element, n.node_id AS element_id, n.node_type AS element_type,
+       list_sort(list_filter(COALESCE(json_keys(n.data), []), lambda k: NOT list_contains(a.keys, k))) AS dropped_keys,
+       list_sort(list_distinct(list_filter(COALESCE(json_keys(n.data), []), lambda k: list_contains(a.keys, k)))) AS kept_keys
+FROM nodes n JOIN allowed a ON a.node_type = n.node_type
+UNION ALL
+SELECT e.definition_id, 'edge', COALESCE(e.edge_id, e.source || '->' || e.target), 'edge',
+       list_sort(list_filter(COALESCE(json_keys(e.data), []), lambda k: NOT list_contains(ek.keys, k))),
+       list_sort(list_distinct(list_filter(COALESCE(json_keys(e.data), []), lambda k: list_contains(ek.keys, k))))
+FROM edges e, edge_keys ek
