@@ -63,3 +63,16 @@ def test_effective_models(spark):
                                  "user_id long, service string, provider string, settings map<string,string>")
     got = {r.workflow_id: (r.provider, dict(r.settings), r.source) for r in A.effective_models(wf, user).collect()}
     assert got == {1: ("openai", {"model": "b", "temp": "0.2"}, "merged"), 2: ("deepgram", {"voice": "y"}, "replaced")}
+
+
+def test_recordings_read_from_files_and_trimmed(spark):
+    import os
+    import tempfile
+
+    d = tempfile.mkdtemp(prefix="pcm-")
+    # A made-up clip: 20 ms of silence, 10 ms of tone, 10 ms of silence at 1 kHz sampling.
+    clip = np.concatenate([np.zeros(20, "<i2"), np.full(10, 1200, "<i2"), np.zeros(10, "<i2")]).tobytes()
+    open(os.path.join(d, "greeting.pcm"), "wb").write(clip)
+    recs = A.read_recordings(spark, d)
+    out = A.trim_silence(recs, threshold=500, sample_rate=1000).collect()
+    assert len(out) == 1 and np.frombuffer(bytes(out[0].trimmed), "<i2").tolist() == [1200] * 10
