@@ -126,3 +126,19 @@ def test_reportable_runs_and_tenant_listing(spark, sf_dir):
     docs = list_active(t.kb_documents, 1, processing_status="completed").collect()
     assert docs and all(d.organization_id == 1 and d.is_active and d.processing_status == "completed" for d in docs)
     assert [(d.created_at, d.id) for d in docs] == sorted(((d.created_at, d.id) for d in docs), reverse=True)
+
+
+def test_filter_list_date_range_and_cost(spark, sf_dir):
+    from voxframe.operators.runs import filter_runs, search_runs
+    from voxframe.sources import load_tables
+
+    runs = load_tables(spark, sf_dir).runs
+    filters = [
+        {"attribute": "date_range", "type": "range", "value": {"start": "2026-01-10", "end": "2026-02-10"}},
+        {"attribute": "tokenUsage", "type": "range", "value": {"min": "0.01", "max": ""}},
+        {"attribute": "workflow_id", "type": "id", "value": "abc"},
+    ]
+    got = filter_runs(runs, filters, sort_by="created_at", descending=False, limit=30).collect()
+    want = search_runs(runs, start="2026-01-10", end="2026-02-10", min_cost=0.01, sort_by="created_at",
+                       descending=False, limit=30).collect()
+    assert got and [r.id for r in got] == [r.id for r in want] and got[0].total == want[0].total
