@@ -2,18 +2,14 @@
 
 Each function streams the folder's table through its live job with an
 ``availableNow`` trigger, waits for it to drain and returns the resulting
-table.  Checkpoints and outputs go below the shared ``spark.checkpoint.dir``;
-without that setting the batch twin is returned instead, since a
-machine-local checkpoint would not survive a lost executor.
+table.  Checkpoints and outputs go below the shared ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voxframe.operators import billing as B
 from voxframe.operators import campaigns as K
-from voxframe.operators import events as E
 from voxframe.session import checkpoint_path
 from voxframe.sources import load_tables
 from voxframe.streaming import changelog, jobs
@@ -21,13 +17,7 @@ from voxframe.streaming.snapshots import read_latest
 from voxframe.streaming.sources import read_stream
 
 
-def _has_checkpoint_root(spark: SparkSession) -> bool:
-    return bool(spark.conf.get("spark.checkpoint.dir", None))
-
-
 def stream_run_logs(spark: SparkSession, path: str) -> DataFrame:
-    if not _has_checkpoint_root(spark):
-        return E.typed_events(load_tables(spark, path).run_logs)
     root = checkpoint_path(spark, "run-log-ingest")
     q = jobs.start_run_log_ingest(read_stream(spark, path, "run_logs"), f"{root}/out", f"{root}/checkpoint")
     q.awaitTermination()
@@ -35,8 +25,6 @@ def stream_run_logs(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_run_states(spark: SparkSession, path: str) -> DataFrame:
-    if not _has_checkpoint_root(spark):
-        return E.track_run_states(load_tables(spark, path).run_logs)
     root = checkpoint_path(spark, "run-states")
     q = jobs.start_run_state_tracking(read_stream(spark, path, "run_logs"), f"{root}/states", f"{root}/checkpoint")
     q.awaitTermination()
@@ -44,9 +32,6 @@ def stream_run_states(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_usage_totals(spark: SparkSession, path: str) -> DataFrame:
-    t = load_tables(spark, path)
-    if not _has_checkpoint_root(spark):
-        return B.usage_cycles(t.runs, t.workflows, t.organizations, t.prices)
     root = checkpoint_path(spark, "usage-totals")
     q = jobs.start_usage_totals(read_stream(spark, path, "runs"), path, f"{root}/totals", f"{root}/checkpoint")
     q.awaitTermination()
@@ -55,8 +40,6 @@ def stream_usage_totals(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_retries(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    if not _has_checkpoint_root(spark):
-        return K.plan_retries(t.queued_runs, t.runs, t.run_logs, t.campaigns).where("retry_reason in ('busy', 'no_answer')")
     root = checkpoint_path(spark, "retries")
     q = jobs.start_retry_planning(read_stream(spark, path, "run_logs"), path, f"{root}/children", f"{root}/checkpoint")
     q.awaitTermination()

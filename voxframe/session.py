@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,14 +35,17 @@ def build_session(master: str | None = None, app_name: str = "voxframe", **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Streaming checkpoints and lineage cuts go below it.  Raises when it is not
-    set: a machine-local fallback would not survive a lost executor.
+    Streaming checkpoints, lineage cuts and intermediate tables go below it.  A
+    purely local session without the setting gets a temporary folder for its
+    lifetime.  On a cluster a missing setting is an error: a machine-local
+    folder would not be seen by the other machines.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = tempfile.mkdtemp(prefix="voxframe-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
@@ -52,20 +57,13 @@ def checkpoint_path(spark: SparkSession, name: str) -> str:
 def materialize(df):
     """Materialise an iteration's state so the next round's plan starts from it.
 
-    With ``spark.checkpoint.dir`` set this is a reliable checkpoint in that
-    shared folder (lineage cut, survives lost executors); otherwise the rows
-    are persisted (memory, then disk) and recomputed from lineage if lost.
+    The rows go to a reliable checkpoint below ``spark.checkpoint.dir``, which
+    cuts the lineage and survives lost executors.
     """
-    spark = df.sparkSession
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        sc = spark.sparkContext
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(root)
-        return df.checkpoint(eager=True)
-    kept = df.persist()
-    kept.count()
-    return kept
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
 
 
 def release(df) -> None:
