@@ -97,6 +97,12 @@ def exact_duplicates(
     return _resolved(spark.read.parquet(f"{folder}/compared"))
 
 
+def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs``, read from files, with one row of each text and all their columns."""
+    dropped = exact_duplicates(docs, id_column, text_column).where("not kept").select(F.col("place").alias("_place"))
+    return docs.withColumn("_place", _place()).join(dropped, "_place", "left_anti").drop("_place")
+
+
 def _with_kept_text(state: DataFrame, rows: DataFrame) -> DataFrame:
     """The state with the text at its place, for digests that more than one document has."""
     shared = state.where("copies > 1")

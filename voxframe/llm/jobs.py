@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxframe.llm import bpe, exact, packing, secrets, toxicity, urls
+from voxframe.llm import bpe, exact, nearduplicates, neighbours, ngrams, packing, secrets, toxicity, urls
 
 URL_RULES = [
     urls.Rule("block", "net/"), urls.Rule("allow", "example.net/en/"),
@@ -71,3 +71,26 @@ def pack_documents(spark: SparkSession, path: str, tokenizers: str | None = None
     file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack(_table(spark, path, "documents"), file).select(
         F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicates(spark: SparkSession, path: str) -> DataFrame:
+    """Every document with the class of its near copies and the number of documents it is linked to."""
+    return nearduplicates.near_duplicates(_table(spark, path, "documents")).select(
+        F.col("id").alias("doc_id"), "class_id", "links", "kept")
+
+
+def language_model_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Every document's log10 probability, by a model of four fifths of the documents."""
+    docs = _table(spark, path, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    model = ngrams.train(docs.where(~held_out))
+    return ngrams.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
+        "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = _table(spark, path, "embeddings")
+    found = neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+    return found.withColumnRenamed("id", "vec_id")
