@@ -22,6 +22,8 @@ _STATE_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    # Each partition's store is small: it shouldn't reserve megabytes of disk for logs to come.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -87,7 +89,8 @@ def exact_duplicates(
                        normalized(F.col(text_column)).alias("text"))
     keyed = rows.withColumn("digest", digest(F.col("text")))
     keyed.select("digest", "id", "place").write.parquet(f"{folder}/digests")
-    state = digest_state(spark, f"{folder}/digests", f"{folder}/state")
+    digest_state(spark, f"{folder}/digests", f"{folder}/state").write.parquet(f"{folder}/held")
+    state = spark.read.parquet(f"{folder}/held")
 
     compared = keyed.join(_with_kept_text(state, rows), "digest").select(
         "id", "place", "digest", "keep_id", "keep_place", "copies",
