@@ -171,7 +171,7 @@ class Encoder:
         cache = self._cache
         if len(cache) > _MOST_CACHED:
             cache.clear()
-        if len(self._agrees) > 4 * _MOST_CACHED:
+        if len(self._agrees) > _MOST_CACHED:
             self._agrees.clear()
         split = [self._pieces(text) for text in texts]
         new = {p for pieces in split for p in pieces if p not in cache}
