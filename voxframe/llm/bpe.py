@@ -28,7 +28,8 @@ BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 LOWER_CASE = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 _END = b"\xff"  # never part of UTF-8 text; stands for the end-of-word mark
 _DOUBLE_SPACE = re.compile(r"\s ")
-_MOST_CACHED = 600_000
+_LATIN = re.compile("[\0-ÿ]*")
+_MOST_CACHED = 400_000
 
 
 def _byte_characters() -> dict[str, int]:
@@ -75,6 +76,7 @@ class Encoder:
         for token, i in added.items():
             self.bytes[i] = token.encode()
         self._lengths = [len(t) for t in self._number]
+        self._written = [i.to_bytes(4, "little") for i in self._out]
         self._agrees: dict[int, bool] = {}
         self._cache: dict[str, bytes] = {}
 
@@ -107,9 +109,9 @@ class Encoder:
             if a < 0 or b < 0:
                 return True
 
-    def encode_words(self, words: set[bytes]) -> dict[bytes, list[int]]:
-        """Ids of every word, sharing the work on common prefixes."""
-        number, agrees, lengths, out = self._number, self._agrees, self._lengths, {}
+    def encode_words(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """Ids of every word as little-endian 32-bit integers, sharing the work on common prefixes."""
+        number, agrees, lengths, written, out = self._number, self._agrees, self._lengths, self._written, {}
         last, before = [-1], b""
         for word in sorted(words):
             same = 0
@@ -118,35 +120,39 @@ class Encoder:
                     break
                 same += 1
             del last[same + 1 :]
+            if same == 0:
+                last.append(number[word[:1]])
+                same = 1
             for end in range(same + 1, len(word) + 1):
-                for start in range(end - 1, -1, -1):
+                for start in range(end - 1, 0, -1):
                     token = number.get(word[start:end])
-                    if token is None:
-                        continue
-                    if start:
+                    if token is not None:
                         pair = last[start] << 32 | token
                         fits = agrees.get(pair)
                         if fits is None:
                             fits = agrees[pair] = self._side_by_side(last[start], token)
-                        if not fits:
-                            continue
-                    last.append(token)
-                    break
-            ids, end = [], len(word)
+                        if fits:
+                            last.append(token)
+                            break
+                else:  # the whole prefix is one token
+                    last.append(number[word[:end]])
+            ids, end = b"", len(word)
             while end:
-                ids.append(self._out[last[end]])
+                ids = written[last[end]] + ids
                 end -= lengths[last[end]]
-            out[word] = ids[::-1]
+            out[word] = ids
             before = word
         return out
 
     def _split(self, piece: str) -> list[bytes | int]:
         """A piece of text as words to merge within, and ids of special tokens."""
+        if piece[self._spaced :].isalpha() and _LATIN.fullmatch(piece) and (not self._spaced or piece[0] == " "):
+            return [piece.encode() if self._spaced else piece.lower().encode() + _END]  # one plain word
         out: list[bytes | int] = []
         for part in self._at_added.split(piece) if "<" in piece else (piece,):
             if part in self._added:
                 out.append(self._added[part])
-            elif part.isascii() or max(part) < "Ā":
+            elif _LATIN.fullmatch(part):
                 words = self._words.findall(part if self._spaced else part.lower())
                 out += [w.encode() if self._spaced else w.encode() + _END for w in words]
             else:  # rarer characters follow the library's own Unicode tables
@@ -179,8 +185,7 @@ class Encoder:
             parts = {p: self._split(p) for p in new}
             ids = self.encode_words({w for ws in parts.values() for w in ws if isinstance(w, bytes)})
             for p, ws in parts.items():
-                flat = [i for w in ws for i in (ids[w] if isinstance(w, bytes) else (w,))]
-                cache[p] = np.array(flat, dtype="<u4").tobytes()
+                cache[p] = b"".join([ids[w] if isinstance(w, bytes) else w.to_bytes(4, "little") for w in ws])
         return [b"".join(map(cache.__getitem__, pieces)) for pieces in split]
 
     def decode(self, ids: list[int]) -> str:

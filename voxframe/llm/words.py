@@ -96,7 +96,7 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     return hash_spans(data, starts, stops, lower), np.searchsorted(starts, offsets)
 
 
-def byte_slices(batch: pa.RecordBatch, column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def byte_slices(batch: pa.RecordBatch, column: str, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts hold about ``most`` bytes, one row at least."""
     if not batch.num_rows:
         return
