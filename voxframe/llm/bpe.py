@@ -219,7 +219,8 @@ def encode(docs: DataFrame, tokenizer: str, text_column: str = "text", into: str
         offsets = np.concatenate(([0], np.cumsum([len(x) // 4 for x in flat]))).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(flat), dtype=np.int32))
 
-    return docs.withColumn(into, ids(F.col(text_column)))
+    # Marked so, it runs once for all that use its result.
+    return docs.withColumn(into, ids.asNondeterministic()(F.col(text_column)))
 
 
 def decode(docs: DataFrame, tokenizer: str, ids_column: str = "ids", into: str = "decoded") -> DataFrame:

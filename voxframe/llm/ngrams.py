@@ -253,7 +253,7 @@ def _next_level(texts: DataFrame, model: Model, n: int, folder: str, least: int,
         base = np.cumsum(last) - last
         return _write(table, f"{folder}/{n}", len(word), int(counts.sum()), {
             **EliasFano.of(pointers).arrays("pointers"), **EliasFano.of(base[context] + word).arrays("successors"),
-            "share": np.clip(np.rint(-np.log10(share) * _SHARE_STEP), 0, 255).astype(np.uint8),
+            "share": np.append(np.clip(np.rint(-np.log10(share) * _SHARE_STEP), 0, 255), 0).astype(np.uint8),
             "rest": np.clip(np.rint(-np.log10(np.maximum(rest, 1e-9)) * _REST_STEP), 0, 255).astype(np.uint8),
         })
 

@@ -133,12 +133,11 @@ class Automaton:
         self.next = [x if i in keep else {} for i, x in enumerate(self.next)]
         self.count = [x if i in keep else Counter() for i, x in enumerate(self.count)]
 
-    def log_likelihood(self, token: str, floor: float = 1e-4) -> float:
-        """Natural log of the token's probability; steps never seen count as ``floor``."""
+    def log_likelihood(self, token: str) -> float:
+        """Natural log of the token's probability, with half a count more for each of about eight steps from a state."""
         state, total = 0, 0.0
         for c in token + self.END:
-            seen = self.count[state][c] / max(1, self.count[state].total())
-            total += math.log(max(seen, floor))
+            total += math.log((self.count[state][c] + 0.5) / (self.count[state].total() + 4))
             state = self.next[state].get(c, state)
         return total
 
