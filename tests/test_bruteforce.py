@@ -35,6 +35,11 @@ def _feedback_runs(spark, sf_dir):
         t = _iso(p.get("timestamp") if isinstance(p.get("timestamp"), str) else None) or _iso(r.timestamp)
         runs.setdefault(r.run_id, []).append((r.seq, r.type, r.turn, p, t))
     for v in runs.values():
+        turn = 0  # an event without a turn belongs to the last one before it in the log
+        v.sort(key=lambda e: e[0])
+        for i, (seq, typ, own, p, t) in enumerate(v):
+            turn = turn if own is None else own
+            v[i] = (seq, typ, turn, p, t)
         v.sort(key=lambda e: (e[4] is None, e[4] or dt.datetime.min.replace(tzinfo=dt.timezone.utc), e[0]))
     return runs
 
@@ -111,18 +116,16 @@ def test_masking_changes_only_secret_values(spark, sf_dir):
 
 def _normalize(raw: str):
     s = raw.strip()
-    if s.lower().startswith(("sip:", "sips:")):
-        m = re.match(r"^(sips?):(?:([^@;?]+)@)?([^:;?]+)(?::(\d+))?([;?].*)?$", s, re.I)
-        if not m:
-            return s.lower(), "sip"
-        scheme, user, host, port, rest = m.group(1).lower(), m.group(2), m.group(3).lower(), m.group(4), m.group(5) or ""
-        if (scheme, port) in (("sip", "5060"), ("sips", "5061")):
-            port = None
-        return f"{scheme}:" + (f"{user}@" if user else "") + host + (f":{port}" if port else "") + rest.lower(), "sip"
-    digits = re.sub(r"^\+", "", re.sub(r"[\s\-()]", "", s))
-    if re.fullmatch(r"\d{8,15}", digits):
+    scheme, _, rest = s.partition(":")
+    if scheme.lower() in ("sip", "sips") and rest is not s and ":" in s:
+        user, at, host = rest.rpartition("@") if rest.count("@") == 1 else ("", "", rest)
+        default = {"sip": ":5060", "sips": ":5061"}[scheme.lower()]
+        place, mark, options = host.lower().partition(";")
+        return f"{scheme.lower()}:{user}{at}{place.removesuffix(default)}{mark}{options}", "sip_uri"
+    digits = "".join(c for c in s if not c.isspace() and c not in "-()").removeprefix("+")
+    if digits.isdecimal() and 8 <= len(digits) <= 15:
         return "+" + digits, "pstn"
-    return s.lower(), "extension"
+    return s.lower(), "sip_extension"
 
 
 def test_phone_normalization_matches_python(spark, sf_dir):
@@ -141,11 +144,15 @@ def test_phone_normalization_edge_cases(spark):
     from voxframe.functions.phones import normalize_address
 
     raws = [" +1 (555) 010-2030 ", "sip:Alice@EXAMPLE.com:5060;Transport=UDP", "sips:bob@host:5061", "1234", "Ext. 12",
-            "sip:host.example", "\t+44 7700 900000\n"]
+            "sip:host.example", "\t+44 7700 900000\n", "  "]
     df = spark.createDataFrame([(x,) for x in raws], "raw string")
     canonical, kind = normalize_address(F.col("raw"))
     got = {r.raw: (r.c, r.k) for r in df.select("raw", canonical.alias("c"), kind.alias("k")).collect()}
     assert got == {x: _normalize(x) for x in raws}
+    assert got["sip:Alice@EXAMPLE.com:5060;Transport=UDP"] == ("sip:Alice@example.com;transport=udp", "sip_uri")
+    dialled, _ = normalize_address(F.col("raw"), "44")
+    numbers = spark.createDataFrame([("07700 900000",), ("447700900000",), ("7700900000",)], "raw string")
+    assert {r.c for r in numbers.select(dialled.alias("c")).collect()} == {"+447700900000"}
 
 
 def test_run_report_columns_follow_first_seen_variable_keys(spark, sf_dir):
@@ -168,3 +175,33 @@ def test_run_report_columns_follow_first_seen_variable_keys(spark, sf_dir):
         g = json.loads(src.gathered_context)
         assert row.tags == ", ".join(g.get("call_tags") or [])
         assert (row.recording_url == "") == (not src.public_access_token)
+
+
+def test_details_of_graphs_versions_and_numbers(spark):
+    """Repeated edges, legacy versions, line ends and parentheses, on rows made up for the test."""
+    import json as js
+
+    from voxframe.operators.contacts import match_contact_numbers
+    from voxframe.operators.runs import version_history
+
+    edge = {"id": "e", "source": "a", "target": "gone"}
+    graph = {"nodes": [{"id": "a", "type": "trigger", "data": {"trigger_path": "x\n"}}], "edges": [edge, edge]}
+    definitions = spark.createDataFrame(
+        [(1, 1, None, 5, True, js.dumps(graph)), (2, 1, "draft", 2, True, "{}")],
+        "id long, workflow_id long, status string, version_number int, is_current boolean, workflow_json string")
+    audit = [(r.edge_id, r.reason) for r in G.audit_workflow_graphs(definitions.where("id = 1")).collect()]
+    assert sorted(audit) == [("(graph)", "no_start_node"), ("e", "target_id_missing")]
+    assert [r.rule for r in G.trigger_path_violations(definitions.where("id = 1")).collect()] == ["bad_characters"]
+    assert [r.next_version for r in version_history(definitions).collect()] == [6]
+    runs = spark.createDataFrame([(7, "inbound", '{"caller_number": "+1 555-0100"}')], "id long, call_type string, initial_context string")
+    lines = spark.createDataFrame([("f", 1, ["phone_number"]), ("f", 2, ["5550100"]), ("f", 3, ["(555)0100"])],
+                                  "file_key string, line_no long, cells array<string>")
+    assert [r.line_no for r in match_contact_numbers(runs, lines).collect()] == [2]
+
+
+def test_blank_header_cells_keep_the_columns_after_them(spark, tmp_path):
+    from voxframe.sources.files import read_contacts
+
+    (tmp_path / "contacts.csv").write_text("phone_number,,first_name\n+15550100,x,Ada\n")
+    assert [r.cells for r in read_contacts(spark, str(tmp_path)).orderBy("line_no").collect()] == [
+        ["phone_number", "", "first_name"], ["+15550100", "x", "Ada"]]

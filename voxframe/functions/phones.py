@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from voxframe.functions.text import strip
 
-# sip:user@host[:port][;params|?headers]; scheme, host and params are
-# case-insensitive, the user part keeps its case.
-_SIP = r"(?i)^(sips?):(?:([^@;?]+)@)?([^:;?]+)(?::(\d+))?([;?].*)?$"
-
 # Dial codes tried when matching numbers without a country hint.
 DEFAULT_DIAL_CODES = ("91", "1", "44")
 
@@ -21,37 +17,32 @@ def pstn_digits(col: str | Column) -> Column:
     return F.regexp_replace(F.regexp_replace(c, r"[\s\-()]", ""), r"^\+", "")
 
 
+def sip_uri(raw: Column) -> Column:
+    """A SIP address in lower case but for the user before ``@``, without its scheme's default port."""
+    low, at = F.lower(raw), F.instr(raw, "@")
+    user_from = F.instr(raw, ":") + 1
+    cased = F.when(at > user_from, F.concat(
+        F.substring(low, F.lit(1), user_from - 1), F.substring(raw, user_from, at - user_from), F.substring(low, at, F.length(raw)),
+    )).otherwise(low)
+    port = F.when(low.startswith("sips:"), F.lit(":5061")).otherwise(F.lit(":5060"))
+    return F.regexp_replace(cased, F.concat(port, F.lit(r"(?=[;?]|\z)")), F.lit(""))
+
+
 def normalize_address(col: str | Column, dial_code: str | None = None) -> tuple[Column, Column]:
-    """Canonical address and its kind (``sip``, ``pstn`` or ``extension``)."""
+    """Canonical address and its kind: ``sip_uri``, ``pstn`` or ``sip_extension``.
+
+    A number that doesn't start with ``dial_code`` gets it in place of any
+    leading zeros, if 8 to 15 digits result.
+    """
     raw = strip(col)
-    is_sip = F.lower(raw).startswith("sip:") | F.lower(raw).startswith("sips:")
-    scheme = F.lower(F.regexp_extract(raw, _SIP, 1))
-    user = F.regexp_extract(raw, _SIP, 2)
-    host = F.lower(F.regexp_extract(raw, _SIP, 3))
-    port = F.regexp_extract(raw, _SIP, 4)
-    rest = F.lower(F.regexp_extract(raw, _SIP, 5))
-    default_port = ((scheme == "sip") & (port == "5060")) | ((scheme == "sips") & (port == "5061"))
-    sip = F.when(
-        raw.rlike(_SIP),
-        F.concat(
-            scheme, F.lit(":"),
-            F.when(user != "", F.concat(user, F.lit("@"))).otherwise(F.lit("")),
-            host,
-            F.when((port != "") & ~default_port, F.concat(F.lit(":"), port)).otherwise(F.lit("")),
-            rest,
-        ),
-    ).otherwise(F.lower(raw))
     digits = pstn_digits(raw)
+    number = digits.rlike(r"\A[0-9]{8,15}\z")
     if dial_code:
-        hinted = F.concat(F.lit(dial_code), F.regexp_replace(digits, "^0+", ""))
-        digits = F.when(
-            digits.startswith("0") & ~digits.startswith(dial_code) & (F.length(hinted) <= 15) & (F.length(hinted) >= 8),
-            hinted,
-        ).otherwise(digits)
-    is_pstn = pstn_digits(raw).rlike(r"^\d{8,15}$")
-    canonical = F.when(is_sip, sip).when(is_pstn, F.concat(F.lit("+"), digits)).otherwise(F.lower(raw))
-    kind = F.when(is_sip, "sip").when(is_pstn, "pstn").otherwise("extension")
-    return canonical, kind
+        local = F.concat(F.lit(dial_code), F.regexp_replace(digits, "^0+", ""))
+        digits = F.when(~digits.startswith(dial_code) & F.length(local).between(8, 15), local).otherwise(digits)
+    is_sip = F.lower(raw).rlike(r"\Asips?:")
+    kind = F.when(is_sip, "sip_uri").when(number, "pstn").otherwise("sip_extension")
+    return F.when(is_sip, sip_uri(raw)).when(number, F.concat(F.lit("+"), digits)).otherwise(F.lower(raw)), kind
 
 
 def match_keys(cleaned: Column, dial_codes=DEFAULT_DIAL_CODES) -> Column:

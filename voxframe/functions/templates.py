@@ -1,80 +1,102 @@
-"""Mail-merge of ``{{path}}`` placeholders, the per-row helper behind prompt rendering.
-
-Supported: dotted paths into nested JSON context, ``{{ name | fallback:Text }}``
-(``fallback`` without a value gives the title-cased path) and any other
-filter name as a literal default, ``current_time`` / ``current_weekday``
-built-ins with an optional ``_<Zone>`` suffix, objects rendered as JSON,
-missing values as ``""``, and a literal ``\\n`` turned into a newline.
+"""Text templates with ``{{ placeholders }}``, compiled once and filled for many contexts.
+
+``{{ a.b }}`` is a path into the context; a missing value is empty and an object
+is written as JSON.  ``{{ name | fallback:Text }}`` gives a default, which is the
+title-cased path without ``:Text``; any other word after the bar is itself the
+default.  ``{{ current_time }}`` and ``{{ current_weekday }}`` take a zone after
+an underscore, and without one use the first zone that the template names.  The
+two characters ``\\n`` become a newline.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import json
-import re
+from collections.abc import Callable
+from functools import lru_cache
 from typing import Any
 from zoneinfo import ZoneInfo
 
-PLACEHOLDER = re.compile(r"\{\{\s*([^|}]+?)\s*(?:\|\s*([^:}]+?)\s*(?::\s*([^}]*?))?\s*)?\}\}")
-_TIME, _WEEKDAY = "current_time", "current_weekday"
-
-
-def _lookup(context: Any, path: str) -> Any:
-    cur = context
-    for key in path.split("."):
-        if not isinstance(cur, dict):
-            return None
-        cur = cur.get(key)
-        if cur is None:
-            return None
-    return cur
+CLOCKS = {"current_time": "%Y-%m-%d %H:%M:%S %Z", "current_weekday": "%A"}
+Part = Callable[[Any, _dt.datetime], str]
+
+
+def _pieces(template: str) -> list[tuple[str, str | None]]:
+    """Literal text, each with the content of the placeholder after it."""
+    out, kept, at = [], 0, 0
+    while (start := template.find("{{", at)) >= 0 and (stop := template.find("}}", start + 2)) >= 0:
+        inside = template[start + 2 : stop]
+        name, bar, default = inside.partition("|")
+        if not name or "}" in inside or (bar and not default.partition(":")[0].strip()):
+            at = start + 1
+            continue
+        out.append((template[kept:start], inside))
+        kept = at = stop + 2
+    return [*out, (template[kept:], None)]
+
+
+def _clock(name: str) -> tuple[str, str] | None:
+    """Format and zone name if the placeholder is a built-in time."""
+    for word, shown in CLOCKS.items():
+        if name == word or name.startswith(word + "_"):
+            return shown, name[len(word) + 1 :]
+    return None
 
 
-def _zone(name: str | None) -> ZoneInfo | None:
+def _time_part(shown: str, zone: str) -> Part | None:
     try:
-        return ZoneInfo(name) if name else ZoneInfo("UTC")
-    except Exception:
+        place = ZoneInfo(zone or "UTC")
+    except (ValueError, OSError, KeyError):
         return None
-
-
-def _builtin(path: str, now: _dt.datetime, default_zone: str | None) -> str | None:
-    for prefix, fmt in ((_TIME, "%Y-%m-%d %H:%M:%S %Z"), (_WEEKDAY, "%A")):
-        if path == prefix or path.startswith(prefix + "_"):
-            zone = _zone(path[len(prefix) + 1:] if path != prefix else default_zone)
-            return None if zone is None else now.astimezone(zone).strftime(fmt)
-    return None
+    return lambda context, now: now.astimezone(place).strftime(shown)
+
+
+def _value_part(name: str, default: str) -> Part:
+    keys = name.split(".")
+
+    def fill(context: Any, now: _dt.datetime) -> str:
+        value = context
+        for key in keys:
+            value = value.get(key) if isinstance(value, dict) else None
+        if value is None or value == "":
+            return default
+        return json.dumps(value) if isinstance(value, (dict, list)) else str(value)
+
+    return fill
+
+
+@lru_cache(maxsize=4096)
+def compiled(template: str) -> tuple[str | Part, ...]:
+    pieces = _pieces(template)
+    clocks = [_clock(inside.partition("|")[0].strip()) for _, inside in pieces if inside is not None]
+    named = next((c[1] for c in clocks if c and c[1]), "")
+    parts: list[str | Part] = []
+    for text, inside in pieces:
+        parts.append(text)
+        if inside is None:
+            continue
+        name, _, rest = inside.partition("|")
+        word, colon, given = (x.strip() for x in rest.partition(":"))
+        name = name.strip()
+        default = (given if colon else name.title()) if word == "fallback" else word
+        clock = _clock(name)
+        parts.append((clock and _time_part(clock[0], clock[1] or named)) or _value_part(name, default))
+    return tuple(parts)
 
 
 def render(template: str | None, context: dict, now: _dt.datetime) -> str | None:
-    """Render one template string against ``context`` at instant ``now`` (aware, UTC)."""
+    """Fill one template from ``context`` at the instant ``now`` (aware, UTC)."""
     if not template:
         return template
-    m = re.search(r"\{\{\s*(?:%s|%s)_([^|\s}]+)" % (_TIME, _WEEKDAY), template)
-    default_zone = m.group(1) if m else None
-
-    def sub(match: re.Match) -> str:
-        path, filt, arg = match.group(1).strip(), match.group(2), match.group(3)
-        built = _builtin(path, now, default_zone)
-        if built is not None:
-            return built
-        value = _lookup(context, path)
-        if filt is not None and (value is None or value == ""):
-            value = (arg if arg is not None else path.title()) if filt.strip() == "fallback" else filt.strip()
-        if value is None:
-            return ""
-        if isinstance(value, (dict, list)):
-            return json.dumps(value)
-        return str(value)
-
-    return PLACEHOLDER.sub(sub, template).replace("\\n", "\n")
+    return "".join(p if isinstance(p, str) else p(context, now) for p in compiled(template)).replace("\\n", "\n")
 
 
 def render_json(template: Any, context: dict, now: _dt.datetime) -> Any:
-    """Render every string inside a JSON value (keys included)."""
-    if isinstance(template, dict):
-        return {render(k, context, now) if isinstance(k, str) else k: render_json(v, context, now) for k, v in template.items()}
-    if isinstance(template, list):
-        return [render_json(v, context, now) for v in template]
+    """Fill every string inside a JSON value, keys included."""
     if isinstance(template, str):
         return render(template, context, now)
+    if isinstance(template, list):
+        return [render_json(item, context, now) for item in template]
+    if isinstance(template, dict):
+        return {render(key, context, now): render_json(item, context, now) for key, item in template.items()}
     return template

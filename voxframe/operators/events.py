@@ -161,10 +161,10 @@ def conversation_timeline(run_logs: DataFrame) -> DataFrame:
     sig = s.where(~F.col("type").isin(*metric_types))
     w = Window.partitionBy("run_id").orderBy("position")
     prev_type = F.lag("type").over(w)
-    prev_turn = F.lag("turn").over(w)
+    prev_turn = F.lag("stamped_turn").over(w)
     is_bot = F.col("type") == "rtf-bot-text"
     bot_start = is_bot & ~(
-        F.coalesce(prev_type == "rtf-bot-text", F.lit(False)) & F.col("turn").eqNullSafe(prev_turn)
+        F.coalesce(prev_type == "rtf-bot-text", F.lit(False)) & (F.col("stamped_turn") == prev_turn)
     )
     user_msg = (F.col("type") == "rtf-user-transcription") & (F.col("final") == F.lit(True))
     tool = F.col("type") == "rtf-function-call-start"

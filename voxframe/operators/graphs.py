@@ -69,7 +69,7 @@ def audit_workflow_graphs(definitions: DataFrame) -> DataFrame:
     )
     n = F.coalesce("n", F.lit(0))
     graph_rows = starts.where(n != 1).select(
-        "definition_id", F.lit("graph").alias("edge_id"), F.lit(None).cast("string").alias("source_id"),
+        "definition_id", F.lit("(graph)").alias("edge_id"), F.lit(None).cast("string").alias("source_id"),
         F.lit(None).cast("string").alias("target_id"),
         F.when(n == 0, "no_start_node").otherwise(F.concat(F.lit("multiple_start_nodes:"), n.cast("string"))).alias("reason"),
     )
@@ -88,7 +88,7 @@ def audit_workflow_graphs(definitions: DataFrame) -> DataFrame:
     edge_rows = e.select(
         "definition_id", edge_id.alias("edge_id"), F.col("source").alias("source_id"), F.col("target").alias("target_id"),
         F.explode(reasons).alias("reason"),
-    )
+    ).distinct()
     return invalid.unionByName(graph_rows).unionByName(edge_rows)
 
 
@@ -172,7 +172,7 @@ def trigger_path_violations(definitions: DataFrame) -> DataFrame:
     rule = (
         F.when(~F.coalesce(F.col("is_str"), F.lit(False)), "not_a_string")
         .when(F.length("trigger_path") > TRIGGER_PATH_MAX, "too_long")
-        .when(~F.col("trigger_path").rlike(r"^[A-Za-z0-9_-]+$"), "bad_characters")
+        .when(~F.col("trigger_path").rlike(r"\A[A-Za-z0-9_-]+\z"), "bad_characters")
         .when(F.col("_dup"), "duplicate")
     )
     return n.select("definition_id", "node_id", F.when(F.col("is_str"), F.col("trigger_path")).alias("trigger_path"),

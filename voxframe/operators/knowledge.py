@@ -204,13 +204,11 @@ def _normalized(vec_col: str):
 
 def similar_chunks_ivf(
     kb_queries: DataFrame, kb_chunks: DataFrame, kb_documents: DataFrame, k: int = 5, lists: int = 100,
-    probes: int = 10, seed: int = 7, min_similarity: float | None = None, train_rows: int = 100_000,
+    probes: int = 10, seed: int = 7, min_similarity: float | None = None,
 ) -> DataFrame:
     """Approximate top-``k``: k-means lists over unit vectors per model; a query scans its ``probes`` nearest lists.
 
-    The lists are trained on a seeded sample of at most about ``train_rows``
-    vectors per model (every chunk is then assigned to its nearest list, so
-    none is left out).  Similarities of returned chunks are exact cosines;
+    The lists are trained on all candidate vectors of a model.  Similarities of returned chunks are exact cosines;
     only the candidate set is approximate.
     """
     from pyspark.ml.clustering import KMeans
@@ -223,9 +221,8 @@ def similar_chunks_ivf(
     for model in sorted(models):
         part = chunks.where(F.col("embedding_model") == model).withColumn("features", array_to_vector("unit"))
         n = part.count()
-        training = part if n <= train_rows else part.sample(fraction=train_rows / n, seed=seed)
         km = KMeans(k=max(1, min(lists, n)), seed=seed, featuresCol="features", predictionCol="block", maxIter=10)
-        fitted = km.fit(training)
+        fitted = km.fit(part)
         assigned.append(fitted.transform(part).drop("features", "unit"))
         centers.append(
             part.sparkSession.createDataFrame(

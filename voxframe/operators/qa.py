@@ -82,11 +82,14 @@ def score_call_quality(runs: DataFrame, run_logs: DataFrame, model_fn: ModelFn,
     segs = segs.withColumn("segment_no", F.row_number().over(w).cast("int")).withColumn(
         "prior", F.array_join(F.collect_list("transcript").over(w.rowsBetween(Window.unboundedPreceding, -1)), "\n")
     )
-    metrics = call_metrics(run_logs).where(F.col("level") == "node").select(
-        "run_id", F.col("node_id").alias("seg_node"),
+    # A call that is one unnamed segment is judged by the metrics of the whole run.
+    metrics = call_metrics(run_logs).select(
+        F.col("run_id").alias("_run"), F.when(F.col("level") == "node", F.col("node_id")).alias("_node"), "level",
         F.to_json(F.struct("speech_turns", "avg_latency_s", "max_latency_s", "avg_ttfb_s")).alias("metrics"),
     )
-    todo = segs.join(metrics, ["run_id", "seg_node"], "left").select(
+    metrics = metrics.where((F.col("level") != "node") | F.col("_node").isNotNull())
+    same = (F.col("run_id") == F.col("_run")) & F.col("seg_node").eqNullSafe(F.col("_node"))
+    todo = segs.join(metrics, same, "left").select(
         "run_id", "segment_no", F.col("seg_node").alias("node_id"), "transcript", "prior", "metrics"
     )
 

@@ -206,13 +206,12 @@ def local_call_times(runs: DataFrame, workflows: DataFrame, organizations: DataF
 
 def export_run_report(
     runs: DataFrame, workflows: DataFrame, workflow_id: int | None = None, campaign_id: int | None = None,
-    base_url: str = "", max_variable_columns: int = 200,
+    base_url: str = "",
 ) -> DataFrame:
     """Wide report of one workflow's or campaign's completed runs, newest first.
 
     Fixed run columns, then one column per extracted-variable key in order of
-    first appearance (at most ``max_variable_columns``; the key list is the
-    only thing collected to the driver), then the tags joined by ``", "`` and
+    first appearance (the key list is the only thing collected to the driver), then the tags joined by ``", "`` and
     two artifact links that are empty without a public access token.  Every
     value is text; missing values are ``""``.  Rows map straight onto the
     columns, so no pivot shuffle is needed.
@@ -227,7 +226,7 @@ def export_run_report(
     p = p.withColumn("_vars", variables)
     keys = [
         row["k"] for row in p.select("created_at", F.explode(F.map_keys("_vars")).alias("k"))
-        .groupBy("k").agg(F.min("created_at").alias("first")).orderBy("first", "k").limit(max_variable_columns).collect()
+        .groupBy("k").agg(F.min("created_at").alias("first")).orderBy("first", "k").collect()
     ]
     token = F.col("public_access_token")
 

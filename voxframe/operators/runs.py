@@ -359,8 +359,9 @@ def workflow_definition(workflows: DataFrame, definitions: DataFrame) -> DataFra
 
 def version_history(definitions: DataFrame) -> DataFrame:
     """Non-legacy versions per workflow, newest first, with draft/published flags and next number."""
-    d = definitions.where(F.col("status").isNotNull() & F.col("version_number").isNotNull())
     by_wf = Window.partitionBy("workflow_id")
+    highest = F.max("version_number").over(by_wf)  # legacy rows count here
+    d = definitions.withColumn("_highest", highest).where(F.col("status").isNotNull() & F.col("version_number").isNotNull())
     newest = by_wf.orderBy(F.col("version_number").desc(), F.col("id").desc())
     ranked_status = F.row_number().over(
         Window.partitionBy("workflow_id", "status").orderBy(F.col("version_number").desc(), F.col("id").desc())
@@ -373,7 +374,7 @@ def version_history(definitions: DataFrame) -> DataFrame:
         F.row_number().over(newest).alias("position"),
         ((F.col("status") == "draft") & (ranked_status == 1)).alias("is_draft"),
         ((F.col("status") == "published") & (ranked_status == 1)).alias("is_published"),
-        (F.max("version_number").over(by_wf) + 1).cast("int").alias("next_version"),
+        (F.col("_highest") + 1).cast("int").alias("next_version"),
     )
 
 

@@ -24,7 +24,7 @@ er AS (
   LEFT JOIN types t ON t.definition_id = e.definition_id AND t.node_id = e.target)
 SELECT definition_id, NULL AS edge_id, NULL AS source_id, NULL AS target_id, 'invalid_json' AS reason FROM dj WHERE j IS NULL
 UNION ALL
-SELECT definition_id, 'graph', NULL, NULL, CASE WHEN n = 0 THEN 'no_start_node' ELSE 'multiple_start_nodes:' || CAST(n AS VARCHAR) END
+SELECT definition_id, '(graph)', NULL, NULL, CASE WHEN n = 0 THEN 'no_start_node' ELSE 'multiple_start_nodes:' || CAST(n AS VARCHAR) END
 FROM sc WHERE n <> 1
 UNION ALL
-SELECT definition_id, edge_id, source_id, target_id, reason FROM er
+SELECT DISTINCT definition_id, edge_id, source_id, target_id, reason FROM er

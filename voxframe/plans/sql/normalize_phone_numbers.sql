@@ -10,17 +10,11 @@ raw AS (
   UNION SELECT initial_context ->> '$.called_number' FROM runs),
 r AS (SELECT DISTINCT raw, regexp_replace(raw, '^\s+|\s+$', '', 'g') AS s FROM raw WHERE raw IS NOT NULL),
 x AS (SELECT *, regexp_replace(regexp_replace(s, '[\s\-()]', '', 'g'), '^\+', '') AS digits,
-             regexp_extract(s, '(?i)^(sips?):(?:([^@;?]+)@)?([^:;?]+)(?::(\d+))?([;?].*)?$', ['scheme', 'user', 'host', 'port', 'rest']) AS sip
-      FROM r WHERE s <> '')
+             strpos(s, ':') AS colon, strpos(s, '@') AS sign, regexp_matches(lower(s), '^sips?:') AS is_sip FROM r),
+y AS (SELECT *, CASE WHEN sign > colon + 1 THEN lower(substr(s, 1, colon)) || substr(s, colon + 1, sign - colon - 1) || lower(substr(s, sign)) ELSE lower(s) END AS cased FROM x)
 SELECT raw,
-       CASE WHEN starts_with(lower(s), 'sip:') OR starts_with(lower(s), 'sips:') THEN
-              CASE WHEN regexp_matches(s, '(?i)^(sips?):(?:([^@;?]+)@)?([^:;?]+)(?::(\d+))?([;?].*)?$') THEN
-                lower(sip.scheme) || ':' || CASE WHEN sip.user <> '' THEN sip.user || '@' ELSE '' END || lower(sip.host)
-                || CASE WHEN sip.port <> '' AND NOT ((lower(sip.scheme) = 'sip' AND sip.port = '5060') OR (lower(sip.scheme) = 'sips' AND sip.port = '5061'))
-                        THEN ':' || sip.port ELSE '' END || lower(sip.rest)
-              ELSE lower(s) END
-            WHEN regexp_full_match(digits, '\d{8,15}') THEN '+' || digits
-            ELSE lower(s) END AS normalized,
-       CASE WHEN starts_with(lower(s), 'sip:') OR starts_with(lower(s), 'sips:') THEN 'sip'
-            WHEN regexp_full_match(digits, '\d{8,15}') THEN 'pstn' ELSE 'extension' END AS kind
-FROM x
+       CASE WHEN is_sip AND starts_with(lower(s), 'sips:') THEN regexp_replace(cased, ':5061([;?]|$)', '\1')
+            WHEN is_sip THEN regexp_replace(cased, ':5060([;?]|$)', '\1')
+            WHEN regexp_full_match(digits, '\d{8,15}') THEN '+' || digits ELSE lower(s) END AS normalized,
+       CASE WHEN is_sip THEN 'sip_uri' WHEN regexp_full_match(digits, '\d{8,15}') THEN 'pstn' ELSE 'sip_extension' END AS kind
+FROM y

@@ -27,7 +27,9 @@ def read_contacts(spark: SparkSession, path: str, key_prefix: str | None = None)
     # Each file's header fixes its width (the reader pads every row to the
     # widest file with nulls): short lines are padded with "" and extra cells
     # are dropped, as the importer treats them.
-    header_width = F.size(F.filter("cells", lambda c: c.isNotNull()))
+    # A blank cell inside the header is null too, so the width is the place of its last filled cell.
+    filled = F.transform("cells", lambda c, i: F.when(c.isNotNull(), i + 1).otherwise(0))
+    header_width = F.coalesce(F.array_max(filled), F.lit(0))
     width = F.max(F.when(F.col("line_no") == 1, header_width)).over(Window.partitionBy("_file"))
     numbered = numbered.withColumn("_width", width)
     cells = F.transform(F.slice("cells", 1, F.greatest(F.col("_width"), F.lit(1))), lambda c: F.coalesce(c, F.lit("")))

@@ -96,7 +96,7 @@ def _step(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
 
 def monitor_failures(outcomes: DataFrame, settings: DataFrame, delay: str = "10 minutes") -> DataFrame:
     """Streaming first-trip records; ``settings`` is the static per-campaign breaker table."""
-    s = outcomes.withWatermark("outcome_at", delay).join(F.broadcast(settings), "campaign_id")
+    s = outcomes.withWatermark("outcome_at", delay).join(settings, "campaign_id")
     s = s.select("campaign_id", "outcome_at", "run_id", "status", "threshold", "window_s", "min_calls",
                  F.unix_micros("outcome_at").alias("t_us"))
     return s.groupBy("campaign_id").applyInPandasWithState(
