@@ -180,7 +180,7 @@ class Encoder:
         if len(self._agrees) > _MOST_CACHED:
             self._agrees.clear()
         split = [self._pieces(text) for text in texts]
-        new = {p for pieces in split for p in pieces if p not in cache}
+        new = [p for p in set().union(*split) if p not in cache]
         if new:
             parts = {p: self._split(p) for p in new}
             ids = self.encode_words({w for ws in parts.values() for w in ws if isinstance(w, bytes)})
