@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ from voxframe.llm.words import byte_slices
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LOWER_CASE = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 _END = b"\xff"  # never part of UTF-8 text; stands for the end-of-word mark
-_DOUBLE_SPACE = re.compile(r"\s ")
+_UNEVEN = r"[\s\x0B\x1C-\x1F\x{85}\p{Z}] |\x00"  # spaces after white space, and the mark that splits pieces
 _LATIN = re.compile("[\0-ÿ]*")
 _MOST_CACHED = 400_000
 
@@ -48,6 +49,7 @@ class Encoder:
         self._library = Tokenizer.from_str(source)
         self._spaced = not suffix  # white space belongs to the words after it, rather than being dropped
         self._words = regex.compile(BYTE_LEVEL if self._spaced else LOWER_CASE)
+        self._is_word = re.compile((" " if self._spaced else "") + "[A-Za-zªµºÀ-ÖØ-öø-ÿ]+").fullmatch
         self._of_character = _byte_characters()
         added = {x["content"]: x["id"] for x in model["added_tokens"]}
         self._added = added
@@ -75,6 +77,8 @@ class Encoder:
             self.bytes[i] = self._raw(token, suffix).replace(_END, b" ") if i not in added.values() else b""
         for token, i in added.items():
             self.bytes[i] = token.encode()
+        self._tokens = pa.array(self.bytes, pa.binary())
+        self._single = [self._number.get(bytes([b])) for b in range(256)]
         self._lengths = [len(t) for t in self._number]
         self._written = [i.to_bytes(4, "little") for i in self._out]
         self._agrees: dict[int, bool] = {}
@@ -112,6 +116,7 @@ class Encoder:
     def encode_words(self, words: set[bytes]) -> dict[bytes, bytes]:
         """Ids of every word as little-endian 32-bit integers, sharing the work on common prefixes."""
         number, agrees, lengths, written, out = self._number, self._agrees, self._lengths, self._written, {}
+        single = self._single
         last, before = [-1], b""
         for word in sorted(words):
             same = 0
@@ -124,6 +129,10 @@ class Encoder:
                 last.append(number[word[:1]])
                 same = 1
             for end in range(same + 1, len(word) + 1):
+                token = single[word[end - 1]]
+                if agrees.get(last[-1] << 32 | token):  # most often, the last byte stays alone at first
+                    last.append(token)
+                    continue
                 for start in range(end - 1, 0, -1):
                     token = number.get(word[start:end])
                     if token is not None:
@@ -146,8 +155,6 @@ class Encoder:
 
     def _split(self, piece: str) -> list[bytes | int]:
         """A piece of text as words to merge within, and ids of special tokens."""
-        if piece[self._spaced :].isalpha() and _LATIN.fullmatch(piece) and (not self._spaced or piece[0] == " "):
-            return [piece.encode() if self._spaced else piece.lower().encode() + _END]  # one plain word
         out: list[bytes | int] = []
         for part in self._at_added.split(piece) if "<" in piece else (piece,):
             if part in self._added:
@@ -162,34 +169,65 @@ class Encoder:
                     out.append(bytes(map(self._of_character.__getitem__, word)) + (b"" if self._spaced else _END))
         return out
 
-    def _pieces(self, text: str) -> list[str]:
-        """Pieces that can be encoded one by one, the same ones again and again."""
+    def _uneven_pieces(self, text: str) -> list[str]:
+        parts = self._at_added.split(text)
+        return [w for p in parts for w in ([p] if p in self._added else self._words.findall(p))]
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids as little-endian unsigned 32-bit integers; a null text has none.
+
+        Texts are cut into pieces that can be encoded one by one.  Each
+        different piece is encoded once, and its ids are copied to all places
+        where it stands.
+        """
+        texts = pc.fill_null(texts, "")
         if not self._spaced:
-            return text.split(" ")
+            return self._encode_pieces(pc.split_pattern(texts, " "))
         # A space always starts a new word, unless white space comes before it.
-        if "\0" in text or _DOUBLE_SPACE.search(text):
-            parts = self._at_added.split(text)
-            return [w for p in parts for w in ([p] if p in self._added else self._words.findall(p))]
-        return text.replace(" ", "\0 ").split("\0")
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
+        uneven = pc.match_substring_regex(texts, _UNEVEN)
+        even = texts.filter(pc.invert(uneven))
+        found = self._encode_pieces(pc.split_pattern(pc.replace_substring(even, " ", "\0 "), "\0"))
+        if len(even) == len(texts):
+            return found
+        rest = pa.array([self._uneven_pieces(t) for t in texts.filter(uneven).to_pylist()], pa.list_(pa.string()))
+        order = np.argsort(np.argsort(uneven.to_numpy(zero_copy_only=False), kind="stable"), kind="stable")
+        return pa.concat_arrays([found, self._encode_pieces(rest)]).take(pa.array(order))
+
+    def _encode_pieces(self, pieces: pa.ListArray) -> pa.Array:
         cache = self._cache
         if len(cache) > _MOST_CACHED:
             cache.clear()
         if len(self._agrees) > _MOST_CACHED:
             self._agrees.clear()
-        split = [self._pieces(text) for text in texts]
-        new = [p for p in set().union(*split) if p not in cache]
+        places = pieces.values.dictionary_encode()
+        different = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [p for p in different if p not in cache]
         if new:
-            parts = {p: self._split(p) for p in new}
-            ids = self.encode_words({w for ws in parts.values() for w in ws if isinstance(w, bytes)})
-            for p, ws in parts.items():
+            plain = {p: p.encode() if self._spaced else p.lower().encode() + _END for p in filter(self._is_word, new)}
+            mixed = {p: self._split(p) for p in new if p not in plain}
+            ids = self.encode_words({*plain.values(), *(w for ws in mixed.values() for w in ws if isinstance(w, bytes))})
+            cache.update((p, ids[w]) for p, w in plain.items())
+            for p, ws in mixed.items():
                 cache[p] = b"".join([ids[w] if isinstance(w, bytes) else w.to_bytes(4, "little") for w in ws])
-        return [b"".join(map(cache.__getitem__, pieces)) for pieces in split]
+        return _joined(pa.array([cache[p] for p in different], pa.binary()), places.indices, pieces.offsets)
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; bytes that are not UTF-8 become replacement characters."""
+        filled = pc.fill_null(ids, pa.scalar([], ids.type))
+        found = _joined(self._tokens, filled.flatten(), pc.subtract(filled.offsets, filled.offsets[0]))
+        try:
+            return found.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([t.decode("utf-8", "replace") for t in found.to_pylist()], pa.string())
+
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
+def _joined(values: pa.Array, chosen: pa.Array, offsets: pa.Array) -> pa.Array:
+    """For each range of ``chosen`` that ``offsets`` bound, its chosen byte strings joined."""
+    taken = values.take(chosen)
+    _, ends, data = taken.buffers()
+    bounds = np.frombuffer(ends, np.int32)[: len(taken) + 1] if len(taken) else np.zeros(1, np.int32)
+    bounds = bounds[offsets.to_numpy()]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), data or pa.py_buffer(b"")])
 
 
 @lru_cache(maxsize=2)
@@ -213,11 +251,12 @@ def encode(docs: DataFrame, tokenizer: str, text_column: str = "text", into: str
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        own, flat = encoder(source.value), []
-        for part in byte_slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", 1 << 20):
-            flat += own.encode([t or "" for t in part.column(0).to_pylist()])
-        offsets = np.concatenate(([0], np.cumsum([len(x) // 4 for x in flat]))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(flat), dtype=np.int32))
+        own, lists = encoder(source.value), []
+        for part in byte_slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", 1 << 22):
+            _, ends, data = (found := own.encode(part.column(0))).buffers()
+            offsets = np.frombuffer(ends, np.int32)[: len(found) + 1] // 4
+            lists.append(pa.ListArray.from_arrays(offsets, np.frombuffer(data, np.int32)[: offsets[-1]]))
+        return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
 
     # Marked so, it runs once for all that use its result.
     return docs.withColumn(into, ids.asNondeterministic()(F.col(text_column)))
@@ -229,7 +268,6 @@ def decode(docs: DataFrame, tokenizer: str, ids_column: str = "ids", into: str =
 
     @F.arrow_udf("string")
     def texts(ids: pa.Array) -> pa.Array:
-        own = encoder(source.value)
-        return pa.array([own.decode(x.values.to_pylist() if x.is_valid else []) for x in ids], pa.string())
+        return encoder(source.value).decode(ids)
 
     return docs.withColumn(into, texts(F.col(ids_column)))

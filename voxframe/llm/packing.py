@@ -111,8 +111,8 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 1, id_
         width = small if len(own.bytes) <= 1 << 16 else "<u4"
         end = np.array([end_id], dtype=width)
         for batch in batches:
-            for part in byte_slices(batch, "text", 1 << 20):
-                found = own.encode([t or "" for t in part.column(1).to_pylist()])
+            for part in byte_slices(batch, "text", 1 << 22):
+                found = own.encode(part.column(1)).to_pylist()
                 ids = [np.concatenate((np.frombuffer(x, dtype="<u4").astype(width), end)) for x in found]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(curve_keys(ids)), pa.array([x.tobytes() for x in ids], pa.binary())],
