@@ -10,44 +10,34 @@ from voxframe.operators import assets as A
 
 
 def test_trim_silence_frames(spark):
-    rate = 1000  # 10 samples per 10 ms frame
-    quiet, loud = np.zeros(30, dtype="<i2"), np.full(20, 900, dtype="<i2")
-    clip = np.concatenate([quiet, loud, quiet[:15]]).tobytes()
-    silent = np.zeros(40, dtype="<i2").tobytes()
-    df = spark.createDataFrame([(1, clip), (2, silent)], "id int, audio binary")
-    got = {r.id: bytes(r.trimmed) for r in A.trim_silence(df, threshold=500, sample_rate=rate).collect()}
-    assert np.frombuffer(got[1], dtype="<i2").tolist() == [900] * 20
-    assert got[2] == silent
+    # Made-up clips at 1 kHz, so a frame is 10 samples: sound within silence, silence, a short clip, none.
+    clips = [[0] * 30 + [900] * 20 + [0] * 15, [3] * 40, [900] * 7, [], None, [0] * 10 + [-900] + [0] * 12]
+    df = spark.createDataFrame([(i, 1000, c) for i, c in enumerate(clips)], "id int, sample_rate int, samples array<int>")
+    got = {r.id: r.samples for r in A.trim_silence(df, threshold=500).collect()}
+    assert got == {0: [900] * 20, 1: clips[1], 2: clips[2], 3: [], 4: None, 5: [-900] + [0] * 9}
 
 
 def test_recording_aliases_and_rewrites(spark):
     t0 = dt.datetime(2026, 1, 1)
+    later = t0 + dt.timedelta(1)
     recs = spark.createDataFrame(
-        [(1, "r1", 5, "hi", "p", "m", "v", True, t0), (2, "r2", 5, "hi", "p", "m", "v", True, t0 + dt.timedelta(1)),
-         (3, "r3", 5, "hi", "p", "m", None, True, t0), (4, "r4", 5, "hi", "p", "m", "v", False, t0 - dt.timedelta(1))],
-        "id long, recording_id string, organization_id long, transcript string, provider string, model string, "
-        "voice string, is_active boolean, created_at timestamp")
-    defs = spark.createDataFrame([(10, 1, '{"prompt": "play RECORDING_ID: r2 then RECORDING_ID: r3"}')],
-                                 "id long, workflow_id long, workflow_json string")
-    out, rewritten = A.dedupe_recordings(recs, defs)
-    got = {r.recording_id: (r.canonical_id, r.is_active) for r in out.collect()}
-    assert got == {"r1": ("r1", True), "r2": ("r1", False), "r3": ("r3", True), "r4": ("r4", False)}
-    row = rewritten.collect()[0]
-    assert row.workflow_json == '{"prompt": "play RECORDING_ID: r1 then RECORDING_ID: r3"}' and row.rewritten == 1
-
-
-def test_widget_usage(spark):
-    now = dt.datetime(2026, 2, 1)
-    tokens = spark.createDataFrame([(1, 5, 5), (2, 1, None)], "id long, usage_count long, usage_limit long")
-    sessions = spark.createDataFrame([(1, now + dt.timedelta(hours=1)), (1, now - dt.timedelta(hours=1))],
-                                     "token_id long, expires_at timestamp")
-    got = {r.token_id: (r.active_sessions, r.sessions, r.exhausted) for r in A.widget_usage(tokens, sessions, now).collect()}
-    assert got == {1: (1, 2, True), 2: (0, 0, False)}
+        [("hi-1", 5, "hi", "p", "m", "v", True, t0, ["say RECORDING_ID: hi-2. or RECORDING_ID: hi-22\nRECORDING_ID: hi-2", None]),
+         ("hi-2", 5, "hi", "p", "m", "v", True, later, []), ("hi-22", 5, "hi", "p", "m", None, True, t0, None),
+         ("hi-4", 5, "hi", "p", "m", "v", False, t0 - dt.timedelta(1), ["hi-2 RECORDING_ID: hi-2"]),
+         ("hi-5", 6, "hi", "p", "m", "v", True, later, ["RECORDING_ID: hi-2"])],
+        "recording_id string, organization_id long, transcript string, tts_provider string, tts_model string, "
+        "tts_voice_id string, is_active boolean, created_at timestamp, prompts array<string>")
+    got = {r.recording_id: (r.canonical_id, r.is_active, r.prompts, r.rewritten) for r in A.dedupe_recordings(recs).collect()}
+    assert got == {
+        "hi-1": ("hi-1", True, ["say RECORDING_ID: hi-1. or RECORDING_ID: hi-22\nRECORDING_ID: hi-1", None], 2),
+        "hi-2": ("hi-1", False, [], 0), "hi-22": ("hi-22", True, None, 0),
+        "hi-4": ("hi-4", False, ["hi-2 RECORDING_ID: hi-1"], 1), "hi-5": ("hi-5", True, ["RECORDING_ID: hi-2"], 0)}
 
 
 def test_name_stats_and_salutations(spark):
-    lines = spark.createDataFrame([("Ada", "F", 90), ("ada ", "M", 10), ("Sam", "M", 50), ("sam", "F", 50), ("Lu", "M", 7)],
-                                  "name string, label string, count long")
+    lines = spark.createDataFrame([(1990, "Ada", "F", 90), (1990, "Ada", "F", 90), (1991, "ada ", "M", 10), (1990, "Sam", "M", 50), (1990, "sam", "F", 50),
+                                   (1990, "Lu", "M", 7)],
+                                  "file_year int, name string, label string, count long")
     stats = {r.name: (r.label, r.samples, r.share, r.confidence) for r in A.name_stats(lines).collect()}
     assert stats["ada"] == ("F", 100, 0.9, 0.36)
     assert stats["sam"][0] == "F" and stats["lu"][3] == 0.0
@@ -57,22 +47,19 @@ def test_name_stats_and_salutations(spark):
 
 
 def test_effective_models(spark):
-    wf = spark.createDataFrame([(1, 9, "llm", "openai", {"model": "a", "temp": "0.2"}), (2, 9, "tts", "eleven", {"voice": "x"})],
-                               "workflow_id long, user_id long, service string, provider string, settings map<string,string>")
-    user = spark.createDataFrame([(9, "llm", "openai", {"model": "b"}), (9, "tts", "deepgram", {"voice": "y"})],
-                                 "user_id long, service string, provider string, settings map<string,string>")
-    got = {r.workflow_id: (r.provider, dict(r.settings), r.source) for r in A.effective_models(wf, user).collect()}
-    assert got == {1: ("openai", {"model": "b", "temp": "0.2"}, "merged"), 2: ("deepgram", {"voice": "y"}, "replaced")}
-
-
-def test_recordings_read_from_files_and_trimmed(spark):
-    import os
-    import tempfile
-
-    d = tempfile.mkdtemp(prefix="pcm-")
+    rows = [(1, '{"llm": {"provider": "a", "model": "x", "heat": 0.5}, "tts": {"provider": "b"}}',
+             '{"llm": {"heat": null}, "tts": {"provider": "c", "voice": "d"}, "stt": {"provider": "e"}, "realtime": {"model": "f"}, '
+             '"is_realtime": true}'), (2, '{"llm": {"provider": "a"}}', None)]
+    got = {(r.workflow_id, r.service): (r.settings, r.source, r.is_realtime) for r in A.effective_models(
+        spark.createDataFrame(rows, "workflow_id long, user_settings string, overrides string")).collect()}
+    assert got == {
+        (1, "llm"): ({"provider": "a", "model": "x", "heat": None}, "merged", True),
+        (1, "tts"): ({"provider": "c", "voice": "d"}, "workflow", True), (1, "stt"): ({"provider": "e"}, "workflow", True),
+        (2, "llm"): ({"provider": "a"}, "owner", False)}
+
+
+def test_recordings_read_from_files_and_trimmed(spark, tmp_path):
     # A made-up clip: 20 ms of silence, 10 ms of tone, 10 ms of silence at 1 kHz sampling.
-    clip = np.concatenate([np.zeros(20, "<i2"), np.full(10, 1200, "<i2"), np.zeros(10, "<i2")]).tobytes()
-    open(os.path.join(d, "greeting.pcm"), "wb").write(clip)
-    recs = A.read_recordings(spark, d)
-    out = A.trim_silence(recs, threshold=500, sample_rate=1000).collect()
-    assert len(out) == 1 and np.frombuffer(bytes(out[0].trimmed), "<i2").tolist() == [1200] * 10
+    (tmp_path / "greeting.pcm").write_bytes(np.array([0] * 20 + [1200] * 10 + [0] * 10, "<i2").tobytes())
+    out = A.trim_silence(A.read_recordings(spark, str(tmp_path), sample_rate=1000)).collect()
+    assert [r.samples for r in out] == [[1200] * 10]

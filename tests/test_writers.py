@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
-from voxframe.plans import billing, contacts, reports, runs
+from tests.compare import spark_rows
+from voxframe.plans import billing, campaigns, contacts, reports, runs
 
 
 def test_run_table_rerun_keeps_each_run_once(spark, sf_dir):
@@ -18,10 +19,31 @@ def test_run_table_rerun_keeps_each_run_once(spark, sf_dir):
 
 def test_cost_rerun_prices_nothing_twice(spark, sf_dir):
     out = os.path.join(tempfile.mkdtemp(prefix="costs-"), "costs")
-    first = billing.write_run_costs(spark, sf_dir, out)
-    second = billing.write_run_costs(spark, sf_dir, out)
+    totals = out + "-totals"
+    first = billing.write_run_costs(spark, sf_dir, out, totals)
+    once = spark_rows(spark.read.parquet(totals))
+    second = billing.write_run_costs(spark, sf_dir, out, totals)
     assert first > 0 and second == 0
     assert spark.read.parquet(out).count() == first
+    assert once == spark_rows(spark.read.parquet(totals)) == spark_rows(billing.usage_cycles(spark, sf_dir))
+
+
+def test_retry_plan_twice_adds_nothing(spark, sf_dir):
+    base = tempfile.mkdtemp(prefix="retries-")
+    queue, failures = os.path.join(base, "queue"), os.path.join(base, "failures")
+    counts = []
+    for _ in range(2):
+        campaigns.write_retry_plan(spark, sf_dir, queue, failures)
+        counts.append((spark.read.parquet(queue).count(), spark.read.parquet(failures).count()))
+    assert counts[0] == counts[1] and counts[0][0] > 0
+
+
+def test_campaign_results_one_folder_per_campaign(spark, sf_dir):
+    out = os.path.join(tempfile.mkdtemp(prefix="results-"), "results")
+    campaigns.write_campaign_results(spark, sf_dir, out)
+    written, want = spark.read.option("header", True).option("escape", '"').csv(out), campaigns.export_campaign_results(spark, sf_dir)
+    assert written.count() == want.count()
+    assert sum(d.startswith("campaign_id=") for d in os.listdir(out)) == want.select("campaign_id").distinct().count()
 
 
 def test_contact_import_twice_adds_nothing(spark, sf_dir):

@@ -557,3 +557,31 @@ def derive_call_tags(runs: DataFrame, run_logs: DataFrame, queued_runs: DataFram
         retry,
     )
     return r.select("run_id", F.array_sort(F.array_distinct(F.array_compact(tags))).alias("tags"))
+
+
+def export_campaign_results(campaigns: DataFrame, queued_runs: DataFrame, runs: DataFrame, run_logs: DataFrame) -> DataFrame:
+    """What became of each contact of a campaign: its attempts and calls, and the outcome of its last call.
+
+    A contact is a first attempt with all retries that lead back to it.
+    Attempts in a circle lead back to none and are left out.
+    """
+    roots = retry_roots(queued_runs).where("root_id is not null").select(F.col("id").alias("queued_run_id"), "root_id")
+    attempts = roots.groupBy("root_id").agg(F.count(F.lit(1)).alias("attempts"))
+    first = queued_runs.join(campaigns.select(F.col("id").alias("campaign_id")), "campaign_id", "left_semi").select(
+        F.col("id").alias("root_id"), "campaign_id", "source_uuid",
+        J.get(J.parse("context_variables"), "$.phone_number").alias("phone_number"))
+    called = runs.where("queued_run_id is not null").select(
+        "queued_run_id", "id", "created_at", J.parse("usage_info").alias("u"), J.parse("gathered_context").alias("g"))
+    called = called.select(
+        "queued_run_id", "id", "created_at", J.number_field("u", "$.call_duration_seconds").alias("seconds"),
+        J.get("g", "$.mapped_call_disposition").alias("disposition"), J.string_map("g", "$.extracted_variables").alias("variables"))
+    calls = called.join(roots, "queued_run_id").groupBy("root_id").agg(
+        F.count(F.lit(1)).alias("calls"), F.sum("seconds").alias("seconds"),
+        F.max_by(F.struct("id", "disposition", "variables"), F.struct("created_at", "id")).alias("last"))
+    outcomes = track_run_states(run_logs).select(F.col("run_id").alias("last_run_id"), F.col("terminal_status").alias("outcome"))
+    found = first.join(attempts, "root_id").join(calls, "root_id", "left").withColumn("last_run_id", F.col("last.id"))
+    return found.join(outcomes, "last_run_id", "left").select(
+        "campaign_id", F.col("root_id").alias("root_queued_run_id"), "source_uuid", "phone_number", "attempts",
+        F.coalesce("calls", F.lit(0)).cast("long").alias("calls"), F.coalesce("seconds", F.lit(0.0)).alias("talk_seconds"),
+        "last_run_id", "outcome", F.col("last.disposition").alias("disposition"),
+        F.coalesce("last.variables", F.create_map().cast("map<string,string>")).alias("variables"))

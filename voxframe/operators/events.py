@@ -127,6 +127,25 @@ def conversation_documents(run_logs: DataFrame) -> DataFrame:
     )
 
 
+def node_dropoff(run_logs: DataFrame, runs: DataFrame) -> DataFrame:
+    """How many visits to each conversation node went on to which node, or ended the call there.
+
+    A visit is a longest stretch of a run's events, in log order, at one node;
+    events without a node are left out.  ``next_node_id`` is null for a run's
+    last visit.
+    """
+    by_seq = Window.partitionBy("run_id").orderBy("seq")
+    e = sequenced_feedback(run_logs).select("run_id", "seq", F.col("stamped_node").alias("node_id")).where("node_id is not null")
+    entered = e.withColumn("_before", F.lag("node_id").over(by_seq)).where(~F.col("node_id").eqNullSafe(F.col("_before")))
+    steps = entered.withColumn("next_node_id", F.lead("node_id").over(by_seq))
+    per_run = steps.groupBy("run_id", "node_id", "next_node_id").agg(F.count(F.lit(1)).alias("n"))
+    owners = runs.select(F.col("id").alias("run_id"), "workflow_id")
+    g = per_run.join(owners, "run_id").groupBy("workflow_id", "node_id", "next_node_id").agg(
+        F.sum("n").alias("visits"), F.count(F.lit(1)).alias("runs"))
+    share = F.col("visits") / F.sum("visits").over(Window.partitionBy("workflow_id", "node_id"))
+    return g.select("workflow_id", "node_id", "next_node_id", "visits", "runs", share.alias("share"))
+
+
 def split_by_node(run_logs: DataFrame) -> DataFrame:
     """Node segments per run in first-seen order; revisits merge into the first segment."""
     lines = conversation_lines(run_logs)

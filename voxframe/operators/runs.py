@@ -519,3 +519,28 @@ def list_active(table: DataFrame, organization_id: int, order_col: str = "create
         if value is not None:
             t = t.where(F.col(col) == value)
     return t.orderBy(F.col(order_col).desc(), F.col("id").desc())
+
+
+def compare_versions(runs: DataFrame, definitions: DataFrame) -> DataFrame:
+    """Outcome, duration, cost and review score of each workflow's graph versions, over its completed runs.
+
+    Only JSON numbers count towards the figures.  ``mean_score`` is over all
+    review entries, so a run with two counts twice.
+    """
+    p = parsed_runs(runs.where("is_completed"))
+    scores = F.transform(F.try_variant_get("a", "$.qa_results", "array<variant>"), lambda q: J.number_field(q, "$.score"))
+    p = p.select(
+        "workflow_id", "definition_id", "created_at", J.string_field("g", "$.mapped_call_disposition").alias("disposition"),
+        J.number_field("c", "$.call_duration_seconds").alias("seconds"), J.number_field("c", "$.total_cost_usd").alias("usd"),
+        F.filter(scores, lambda s: s.isNotNull()).alias("scores"))
+    total = F.aggregate("scores", F.lit(0.0), lambda a, s: a + s)
+    g = p.groupBy("workflow_id", "definition_id").agg(
+        F.count(F.lit(1)).alias("runs"),
+        (F.count_if(F.col("disposition") == "XFER") / F.count(F.lit(1))).alias("transfer_share"),
+        F.median("seconds").alias("median_seconds"), F.avg("usd").alias("mean_usd"),
+        F.try_divide(F.sum(total), F.sum(F.when(F.col("scores").isNotNull(), F.size("scores")))).alias("mean_score"),
+        F.min("created_at").alias("first_run_at"), F.max("created_at").alias("last_run_at"))
+    versions = definitions.select(F.col("id").alias("definition_id"), "version_number")
+    return g.join(versions, "definition_id", "left").select(
+        "workflow_id", "definition_id", "version_number", "runs", "transfer_share", "median_seconds", "mean_usd", "mean_score",
+        "first_run_at", "last_run_at")

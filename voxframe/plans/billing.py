@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from voxframe.operators import billing as B
 from voxframe.sources import load_tables
+from voxframe.sources.files import without_written
 
 DEFAULT_NOW = _dt.datetime(2026, 3, 15, 0, 0, 0)
 
@@ -42,19 +42,16 @@ def embedding_costs(spark: SparkSession, path: str) -> DataFrame:
     return B.embedding_costs(t.kb_chunks, t.kb_queries, t.prices)
 
 
-def write_run_costs(spark: SparkSession, path: str, out: str) -> int:
-    """Append newly settled runs to the per-run cost table; returns how many were added.
+def write_run_costs(spark: SparkSession, path: str, costs_out: str, totals_out: str) -> int:
+    """Append newly settled runs to the per-run cost table and bring the usage-cycle totals up to date.
 
-    Runs already present under ``out`` are left out (anti-join on ``run_id``),
-    so a rerun never prices a run twice.
+    Returns how many runs were added.  Runs that have a cost are left out, and
+    the totals are summed from the cost table, so a rerun changes neither.
     """
-    costs = settle_run_costs(spark, path)
-    try:
-        costs = costs.join(spark.read.parquet(out).select("run_id"), "run_id", "left_anti")
-    except AnalysisException:
-        pass
-    staged = costs.persist()
+    staged = without_written(settle_run_costs(spark, path), costs_out, ["run_id"]).persist()
     added = staged.count()
-    staged.write.mode("append").parquet(out)
+    staged.write.mode("append").parquet(costs_out)
     staged.unpersist()
+    totals = B.usage_cycles_from(spark.read.parquet(costs_out), billing_periods(spark, path), load_tables(spark, path).runs)
+    totals.write.mode("overwrite").parquet(totals_out)
     return added

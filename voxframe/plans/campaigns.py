@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from voxframe.operators import campaigns as K
 from voxframe.sources import load_tables
+from voxframe.sources.files import without_written
 
 # Default instants: the middle of the recorded period for queue snapshots and
 # a time after it for idle detection.
@@ -89,22 +90,36 @@ def derive_call_tags(spark: SparkSession, path: str) -> DataFrame:
     return K.derive_call_tags(t.runs, t.run_logs, t.queued_runs)
 
 
+def export_campaign_results(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return K.export_campaign_results(t.campaigns, t.queued_runs, t.runs, t.run_logs)
+
+
+def write_campaign_results(spark: SparkSession, path: str, out: str) -> None:
+    """The campaign results as CSV with a header, one folder per campaign; variables are a JSON object."""
+    results = export_campaign_results(spark, path).withColumn("variables", F.to_json("variables"))
+    (results.hint("rebalance", "campaign_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("header", True).option("escape", '"').partitionBy("campaign_id").csv(out))
+
+
 def write_call_list(spark: SparkSession, path: str, out: str, now: _dt.datetime, n: int = 10, seed: int = 0) -> None:
     build_call_list(spark, path, now, n, seed).write.mode("overwrite").parquet(out)
 
 
 def write_retry_plan(spark: SparkSession, path: str, queue_out: str, failures_out: str) -> None:
-    """Append child attempts to the queue table and record final failures at the retry limit."""
+    """Append child attempts to the queue table and record final failures at the retry limit.
+
+    Attempts and failures that an earlier run has written are left out.
+    """
     t = load_tables(spark, path)
     plan = K.plan_retries(t.queued_runs, t.runs, t.run_logs, t.campaigns, include_final=True).persist()
     children = plan.where(~F.col("final_failure")).select(
         "campaign_id", "parent_queued_run_id", "source_uuid", "retry_count", "retry_reason", "scheduled_for",
         F.to_json("context").alias("context_variables"), F.lit("queued").alias("state"),
     )
-    children.write.mode("append").parquet(queue_out)
-    plan.where("final_failure").select(
-        "campaign_id", "parent_queued_run_id", "retry_reason"
-    ).write.mode("append").parquet(failures_out)
+    without_written(children, queue_out, ["campaign_id", "source_uuid", "retry_count"]).write.mode("append").parquet(queue_out)
+    failures = plan.where("final_failure").select("campaign_id", "parent_queued_run_id", "retry_reason")
+    without_written(failures, failures_out, ["campaign_id", "parent_queued_run_id"]).write.mode("append").parquet(failures_out)
     plan.unpersist()
 
 

@@ -45,19 +45,19 @@ def write_daily_reports(spark: SparkSession, path: str, out: str) -> None:
     ``partitionOverwriteMode=dynamic`` replaces only the days present in this
     run, so a rerun after a failure rewrites its days and leaves others alone.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     for name, df in (
         ("daily_call_report", daily_call_report(spark, path)),
         ("disposition_distribution", disposition_distribution(spark, path)),
         ("duration_histogram", duration_histogram(spark, path)),
     ):
-        df.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/{name}")
+        (df.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(f"{out}/{name}"))
 
 
 def write_daily_export(spark: SparkSession, path: str, out: str, date: str) -> None:
     """CSV of one day's runs, every field quoted, one folder per organization."""
     df = export_daily_runs(spark, path, date).withColumn("org", F.col("organization_id"))
-    (df.repartition("org").write.mode("overwrite").option("header", True).option("quoteAll", True)
+    (df.hint("rebalance", "org").write.mode("overwrite").option("header", True).option("quoteAll", True)
      .partitionBy("org").csv(out))
 
 
@@ -69,10 +69,10 @@ def export_run_report(spark: SparkSession, path: str, workflow_id: int = 1, camp
 
 def write_run_report(spark: SparkSession, path: str, out: str, workflow_id: int | None = None,
                      campaign_id: int | None = None, base_url: str = "") -> None:
-    """The wide run report as one CSV file with a header."""
+    """The wide run report as CSV files with a header, whose names follow the report's order."""
     t = load_tables(spark, path)
     report = P.export_run_report(t.runs, t.workflows, workflow_id, campaign_id, base_url)
-    report.coalesce(1).write.mode("overwrite").option("header", True).csv(out)
+    report.write.mode("overwrite").option("header", True).csv(out)
 
 
 def hourly_call_volume(spark: SparkSession, path: str) -> DataFrame:

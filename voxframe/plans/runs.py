@@ -68,6 +68,11 @@ def usage_history(spark: SparkSession, path: str, organization_id: int = 1, page
     return R.usage_history(t.runs, t.workflows, organization_id, page, limit)
 
 
+def compare_versions(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return R.compare_versions(t.runs, t.definitions)
+
+
 def write_runs(spark: SparkSession, path: str, out: str, rejected_out: str) -> None:
     """Write the typed run table partitioned by run date, and set aside rows with unparsable JSON.
 
@@ -75,6 +80,6 @@ def write_runs(spark: SparkSession, path: str, out: str, rejected_out: str) -> N
     dates it covers, so every run is stored exactly once.
     """
     t = load_tables(spark, path)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    R.typed_runs(t.runs, t.workflows).repartition("run_date").write.mode("overwrite").partitionBy("run_date").parquet(out)
+    (R.typed_runs(t.runs, t.workflows).hint("rebalance", "run_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(out))
     R.unparsable_runs(t.runs).write.mode("overwrite").parquet(rejected_out)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,3 +49,14 @@ def read_documents(spark: SparkSession, path: str, max_bytes: int = MAX_DOCUMENT
         F.when(too_large, "failed").otherwise("pending").alias("processing_status"),
         F.when(too_large, "too_large").alias("reason"), "modificationTime",
     )
+
+
+def without_written(rows: DataFrame, folder: str, key: list[str]) -> DataFrame:
+    """``rows`` whose key is not yet in the Parquet table under ``folder``; all of them while there is no table."""
+    try:
+        written = rows.sparkSession.read.parquet(folder)
+    except AnalysisException as problem:
+        if problem.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return rows
+    return rows.join(written.select(*key), key, "left_anti")

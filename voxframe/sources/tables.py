@@ -80,6 +80,18 @@ SCHEMAS: dict[str, T.StructType] = {
         ("embedding_model", _S), ("embedding", T.ArrayType(T.FloatType())),
         ("document_uuids", T.ArrayType(_S)), ("asked_at", _TS),
     ),
+    "model_settings": _schema(("workflow_id", _L), ("user_settings", _S), ("overrides", _S)),
+    "embed_tokens": _schema(
+        ("id", _L), ("workflow_id", _L), ("organization_id", _L), ("allowed_domains", T.ArrayType(_S)),
+        ("is_active", _B), ("usage_limit", _L), ("usage_count", _L), ("created_at", _TS), ("expires_at", _TS),
+        ("sessions", T.ArrayType(_schema(("origin", _S), ("created_at", _TS), ("expires_at", _TS)))),
+    ),
+    "name_counts": _schema(("file_year", _I), ("name", _S), ("label", _S), ("count", _L)),
+    "recordings": _schema(
+        ("organization_id", _L), ("recording_id", _S), ("transcript", _S), ("tts_provider", _S), ("tts_model", _S),
+        ("tts_voice_id", _S), ("is_active", _B), ("created_at", _TS), ("sample_rate", _I),
+        ("samples", T.ArrayType(_I)), ("prompts", T.ArrayType(_S)),
+    ),
     "documents": _schema(
         ("doc_id", _L), ("text", _S), ("lang", _S), ("source", _S), ("n_chars", _L),
     ),
