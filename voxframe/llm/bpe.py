@@ -30,7 +30,7 @@ LOWER_CASE = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 _END = b"\xff"  # never part of UTF-8 text; stands for the end-of-word mark
 _UNEVEN = r"[\s\x0B\x1C-\x1F\x{85}\p{Z}] |\x00"  # spaces after white space, and the mark that splits pieces
 _LATIN = re.compile("[\0-ÿ]*")
-_MOST_CACHED = 400_000
+_MOST_CACHED = 200_000
 
 
 def _byte_characters() -> dict[str, int]:
@@ -40,8 +40,35 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+_OF_CHARACTER = _byte_characters()
+
+
+def _raw(token: str, suffix: str) -> bytes:
+    ends = bool(suffix) and token.endswith(suffix)
+    body = token[: -len(suffix)] if ends else token
+    return bytes(_OF_CHARACTER.get(c, 63) for c in body) + (_END if ends else b"")
+
+
+def token_bytes(model: dict) -> pa.Array:
+    """What each id of a tokenizer file's vocabulary stands for."""
+    vocabulary, suffix = model["model"]["vocab"], model["model"].get("end_of_word_suffix") or ""
+    found = {i: _raw(token, suffix).replace(_END, b" ") for token, i in vocabulary.items()}
+    found |= {x["id"]: x["content"].encode() for x in model["added_tokens"]}
+    return pa.array([found.get(i, b"") for i in range(1 + max(found))], pa.binary())
+
+
+def decode_ids(tokens: pa.Array, ids: pa.ListArray) -> pa.Array:
+    """The text of each list of ids; bytes that are not UTF-8 become replacement characters."""
+    filled = pc.fill_null(ids, pa.scalar([], ids.type))
+    found = _joined(tokens, filled.flatten(), pc.subtract(filled.offsets, filled.offsets[0]))
+    try:
+        return found.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([t.decode("utf-8", "replace") for t in found.to_pylist()], pa.string())
+
+
 class Encoder:
-    """Encodes and decodes as the tokenizer file does, without adding special tokens."""
+    """Encodes as the tokenizer file does, without adding special tokens."""
 
     def __init__(self, source: str):
         model = json.loads(source)
@@ -50,7 +77,6 @@ class Encoder:
         self._spaced = not suffix  # white space belongs to the words after it, rather than being dropped
         self._words = regex.compile(BYTE_LEVEL if self._spaced else LOWER_CASE)
         self._is_word = re.compile((" " if self._spaced else "") + "[A-Za-zªµºÀ-ÖØ-öø-ÿ]+").fullmatch
-        self._of_character = _byte_characters()
         added = {x["content"]: x["id"] for x in model["added_tokens"]}
         self._added = added
         self._at_added = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")")
@@ -60,35 +86,25 @@ class Encoder:
         self._parts: list[tuple[int, int]] = []
         self._merged: dict[tuple[int, int], int] = {}
         self._out: list[int] = []
-        for character, byte in self._of_character.items():
+        for character, byte in _OF_CHARACTER.items():
             self._new(bytes([byte]), vocabulary[character], (-1, -1))
         if suffix:
-            for character, byte in self._of_character.items():
+            for character, byte in _OF_CHARACTER.items():
                 if byte != 255:
                     parts = (self._number[bytes([byte])], self._number[_END])
                     self._new(bytes([byte]) + _END, vocabulary[character + suffix], parts)
         for merge in model["model"]["merges"]:
             a, b = merge.split(" ") if isinstance(merge, str) else merge
-            left, right = self._raw(a, suffix), self._raw(b, suffix)
+            left, right = _raw(a, suffix), _raw(b, suffix)
             self._new(left + right, vocabulary[a + b], (self._number[left], self._number[right]))
 
-        self.bytes = [b""] * (1 + max([*vocabulary.values(), *added.values()]))
-        for token, i in vocabulary.items():
-            self.bytes[i] = self._raw(token, suffix).replace(_END, b" ") if i not in added.values() else b""
-        for token, i in added.items():
-            self.bytes[i] = token.encode()
-        self._tokens = pa.array(self.bytes, pa.binary())
+        self.size = 1 + max([*vocabulary.values(), *added.values()])
         self._single = [self._number.get(bytes([b])) for b in range(256)]
         self._lengths = [len(t) for t in self._number]
         self._written = [i.to_bytes(4, "little") for i in self._out]
         self._agrees: dict[int, bool] = {}
         self._cache: dict[str, bytes] = {}
 
-    def _raw(self, token: str, suffix: str) -> bytes:
-        ends = bool(suffix) and token.endswith(suffix)
-        body = token[: -len(suffix)] if ends else token
-        return bytes(self._of_character.get(c, 63) for c in body) + (_END if ends else b"")
-
     def _new(self, token: bytes, out: int, parts: tuple[int, int]) -> None:
         self._merged[parts] = self._number[token] = len(self._out)
         self._parts.append(parts)
@@ -166,7 +182,7 @@ class Encoder:
                 if self._library.normalizer is not None:
                     part = self._library.normalizer.normalize_str(part)
                 for word, _ in self._library.pre_tokenizer.pre_tokenize_str(part):
-                    out.append(bytes(map(self._of_character.__getitem__, word)) + (b"" if self._spaced else _END))
+                    out.append(bytes(map(_OF_CHARACTER.__getitem__, word)) + (b"" if self._spaced else _END))
         return out
 
     def _uneven_pieces(self, text: str) -> list[str]:
@@ -211,15 +227,6 @@ class Encoder:
                 cache[p] = b"".join([ids[w] if isinstance(w, bytes) else w.to_bytes(4, "little") for w in ws])
         return _joined(pa.array([cache[p] for p in different], pa.binary()), places.indices, pieces.offsets)
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The text of each list of ids; bytes that are not UTF-8 become replacement characters."""
-        filled = pc.fill_null(ids, pa.scalar([], ids.type))
-        found = _joined(self._tokens, filled.flatten(), pc.subtract(filled.offsets, filled.offsets[0]))
-        try:
-            return found.cast(pa.string())
-        except pa.ArrowInvalid:
-            return pa.array([t.decode("utf-8", "replace") for t in found.to_pylist()], pa.string())
-
 
 def _joined(values: pa.Array, chosen: pa.Array, offsets: pa.Array) -> pa.Array:
     """For each range of ``chosen`` that ``offsets`` bound, its chosen byte strings joined."""
@@ -252,7 +259,7 @@ def encode(docs: DataFrame, tokenizer: str, text_column: str = "text", into: str
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         own, lists = encoder(source.value), []
-        for part in byte_slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", 1 << 22):
+        for part in byte_slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", 1 << 21):
             _, ends, data = (found := own.encode(part.column(0))).buffers()
             offsets = np.frombuffer(ends, np.int32)[: len(found) + 1] // 4
             lists.append(pa.ListArray.from_arrays(offsets, np.frombuffer(data, np.int32)[: offsets[-1]]))
@@ -264,10 +271,11 @@ def encode(docs: DataFrame, tokenizer: str, text_column: str = "text", into: str
 
 def decode(docs: DataFrame, tokenizer: str, ids_column: str = "ids", into: str = "decoded") -> DataFrame:
     """``docs`` with the text of the ids; null ids give an empty text."""
-    source = share_tokenizer(docs, tokenizer)
+    with open(tokenizer, encoding="utf-8") as file:
+        tokens = docs.sparkSession.sparkContext.broadcast(token_bytes(json.load(file)))
 
     @F.arrow_udf("string")
     def texts(ids: pa.Array) -> pa.Array:
-        return encoder(source.value).decode(ids)
+        return decode_ids(tokens.value, ids)
 
     return docs.withColumn(into, texts(F.col(ids_column)))

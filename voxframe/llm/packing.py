@@ -108,10 +108,10 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 1, id_
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(source.value)
-        width = small if len(own.bytes) <= 1 << 16 else "<u4"
+        width = small if own.size <= 1 << 16 else "<u4"
         end = np.array([end_id], dtype=width)
         for batch in batches:
-            for part in byte_slices(batch, "text", 1 << 22):
+            for part in byte_slices(batch, "text", 1 << 21):
                 found = own.encode(part.column(1)).to_pylist()
                 ids = [np.concatenate((np.frombuffer(x, dtype="<u4").astype(width), end)) for x in found]
                 yield pa.RecordBatch.from_arrays(
@@ -126,7 +126,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 1, id_
     types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = small if len(encoder(source.value).bytes) <= 1 << 16 else "<u4"
+        width = small if encoder(source.value).size <= 1 << 16 else "<u4"
         stream = _Stream(size, TaskContext.get().partitionId() << 40)
 
         def done() -> pa.RecordBatch:
