@@ -196,12 +196,12 @@ def _count(texts: DataFrame, keys_of: Callable[[np.ndarray], tuple[np.ndarray, n
     return texts.mapInArrow(count, "shard int, keys binary, counts binary")
 
 
-def train(texts: DataFrame, text_column: str = "text", order: int = 3, least: int = 2, discount: float = 0.75) -> Model:
+def train(texts: DataFrame, text_column: str = "text", order: int = 3, least: int = 1, discount: float = 0.75) -> Model:
     """Count all texts and build the trie; null texts are empty.
 
-    ``order`` is the longest n-gram.  N-grams of two and more words that come
-    fewer than ``least`` times are left out, and their share goes to shorter
-    contexts.  Single words are all kept.
+    ``order`` is the longest n-gram.  By default every n-gram is kept.  With a
+    higher ``least``, those of two and more words that come fewer times are left
+    out, and their share goes to shorter contexts.
     """
     spark, texts = texts.sparkSession, texts.select(F.col(text_column).alias("text"))
     folder = checkpoint_path(spark, "ngrams")
