@@ -9,16 +9,17 @@ higher likelihood than the ordinary one does.
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
+import zlib
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxframe.llm.sampling import hashed_sample
-
 KINDS = ("assign", "access", "hex")
 INFERRED = "format"
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -162,30 +163,35 @@ class FormatModel:
         return sorted([s[:3] for s in base] + more, key=lambda s: (s[1], order.index(s[0])))
 
 
-def learn_formats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  most_documents: int = 20_000, most_examples: int = 2_000) -> FormatModel:
-    """Fit the automata on the labelled credentials of about ``most_documents`` documents.
+def _rank(value: str) -> tuple[int, str]:
+    return zlib.crc32(value.encode()), value
+
+
+def learn_formats(docs: DataFrame, text_column: str = "text", most_examples: int = 2_000) -> FormatModel:
+    """Fit the automata on the labelled credentials of all documents.
 
-    At most ``most_examples`` distinct values of each kind are used.  Kinds
-    with fewer than 20 examples infer no format.
+    At most ``most_examples`` distinct values of each kind are used, those with
+    the lowest checksums.  Kinds with fewer than 20 examples infer no format.
     """
 
-    @F.pandas_udf("array<struct<kind:string,value:string>>")
-    def labelled(texts: pd.Series) -> pd.Series:
-        out = []
-        for text in texts.fillna(""):
-            base = base_spans(text)
-            out.append([(k, v) for k, _, _, v in base] + [("", text[a:b]) for a, b in other_tokens(text, base, 1)])
-        return pd.Series(out)
-
-    rows = (
-        hashed_sample(docs, id_column, most_documents)
-        .select(F.explode(labelled(F.col(text_column))).alias("x")).select("x.*").distinct()
-    )
-    examples: dict[str, list[str]] = defaultdict(list)
+    def lowest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[str, set[str]] = defaultdict(set)
+        for batch in batches:
+            for text in batch["text"].dropna():
+                base = base_spans(text)
+                for kind, _, _, value in base:
+                    held[kind].add(value)
+                held[""].update(text[a:b] for a, b in other_tokens(text, base, 1))
+            for kind, values in held.items():
+                held[kind] = set(heapq.nsmallest(most_examples, values, key=_rank))
+        yield pd.DataFrame([(k, v) for k, values in held.items() for v in values], columns=["kind", "value"])
+
+    rows = docs.select(F.col(text_column).alias("text")).mapInPandas(lowest, "kind string, value string").distinct().persist()
+    examples = {}
     for kind in (*KINDS, ""):
-        picked = rows.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(most_examples)
+        picked = rows.where(F.col("kind") == kind).orderBy(F.crc32("value"), "value").limit(most_examples)
         examples[kind] = [r.value for r in picked.collect()]
+    rows.unpersist()
     return FormatModel(examples)
 
 
