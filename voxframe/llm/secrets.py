@@ -1,10 +1,10 @@
 """Credentials in text: fixed patterns, and formats inferred from the credentials they find.
 
 Values that the fixed patterns find are labelled examples.  For each kind, and
-for ordinary tokens that hold digits, the examples form a prefix tree whose
-statistically compatible states are merged into a probabilistic automaton.  Any
-other token is then a credential if some kind's automaton gives it a much
-higher likelihood than the ordinary one does.
+for ordinary tokens, the examples form a prefix tree whose statistically
+compatible states are merged into a probabilistic automaton.  Any other token
+of at least eight characters is then a credential if some kind's automaton
+gives it a much higher likelihood than the ordinary one does.
 """
 
 from __future__ import annotations
@@ -12,15 +12,18 @@ from __future__ import annotations
 import heapq
 import math
 import re
+import string
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex")
+ORDINARY = ("", "0", "A", "a", "0A", "0a", "Aa", "0Aa")  # by the characters that a token holds
 INFERRED = "format"
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 _ASSIGN = re.compile(
@@ -29,8 +32,9 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _HEX_EVERY_FOURTH = re.compile(r"[0-9a-f]{8}")
-_DIGIT = re.compile(r"[0-9]")
-_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]+")
+_CLASSES = {"0": re.compile(r"[0-9]"), "A": re.compile(r"[A-Z]"), "a": re.compile(r"[a-z]")}
+_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
+_CACHED = 64  # longest form whose verdict is remembered
 
 
 def base_spans(text: str) -> list[tuple[str, int, int, str]]:
@@ -46,26 +50,23 @@ def base_spans(text: str) -> list[tuple[str, int, int, str]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def other_tokens(text: str, taken: list[tuple], shortest: int) -> list[tuple[int, int]]:
-    """Runs of credential characters with a digit and a letter, outside ``taken``."""
-    found, at = [], 0
-    while m := _DIGIT.search(text, at):
-        start = m.start()
-        while start > at and _TOKEN.match(text[start - 1]):
-            start -= 1
-        at = _TOKEN.match(text, m.start()).end()
-        if at - start >= shortest and not any(s[1] < at and start < s[2] for s in taken):
-            if any(c.isalpha() for c in text[start:at]):
-                found.append((start, at))
-    return found
+def other_tokens(text: str, taken: list[tuple]) -> list[tuple[int, int]]:
+    """Runs of eight and more credential characters outside ``taken``."""
+    found = [m.span() for m in _TOKEN.finditer(text)]
+    return [(a, b) for a, b in found if not any(s[1] < b and a < s[2] for s in taken)] if taken else found
+
+
+def ordinary_kind(token: str) -> str:
+    return "".join(name for name, characters in _CLASSES.items() if characters.search(token))
+
+
+_SHAPES = str.maketrans({c: "0" for c in "0123456789"} | {
+    c: ("a" if c in "abcdef" else "z") if c.islower() else ("A" if c in "ABCDEF" else "Z") for c in string.ascii_letters})
 
 
 def shape(token: str) -> str:
     """Characters by class: 0 digit, a and A hexadecimal letters, z and Z other letters; the rest stay."""
-    return "".join(
-        "0" if c.isdigit() else c if not c.isalpha() else ("a" if c in "abcdef" else "z") if c.islower()
-        else ("A" if c in "ABCDEF" else "Z") for c in token
-    )
+    return token.translate(_SHAPES)
 
 
 class Automaton:
@@ -146,19 +147,24 @@ class Automaton:
 class FormatModel:
     """The automata of every kind and of ordinary tokens."""
 
-    def __init__(self, examples: dict[str, list[str]], margin: float = 6.0, shortest: int = 12):
-        self.margin, self.shortest = margin, shortest
-        self.ordinary = Automaton([shape(x) for x in examples.get("", [])])
-        self.kinds = [Automaton([shape(x) for x in v]) for k, v in sorted(examples.items()) if k and len(v) >= 20]
+    def __init__(self, examples: dict[str, list[str]], margin: float = 6.0):
+        self.margin = margin
+        self.ordinary = Automaton([shape(x) for k in ORDINARY for x in examples.get(k, [])])
+        self.kinds = [Automaton([shape(x) for x in examples[k]]) for k in KINDS if len(examples.get(k, [])) >= 20]
+
+    def _judge(self, form: str) -> bool:
+        best = max((a.log_likelihood(form) for a in self.kinds), default=-math.inf)
+        return best > -math.inf and best - self.ordinary.log_likelihood(form) > self.margin
+
+    _judge_often = lru_cache(maxsize=1 << 16)(_judge)
 
     def is_credential(self, token: str) -> bool:
         form = shape(token)
-        best = max((a.log_likelihood(form) for a in self.kinds), default=-math.inf)
-        return best - self.ordinary.log_likelihood(form) > self.margin
+        return self._judge_often(form) if len(form) <= _CACHED else self._judge(form)
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:
         base = base_spans(text)
-        more = [(INFERRED, a, b) for a, b in other_tokens(text, base, self.shortest) if self.is_credential(text[a:b])]
+        more = [(INFERRED, a, b) for a, b in other_tokens(text, base) if self.is_credential(text[a:b])]
         order = (*KINDS, INFERRED)
         return sorted([s[:3] for s in base] + more, key=lambda s: (s[1], order.index(s[0])))
 
@@ -168,27 +174,32 @@ def _rank(value: str) -> tuple[int, str]:
 
 
 def learn_formats(docs: DataFrame, text_column: str = "text", most_examples: int = 2_000) -> FormatModel:
-    """Fit the automata on the labelled credentials of all documents.
+    """Fit the automata on the labelled credentials and ordinary tokens of all documents.
 
     At most ``most_examples`` distinct values of each kind are used, those with
-    the lowest checksums.  Kinds with fewer than 20 examples infer no format.
+    the lowest checksums.  Ordinary tokens are kinds by whether they hold digits,
+    capitals and small letters, so that the many words leave room for the others.
+    Kinds of credentials with fewer than 20 examples infer no format.
     """
 
     def lowest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: dict[str, set[str]] = defaultdict(set)
         for batch in batches:
+            others: set[str] = set()
             for text in batch["text"].dropna():
                 base = base_spans(text)
                 for kind, _, _, value in base:
                     held[kind].add(value)
-                held[""].update(text[a:b] for a, b in other_tokens(text, base, 1))
+                others.update(text[a:b] for a, b in other_tokens(text, base))
+            for token in others:
+                held[ordinary_kind(token)].add(token)
             for kind, values in held.items():
                 held[kind] = set(heapq.nsmallest(most_examples, values, key=_rank))
         yield pd.DataFrame([(k, v) for k, values in held.items() for v in values], columns=["kind", "value"])
 
     rows = docs.select(F.col(text_column).alias("text")).mapInPandas(lowest, "kind string, value string").distinct().persist()
     examples = {}
-    for kind in (*KINDS, ""):
+    for kind in (*KINDS, *ORDINARY):
         picked = rows.where(F.col("kind") == kind).orderBy(F.crc32("value"), "value").limit(most_examples)
         examples[kind] = [r.value for r in picked.collect()]
     rows.unpersist()
