@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxframe.llm import bpe, exact, nearduplicates, neighbours, ngrams, packing, secrets, toxicity, urls
+from voxframe.llm import bpe, exact, languages, nearduplicates, neighbours, ngrams, packing, secrets, toxicity, urls
 
 URL_RULES = [
     urls.Rule("block", "net/"), urls.Rule("allow", "example.net/en/"),
@@ -94,3 +94,11 @@ def nearest_vectors(spark: SparkSession, path: str) -> DataFrame:
     vectors = _table(spark, path, "embeddings")
     found = neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
     return found.withColumnRenamed("id", "vec_id")
+
+
+def document_languages(spark: SparkSession, path: str) -> DataFrame:
+    """Every document's language, by a model of three quarters of the documents."""
+    docs = _table(spark, path, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = languages.fit(docs.where(~held_out))
+    return languages.identify(docs.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
