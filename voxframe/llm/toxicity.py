@@ -1,11 +1,11 @@
 """Toxicity of documents from a small bidirectional gated recurrent network, trained here in numpy.
 
-A word enters the network as three numbers: how strongly the word itself, and
-the most telling four and five characters in it, speak for toxic rather than
-clean labelled documents.  Characters carry what whole words miss, such as an
-insult's stem under an unseen ending.  The network reads windows of words in
-both directions, pools its states by attention and gives each window a score.
-A document scores as its highest window.
+A word enters the network as three learned vectors: the word's own, and those of
+the most telling four and five characters in it.  Characters carry what whole
+words miss, such as an insult's stem under an unseen ending.  Words and
+characters that labelled toxic and clean documents use alike have no vector.
+The network reads windows of words in both directions, pools its states by
+attention and gives each window a score.  A document scores as its highest window.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ THRESHOLD = 0.3
 WINDOW, STEP = 32, 16
 GRAMS = (4, 5)
 INPUTS = 1 + len(GRAMS)
+WIDTH = 4  # numbers in a learned vector
 _BUCKETS = 1 << 17
 
 
@@ -54,15 +55,15 @@ def _within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
-def word_inputs(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The network's inputs for every word, and where each text's words begin."""
+def word_inputs(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of every word's vectors (0: none), and where each text's words begin."""
     keys, starts, first, _ = _keys(texts)
-    out = np.zeros((len(starts), INPUTS), dtype=np.float32)
+    out = np.zeros((len(starts), INPUTS), dtype=np.int32)
     if len(starts):
-        out[:, 0] = weights[0][keys[0]]
+        out[:, 0] = vocabulary[0][keys[0]]
         for i, key in enumerate(keys[1:], 1):
-            found = np.where(key >= 0, weights[i][key], np.float32(0))
-            out[:, i] = np.maximum.reduceat(found, starts)
+            # More telling characters have higher numbers.
+            out[:, i] = np.maximum.reduceat(np.where(key >= 0, vocabulary[i][key], 0), starts)
     return out, first
 
 
@@ -75,9 +76,9 @@ def windows_of(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def gather(inputs: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The windows' inputs; zeros past the text's end."""
+    """The windows' inputs; none past the text's end."""
     at = begins[:, None] + np.arange(WINDOW)
-    return np.where((at < ends[:, None])[..., None], inputs[np.minimum(at, len(inputs) - 1)], np.float32(0))
+    return np.where((at < ends[:, None])[..., None], inputs[np.minimum(at, len(inputs) - 1)], 0)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -85,14 +86,19 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 class Network:
-    """Two gated recurrent layers, one for each direction, attention over their states, one output."""
+    """Learned vectors, two gated recurrent layers, one for each direction, attention over their states, one output.
 
-    def __init__(self, hidden: int = 8, seed: int = 0):
+    The vectors start from ``evidence``: how strongly each word or run of characters speaks for toxic documents.
+    """
+
+    def __init__(self, evidence: np.ndarray, hidden: int = 8, seed: int = 0):
         r = np.random.default_rng(seed)
         self.hidden = hidden
-        self.p = {"v": r.normal(0, 0.3, 2 * hidden), "o": r.normal(0, 0.3, 2 * hidden), "c": np.zeros(1)}
+        vectors = r.normal(0, 0.1, (len(evidence) + 1, WIDTH))
+        vectors[1:, 0], vectors[0] = evidence, 0
+        self.p = {"e": vectors, "v": r.normal(0, 0.3, 2 * hidden), "o": r.normal(0, 0.3, 2 * hidden), "c": np.zeros(1)}
         for d in "fb":
-            self.p |= {f"x{d}": r.normal(0, 0.3, (INPUTS, 3 * hidden)), f"h{d}": r.normal(0, 0.3, (hidden, 3 * hidden)),
+            self.p |= {f"x{d}": r.normal(0, 0.3, (INPUTS * WIDTH, 3 * hidden)), f"h{d}": r.normal(0, 0.3, (hidden, 3 * hidden)),
                        f"b{d}": np.zeros(3 * hidden)}
         self.p = {k: x.astype(np.float32) for k, x in self.p.items()}
 
@@ -112,7 +118,8 @@ class Network:
             states[t] = h
         return states
 
-    def logits(self, x: np.ndarray, keep: dict | None = None) -> np.ndarray:
+    def logits(self, ids: np.ndarray, keep: dict | None = None) -> np.ndarray:
+        x = self.p["e"][ids].reshape(*ids.shape[:2], -1)
         logs = {d: [] if keep is not None else None for d in "fb"}
         s = np.concatenate([self._read(x, d, logs[d]) for d in "fb"], axis=2)
         e = s @ self.p["v"]
@@ -120,13 +127,14 @@ class Network:
         w /= w.sum(axis=0)
         pooled = (w[..., None] * s).sum(axis=0)
         if keep is not None:
-            keep |= {"logs": logs, "s": s, "w": w, "pooled": pooled}
+            keep |= {"x": x, "logs": logs, "s": s, "w": w, "pooled": pooled}
         return pooled @ self.p["o"] + self.p["c"][0]
 
-    def gradients(self, x: np.ndarray, y: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
+    def gradients(self, ids: np.ndarray, y: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean cross-entropy of labels ``y`` and its gradient for every parameter."""
         keep: dict = {}
-        logit, n = self.logits(x, keep), self.hidden
+        logit, n = self.logits(ids, keep), self.hidden
+        x = keep["x"]
         loss = float(np.mean(np.maximum(logit, 0) - logit * y + np.log1p(np.exp(-np.abs(logit)))))
         g = ((_sigmoid(logit) - y) / len(y)).astype(x.dtype)
         s, w = keep["s"], keep["w"]
@@ -136,6 +144,7 @@ class Network:
         d_e = w * (d_w - (w * d_w).sum(axis=0))
         out["v"] = np.einsum("tb,tbh->h", d_e, s)
         d_s = w[..., None] * d_pooled + d_e[..., None] * self.p["v"]
+        d_x = np.zeros_like(x)
         for i, d in enumerate("fb"):
             wx, wh = self.p[f"x{d}"], self.p[f"h{d}"]
             gx, gh, gb = np.zeros_like(wx), np.zeros_like(wh), np.zeros_like(self.p[f"b{d}"])
@@ -148,23 +157,37 @@ class Network:
                 d_a = np.concatenate((d_z, d_r, d_new), axis=1)
                 d_u = np.concatenate((d_z, d_r, d_new * r), axis=1)
                 gx += x[:, t].T @ d_a
+                d_x[:, t] += d_a @ wx.T
                 gb += d_a.sum(axis=0)
                 gh += h.T @ d_u
                 back = dh * z + d_u @ wh.T
             out |= {f"x{d}": gx, f"h{d}": gh, f"b{d}": gb}
+        out["e"] = np.zeros_like(self.p["e"])
+        np.add.at(out["e"], ids, d_x.reshape(*ids.shape, WIDTH))
+        out["e"][0] = 0
         return loss, out
 
-    def train(self, x: np.ndarray, y: np.ndarray, steps: int = 400, batch: int = 256, rate: float = 0.01) -> None:
-        """Adam on batches of half toxic and half clean windows."""
-        groups, r = [np.flatnonzero(y == k) for k in (0, 1)], np.random.default_rng(1)
-        if not all(map(len, groups)):
-            self.p["c"][:] = 4.0 if len(groups[1]) else -4.0
+    def train(self, ids: np.ndarray, document: np.ndarray, toxic: np.ndarray, steps: int = 400, batch: int = 256, rate: float = 0.01) -> None:
+        """Adam on batches of half toxic and half clean windows.
+
+        Every window of a clean document is clean.  A toxic document must have one toxic
+        window; the likeliest of all its windows counts, and is chosen again as the network learns.
+        """
+        clean, unsure, r = np.flatnonzero(~toxic), np.flatnonzero(toxic), np.random.default_rng(1)
+        if not len(clean) or not len(unsure):
+            self.p["c"][:] = 4.0 if len(unsure) else -4.0
             self.p["o"][:] = 0
             return
         first, second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
+        likely = self.p["e"][ids[unsure], 0].sum(axis=(1, 2))
         for step in range(1, steps + 1):
-            at = np.concatenate([r.choice(g, batch // 2) for g in groups])
-            _, grad = self.gradients(x[at], y[at])
+            if step % 100 == 0:
+                likely = np.concatenate([self.logits(ids[unsure[at : at + 4096]]) for at in range(0, len(unsure), 4096)])
+            if step == 1 or step % 100 == 0:
+                order = np.lexsort((-likely, document[unsure]))
+                chosen = unsure[order[np.unique(document[unsure][order], return_index=True)[1]]]
+            at = np.concatenate([r.choice(g, batch // 2) for g in (clean, chosen)])
+            _, grad = self.gradients(ids[at], toxic[at].astype(np.float32))
             for k, v in grad.items():
                 first[k] += 0.1 * (v - first[k])
                 second[k] += 0.01 * (v * v - second[k])
@@ -174,12 +197,12 @@ class Network:
 
 @dataclass
 class Model:
-    weights: np.ndarray
+    vocabulary: np.ndarray
     network: Network
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """0 to 1 for every text; a text without words scores 0."""
-        inputs, first = word_inputs(texts, self.weights)
+        inputs, first = word_inputs(texts, self.vocabulary)
         begins, text = windows_of(first)
         out = np.zeros(len(texts))
         if not len(begins):
@@ -188,7 +211,7 @@ class Model:
         telling = np.concatenate(([0], np.cumsum(inputs.any(axis=1))))
         ends = first[text + 1]
         plain = telling[np.minimum(begins + WINDOW, ends)] == telling[begins]
-        scores = np.full(len(begins), _sigmoid(self.network.logits(np.zeros((1, WINDOW, INPUTS), np.float32)))[0])
+        scores = np.full(len(begins), _sigmoid(self.network.logits(np.zeros((1, WINDOW, INPUTS), np.int32)))[0])
         rest = np.flatnonzero(~plain)
         for at in range(0, len(rest), 2048):
             part = rest[at : at + 2048]
@@ -197,11 +220,12 @@ class Model:
         return out
 
 
-def _weights(counts: np.ndarray, toxic: int, clean: int) -> np.ndarray:
-    """How surely each bucket speaks for toxic documents: the low end of its log-odds, 0 if that is negative."""
+def _evidence(counts: np.ndarray, toxic: int, clean: int) -> np.ndarray:
+    """How surely each bucket speaks for toxic (above 0) or clean documents (below 0): the end of its log-odds nearer to 0."""
     t, c = counts[..., 0], counts[..., 1]
     odds = np.log((t + 0.5) / (toxic + 1)) - np.log((c + 0.5) / (clean + 1))
-    return np.maximum(0, odds - 2 * np.sqrt(1 / (t + 0.5) + 1 / (c + 0.5))).astype(np.float32)
+    sure = np.abs(odds) - 3 * np.sqrt(1 / (t + 0.5) + 1 / (c + 0.5))
+    return np.where(counts.any(axis=-1) & (sure > 0), np.sign(odds) * sure, 0).astype(np.float32)
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -214,7 +238,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     known = hashed_sample(known, id_column, most_labels).groupBy(id_column).agg((F.max(label_column) > 0).alias("y"))
     sample = materialize(
         docs.select(id_column, F.col(text_column).alias("text")).where("text is not null")
-        .join(F.broadcast(known), id_column).select("text", "y").coalesce(8)
+        .join(F.broadcast(known), id_column).select("text", "y", F.xxhash64(id_column, "text").alias("document")).coalesce(8)
     )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,31 +260,34 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     counts = np.zeros((INPUTS * _BUCKETS, 2))
     counts[found[:, 0]] = found[:, 1:]
     sizes = {r.y: r["count"] for r in sample.groupBy("y").count().collect()}
-    weights = _weights(counts.reshape(INPUTS, _BUCKETS, 2), sizes.get(True, 0), sizes.get(False, 0))
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
-
-    def strongest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The window of each document with the most telling words: the likeliest insult, or the hardest clean case."""
+    evidence = _evidence(counts.reshape(INPUTS, _BUCKETS, 2), sizes.get(True, 0), sizes.get(False, 0))
+    telling = np.flatnonzero(evidence)
+    telling = telling[np.argsort(np.abs(evidence.flat[telling]), kind="stable")]
+    vocabulary = np.zeros(evidence.shape, dtype=np.int32)
+    vocabulary.flat[telling] = np.arange(1, len(telling) + 1)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """All windows with any vector; the others are alike, and one stands for them in training."""
         for batch in batches:
             for part in byte_slices(batch, "text"):
                 inputs, first = word_inputs(part.column(0), shared.value)
                 begins, text = windows_of(first)
-                if not len(begins):
-                    continue
-                ends = first[text + 1]
-                total = np.concatenate(([0], np.cumsum(inputs.sum(axis=1), dtype=np.float64)))
-                strength = total[np.minimum(begins + WINDOW, ends)] - total[begins]
-                order = np.lexsort((-strength, text))
-                best = order[np.unique(text[order], return_index=True)[1]]
-                x = gather(inputs, begins[best], ends[best]).astype("<f4")
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([w.tobytes() for w in x], pa.binary()), part.column(1).take(pa.array(text[best]))], ["x", "y"])
-
-    picked = sample.mapInArrow(strongest, "x binary, y boolean").toPandas()
-    network = Network()
-    x = np.frombuffer(b"".join(picked["x"]), dtype="<f4").reshape(-1, WINDOW, INPUTS)
-    network.train(x, picked["y"].to_numpy(np.float32))
-    return Model(weights, network)
+                found = np.concatenate(([0], np.cumsum(inputs.any(axis=1))))
+                some = found[np.minimum(begins + WINDOW, first[text + 1])] > found[begins]
+                begins, text = begins[some], text[some]
+                if len(begins):
+                    x = gather(inputs, begins, first[text + 1]).astype("<i4")
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column(2).take(pa.array(text)), pa.array([w.tobytes() for w in x], pa.binary()), part.column(1).take(pa.array(text))],
+                        ["document", "x", "y"])
+
+    # Sorted, so that the model doesn't depend on how the rows were dealt.
+    found = sample.mapInArrow(windows, "document long, x binary, y boolean").toPandas().sort_values(["document", "x"])
+    ids = np.frombuffer(b"".join(found["x"]) + bytes(4 * WINDOW * INPUTS), dtype="<i4").reshape(-1, WINDOW, INPUTS)
+    network = Network(evidence.flat[telling])
+    network.train(ids, np.append(found["document"].to_numpy(np.int64), 0), np.append(found["y"].to_numpy(bool), False))
+    return Model(vocabulary, network)
 
 
 def score(docs: DataFrame, model: Model, text_column: str = "text", into: str = "score") -> DataFrame:
