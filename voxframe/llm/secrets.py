@@ -33,7 +33,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _HEX_EVERY_FOURTH = re.compile(r"[0-9a-f]{8}")
 _CLASSES = {"0": re.compile(r"[0-9]"), "A": re.compile(r"[A-Z]"), "a": re.compile(r"[a-z]")}
-_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
+_TOKEN = re.compile(r"[A-Za-z0-9+/_=-][A-Za-z0-9+/_=.-]{6,}[A-Za-z0-9+/_=-]")  # dots only within
 _CACHED = 64  # longest form whose verdict is remembered
 
 
@@ -150,7 +150,7 @@ class FormatModel:
     def __init__(self, examples: dict[str, list[str]], margin: float = 6.0):
         self.margin = margin
         self.ordinary = Automaton([shape(x) for k in ORDINARY for x in examples.get(k, [])])
-        self.kinds = [Automaton([shape(x) for x in examples[k]]) for k in KINDS if len(examples.get(k, [])) >= 20]
+        self.kinds = [Automaton([shape(x) for x in examples[k]]) for k in KINDS if examples.get(k)]
 
     def _judge(self, form: str) -> bool:
         best = max((a.log_likelihood(form) for a in self.kinds), default=-math.inf)
@@ -179,7 +179,8 @@ def learn_formats(docs: DataFrame, text_column: str = "text", most_examples: int
     At most ``most_examples`` distinct values of each kind are used, those with
     the lowest checksums.  Ordinary tokens are kinds by whether they hold digits,
     capitals and small letters, so that the many words leave room for the others.
-    Kinds of credentials with fewer than 20 examples infer no format.
+    The fewer examples a kind has, the flatter its automaton and the fewer tokens it claims.
+    Null texts hold no tokens.
     """
 
     def lowest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
