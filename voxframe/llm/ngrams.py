@@ -143,9 +143,11 @@ class Model:
         """Probability of words by their counts alone, with half a count for each known word and for unknown ones."""
         return (counts + 0.5) / (self.total + 0.5 * (self.words + 1))
 
-    def nodes(self, hashes: np.ndarray, upto: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For n from 2 to ``upto``: at each token the id of the (n-1)-gram before it, the word's id, share and rest."""
-        ids, _ = self.word_ids(np.concatenate(([END], hashes)))
+    def nodes(self, ids: np.ndarray, hashes: np.ndarray, upto: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For n from 2 to ``upto``: at each token the id of the (n-1)-gram before it, the word's id, share and rest.
+
+        ``ids`` are those of an end and then of all tokens.
+        """
         contexts, words, ends = ids[:-1], ids[1:], hashes == END
         for n in range(2, upto + 1):
             if n > len(self.levels):
@@ -158,10 +160,11 @@ class Model:
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
         hashes, first = tokens(texts)
-        _, counts = self.word_ids(hashes)
+        ids, counts = self.word_ids(np.concatenate(([END], hashes)))
+        counts = counts[1:]
         base = self.single(counts)
         p = base
-        for _, _, share, rest in self.nodes(hashes, len(self.levels)):
+        for _, _, share, rest in self.nodes(ids, hashes, len(self.levels)):
             p = share + rest * p
         return {"n_tokens": np.diff(first, append=len(hashes)), "n_known": np.add.reduceat((counts > 0).astype(np.int64), first),
                 "base_score": np.add.reduceat(np.log10(base), first), "score": np.add.reduceat(np.log10(p), first)}
@@ -231,7 +234,8 @@ def _next_level(texts: DataFrame, model: Model, n: int, folder: str, least: int,
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def keys_of(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        *_, (before, word, _, _) = shared.value.nodes(hashes, n)
+        ids, _ = shared.value.word_ids(np.concatenate(([END], hashes)))
+        *_, (before, word, _, _) = shared.value.nodes(ids, hashes, n)
         seen = before >= 0
         before, word = before[seen], word[seen]
         shard = np.searchsorted(begins, before, side="right") - 1
