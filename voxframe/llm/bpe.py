@@ -70,6 +70,8 @@ def decode_ids(tokens: pa.Array, ids: pa.ListArray) -> pa.Array:
 class Encoder:
     """Encodes as the tokenizer file does, without adding special tokens."""
 
+    _most_cached = _MOST_CACHED
+
     def __init__(self, source: str):
         model = json.loads(source)
         vocabulary, suffix = model["model"]["vocab"], model["model"].get("end_of_word_suffix") or ""
@@ -211,7 +213,7 @@ class Encoder:
 
     def _encode_pieces(self, pieces: pa.ListArray) -> pa.Array:
         cache = self._cache
-        if len(cache) > _MOST_CACHED:
+        if len(cache) > self._most_cached:
             cache.clear()
         if len(self._agrees) > _MOST_CACHED:
             self._agrees.clear()

@@ -16,12 +16,15 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from voxframe.llm.bpe import encoder, share_tokenizer
+from voxframe.llm.bpe import share_tokenizer
+from voxframe.llm.merging import batch_encoder
 from voxframe.llm.words import byte_slices
 from voxframe.session import checkpoint_path
 
 _BUCKETS, _DIMENSIONS, _BITS = 256, 4, 8
+_RANGE_BYTES = 1 << 26  # ids that one task lays end to end
 
 
 def hilbert_key(points: np.ndarray, bits: int = _BITS) -> np.ndarray:
@@ -104,29 +107,31 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 1, id_
     documents of their own.  An empty table gives no rows.
     """
     source = share_tokenizer(docs, tokenizer)
-    small = "<u2"  # both ways, ids travel as 16 bits where the vocabulary allows it
+    most = max(Tokenizer.from_file(tokenizer).get_vocab(with_added_tokens=True).values())
+    width = "<u2" if max(most, end_id) < 1 << 16 else "<u4"  # ids travel as 16 bits where the vocabulary allows it
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(source.value)
-        width = small if own.size <= 1 << 16 else "<u4"
+        own = batch_encoder(source.value)
         end = np.array([end_id], dtype=width)
         for batch in batches:
-            for part in byte_slices(batch, "text", 1 << 21):
+            for part in byte_slices(batch, "text", 1 << 18):
                 found = own.encode(part.column(1)).to_pylist()
                 ids = [np.concatenate((np.frombuffer(x, dtype="<u4").astype(width), end)) for x in found]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(curve_keys(ids)), pa.array([x.tobytes() for x in ids], pa.binary())],
-                    ["id", "key", "ids"])
+                    [part.column(0), pa.array(curve_keys(ids)), pa.array([x.nbytes for x in ids]), pa.array([x.tobytes() for x in ids], pa.binary())],
+                    ["id", "key", "size", "ids"])
 
     folder = checkpoint_path(docs.sparkSession, "packing")
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    rows.mapInArrow(tokenize, "id long, key long, ids binary").write.parquet(folder)
-    ordered = docs.sparkSession.read.parquet(folder).repartitionByRange("key", "id").sortWithinPartitions("key", "id", "ids")
+    rows.mapInArrow(tokenize, "id long, key long, size long, ids binary").write.parquet(folder)
+    written, spark = docs.sparkSession.read.parquet(folder), docs.sparkSession
+    total = written.agg(F.sum("size")).first()[0] or 0
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // _RANGE_BYTES))
+    ordered = written.repartitionByRange(ranges, "key", "id").sortWithinPartitions("key", "id", "ids")
     names = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = small if encoder(source.value).size <= 1 << 16 else "<u4"
         stream = _Stream(size, TaskContext.get().partitionId() << 40)
 
         def done() -> pa.RecordBatch:
