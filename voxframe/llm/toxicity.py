@@ -221,11 +221,14 @@ class Model:
 
 
 def _evidence(counts: np.ndarray, toxic: int, clean: int) -> np.ndarray:
-    """How surely each bucket speaks for toxic (above 0) or clean documents (below 0): the end of its log-odds nearer to 0."""
+    """How surely each bucket speaks for toxic (above 0) or clean documents (below 0): the end of its log-odds nearer to 0.
+
+    Words that are only somewhat commoner in one kind, such as those of a language with more toxic documents, say nothing.
+    """
     t, c = counts[..., 0], counts[..., 1]
     odds = np.log((t + 0.5) / (toxic + 1)) - np.log((c + 0.5) / (clean + 1))
     sure = np.abs(odds) - 3 * np.sqrt(1 / (t + 0.5) + 1 / (c + 0.5))
-    return np.where(counts.any(axis=-1) & (sure > 0), np.sign(odds) * sure, 0).astype(np.float32)
+    return np.where(counts.any(axis=-1) & (sure > 0) & (np.abs(odds) > 1.5), np.sign(odds) * sure, 0).astype(np.float32)
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
