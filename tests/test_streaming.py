@@ -134,11 +134,42 @@ def test_breaker_stream_equals_batch(spark):
     assert got.count() == 1
 
 
+def test_breaker_trips_again_after_a_resume(spark):
+    """Made-up outcomes in drops that each restart the query: a trip, ignored failures, a resume, and a second trip."""
+    import datetime as dt
+
+    from voxframe.streaming.breaker import monitor_failures
+
+    base = dt.datetime(2026, 1, 1, 12, 0, 0)
+    schema = "campaign_id long, run_id long, outcome_at timestamp, status string"
+    settings = spark.createDataFrame([(1, 0.5, 120, 3)], "campaign_id long, threshold double, window_s long, min_calls long")
+
+    def at(minute: int, second: int = 0) -> dt.datetime:
+        return base + dt.timedelta(minutes=minute, seconds=second)
+
+    drops = [
+        [(1, 1, at(0), "completed"), (1, 2, at(0, 10), "failed"), (1, 3, at(0, 10), "error"), (1, 4, at(0, 20), "failed")],
+        [(1, 5, at(30), "failed"), (1, 6, at(30), "failed"), (1, 7, at(30), "failed"), (1, None, at(40), "resumed"), (1, 8, at(40), "failed")],
+        [(1, 9, at(40, 30), "completed"), (1, 10, at(41), "failed")],
+        [(1, 0, at(90), None)], [(1, 0, at(150), None)],
+    ]
+    land, work = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="stream-")
+    for i, rows in enumerate(drops):
+        _land(spark.createDataFrame(rows, schema), land, f"drop{i}")
+        src = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet").parquet(land)
+        q = (monitor_failures(src, settings).writeStream.format("parquet").option("checkpointLocation", f"{work}/ck")
+             .option("path", f"{work}/out").trigger(availableNow=True).start())
+        q.awaitTermination()
+    got = sorted((r.tripped_at, r.calls, r.failures, r.last_failures) for r in spark.read.parquet(f"{work}/out").collect())
+    assert got == [(at(0, 10), 3, 2, [3, 2]), (at(41), 3, 2, [10, 8])]
+
+
 def test_live_call_usage_emits_each_call_once(spark):
     """Made-up usage deltas of two calls, fed in two drops, then a late tick that closes both sessions."""
     import datetime as dt
 
-    from voxframe.operators.usage_stream import aggregate_usage, live_call_usage
+    from voxframe.operators.usage_stream import aggregate_usage
+    from voxframe.streaming.usage import live_call_usage
 
     base = dt.datetime(2026, 1, 1, 9, 0, 0)
     cols = "run_id long, ts timestamp, service string, processor string, model string, prompt_tokens long, " \
@@ -160,13 +191,38 @@ def test_live_call_usage_emits_each_call_once(spark):
     for i, part in enumerate([deltas.where("run_id = 1"), deltas.where("run_id = 2"), *ticks]):
         _land(part, land, f"drop{i}")
         src = spark.readStream.schema(deltas.schema).option("pathGlobFilter", "*.parquet").parquet(land)
-        q = (live_call_usage(src, gap="30 minutes", delay="1 hour").writeStream.format("parquet").outputMode("append")
+        q = (live_call_usage(src, gap_s=1800, delay="1 hour").writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", f"{work}/ck").option("path", f"{work}/out").trigger(availableNow=True).start())
         q.awaitTermination()
-    got = spark.read.parquet(f"{work}/out").drop("emitted_after")
+    got = spark.read.parquet(f"{work}/out").drop("ended_at")
     assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_live_call_usage_ends_with_the_marker(spark):
+    """Made-up deltas: a call is emitted in the drop of its end marker, and a straggler changes nothing."""
+    import datetime as dt
+
+    from voxframe.operators.usage_stream import COUNTERS
+    from voxframe.streaming.usage import live_call_usage
+
+    base = dt.datetime(2026, 1, 1, 9, 0, 0)
+    cols = "run_id long, ts timestamp, service string, processor string, model string, " + ", ".join(f"{c} long" for c in COUNTERS)
+
+    def delta(run: int, second: int, service: str | None, n: int | None) -> tuple:
+        return (run, base + dt.timedelta(seconds=second), service, "p" if service else None, None, n, *[None] * (len(COUNTERS) - 1))
+
+    drops = [[delta(1, 0, "llm", 3), delta(2, 1, "llm", 1)], [delta(1, 5, "llm", 4), delta(1, 6, None, None)], [delta(1, 4, "llm", 9), delta(2, 7, "llm", 1)],
+             [delta(2, 9, None, None)]]
+    land, work, seen = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="stream-"), []
+    for i, rows in enumerate(drops):
+        _land(spark.createDataFrame(rows, cols), land, f"drop{i}")
+        src = spark.readStream.schema(cols).option("pathGlobFilter", "*.parquet").parquet(land)
+        (live_call_usage(src).writeStream.format("parquet").option("checkpointLocation", f"{work}/ck").option("path", f"{work}/out")
+         .trigger(availableNow=True).start().awaitTermination())
+        seen.append(sorted((r.run_id, r.service, r.model, r[4]) for r in spark.read.parquet(f"{work}/out").collect()))
+    assert seen == [[], [(1, "llm", None, 7)], [(1, "llm", None, 7)], [(1, "llm", None, 7), (2, "llm", None, 2)]]
+
+
 def test_idle_sessions_close_after_an_hour(spark):
     """Made-up activity: campaign 1 goes quiet, campaign 2 keeps busy until a later tick."""
     import datetime as dt

@@ -342,28 +342,37 @@ def breaker_settings(campaigns: DataFrame) -> DataFrame:
     )
 
 
+def interval_changes(begin: Column, end: Column, stretch: Column) -> Column:
+    """What an interval [begin, end) adds to the running number of open ones, as rows for ``inline``.
+
+    ``part``, ``at``, ``by`` and ``own``: one more at its begin (its own row), one less at its end.
+    Time is cut into stretches, and running sums are taken within one, so that no key is summed
+    in one task.  An interval that reaches into the next stretch is added again at its start; it
+    must not be longer than a stretch.  All times are whole microseconds.
+    """
+    first, last = F.floor(begin / stretch), F.floor(end / stretch)
+
+    def change(part: Column, at: Column, by: int, own: bool) -> Column:
+        return F.struct(part.alias("part"), at.alias("at"), F.lit(by).alias("by"), F.lit(own).alias("own"))
+
+    again = F.when(last > first, F.array(change(last, last * stretch, 1, False))).otherwise(F.array())
+    return F.concat(F.array(change(first, begin, 1, True), change(last, end, -1, False)), again)
+
+
 def failure_rate_from(outcomes: DataFrame, settings: DataFrame) -> DataFrame:
-    """Breaker counts per outcome; one range-frame pass per distinct window width."""
-    o = outcomes.join(settings, "campaign_id")
-    widths = [r["window_s"] for r in settings.select("window_s").distinct().collect()]
-    parts = []
-    for width in sorted(int(x) for x in widths):
-        part = windowed_counts(
-            o.where(F.col("window_s") == width), "campaign_id", "outcome_at", width,
-            {"one": F.lit(1), "fail": F.col("status").isin(*FAILURE_STATUSES).cast("int")},
-            {"calls": "sum:one", "failures": "sum:fail"},
-        )
-        parts.append(part)
-    if not parts:
-        return o.select("campaign_id", "run_id", "outcome_at", "status",
-                        F.lit(0).cast("long").alias("calls"), F.lit(0).cast("long").alias("failures"),
-                        F.lit(False).alias("tripped"), F.lit(0.0).alias("threshold")).limit(0)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        "campaign_id", "run_id", "outcome_at", "status",
-        F.col("calls").cast("long").alias("calls"), F.col("failures").cast("long").alias("failures"),
+    """Breaker counts per outcome, in one pass whatever the campaigns' window widths.
+
+    An outcome is open from its time until its campaign's window has passed, so the
+    number of open ones is the count inside the trailing window.
+    """
+    at, width = F.unix_micros("outcome_at"), F.col("window_s") * 1_000_000
+    o = outcomes.where("outcome_at IS NOT NULL").join(settings, "campaign_id").select(
+        "campaign_id", "run_id", "outcome_at", "status", "min_calls", "threshold",
+        F.inline(interval_changes(at, at + width, F.greatest(F.lit(3_600_000_000), width * 32))))
+    w = Window.partitionBy("campaign_id", "part").orderBy("at")
+    failed = F.when(F.col("status").isin(*FAILURE_STATUSES), F.col("by")).otherwise(0)
+    return o.withColumn("calls", F.sum("by").over(w)).withColumn("failures", F.sum(failed).over(w)).where("own").select(
+        "campaign_id", "run_id", "outcome_at", "status", "calls", "failures",
         ((F.col("calls") >= F.col("min_calls")) & (F.col("failures") / F.col("calls") >= F.col("threshold"))).alias("tripped"),
     )
 
@@ -428,10 +437,8 @@ def concurrency_audit(
 ) -> DataFrame:
     """Simultaneous campaign calls per organization at each call start, against the limits.
 
-    A call occupies [start, end).  Active calls at t = starts at or before t
-    minus ends at or before t; per (organization, day bucket) the sweep adds
-    the calls that began in the previous bucket within the longest call
-    length, so no organization is swept in one task.
+    A call occupies [start, end), its own start in any case: a callback from before the
+    start ends the call there.
     """
     camp = campaigns.select(
         F.col("id").alias("campaign_id"), "organization_id",
@@ -439,30 +446,19 @@ def concurrency_audit(
     )
     orgs = organizations.select(F.col("id").alias("organization_id"), "concurrent_call_limit")
     states = track_run_states(run_logs).select("run_id", "finished_at")
+    begin, most = F.unix_micros("created_at"), MAX_CALL_SECONDS * 1_000_000
+    end = F.greatest(begin, F.least(F.coalesce(F.unix_micros("finished_at"), begin + most), begin + most))
+    limits = F.least(F.coalesce("max_conc", F.lit(DEFAULT_CONCURRENCY)), F.coalesce("concurrent_call_limit", F.lit(DEFAULT_CONCURRENCY)))
     r = (
-        runs.where(F.col("campaign_id").isNotNull()).select(F.col("id").alias("run_id"), "campaign_id", "created_at")
+        runs.where(F.col("campaign_id").isNotNull() & F.col("created_at").isNotNull())
+        .select(F.col("id").alias("run_id"), "campaign_id", "created_at")
         .join(camp, "campaign_id").join(states, "run_id", "left").join(orgs, "organization_id", "left")
+        .select("run_id", "organization_id", "created_at", limits.cast("int").alias("max_active"), (end == begin).cast("int").alias("over"),
+                F.inline(interval_changes(begin, end, F.lit(bucket_s * 1_000_000))))
     )
-    cap = F.timestamp_add("SECOND", F.lit(MAX_CALL_SECONDS), F.col("created_at"))
-    r = r.withColumn("end_at", F.when(F.col("finished_at").isNull(), cap).otherwise(F.least(F.col("finished_at"), cap)))
-    r = r.where(F.col("created_at").isNotNull())
-    bucket_us = bucket_s * 1_000_000
-    reach_us = MAX_CALL_SECONDS * 1_000_000
-    s_us, e_us = F.unix_micros("created_at"), F.unix_micros("end_at")
-    own = r.withColumn("_b", F.floor(s_us / bucket_us)).withColumn("_own", F.lit(True))
-    carry = r.withColumn("_b", F.floor(s_us / bucket_us) + 1).where(s_us > F.col("_b") * bucket_us - reach_us).withColumn("_own", F.lit(False))
-    calls = own.unionByName(carry)
-    ev = calls.select("organization_id", "_b", "run_id", "_own", s_us.alias("_t"), F.lit(1).alias("_d")).unionByName(
-        calls.select("organization_id", "_b", F.lit(None).cast("long").alias("run_id"), F.lit(False).alias("_own"),
-                     e_us.alias("_t"), F.lit(-1).alias("_d"))
-    )
-    w = Window.partitionBy("organization_id", "_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)
-    active = ev.withColumn("active", F.sum("_d").over(w)).where(F.col("_own")).select("run_id", "active")
-    limits = F.least(F.coalesce("max_conc", F.lit(DEFAULT_CONCURRENCY)), F.coalesce("concurrent_call_limit", F.lit(DEFAULT_CONCURRENCY)))
-    return r.join(active, "run_id").select(
-        "run_id", "organization_id", "created_at", F.col("active").cast("long").alias("active"),
-        limits.cast("int").alias("max_active"), (F.col("active") > limits).alias("over_limit"),
-    )
+    w = Window.partitionBy("organization_id", "part").orderBy("at")
+    return r.withColumn("active", F.sum("by").over(w) + F.col("over")).where("own").select(
+        "run_id", "organization_id", "created_at", "active", "max_active", (F.col("active") > F.col("max_active")).alias("over_limit"))
 
 
 def campaign_outcomes(

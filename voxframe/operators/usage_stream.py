@@ -1,9 +1,8 @@
 """Per-call usage counters from a stream of usage deltas.
 
 A delta row carries ``run_id, ts, service, processor, model`` and counter
-increments; a row with ``service`` null marks the end of the call.  The batch
-job sums deltas per call and key; the live job groups deltas of one call into
-a session window and emits the sums once the call's session has closed.
+increments; a row with ``service`` null marks the end of the call.  This is the
+batch job; ``voxframe.streaming.usage`` has the live one.
 """
 
 from __future__ import annotations
@@ -21,18 +20,3 @@ def aggregate_usage(deltas: DataFrame) -> DataFrame:
     return d.groupBy("run_id", "service", "processor", "model").agg(
         *[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in COUNTERS]
     )
-
-
-def live_call_usage(deltas: DataFrame, gap: str = "30 minutes", delay: str = "10 minutes") -> DataFrame:
-    """Streaming per-call usage, emitted once per call when its session of deltas closes."""
-    # End markers and ticks (service null) must reach the watermark.  A filter
-    # on ``service`` -- before the aggregate or on its grouping key after it --
-    # is pushed down to the scan and event time stops advancing, so they are
-    # dropped on an aggregated flag instead.
-    d = deltas.withWatermark("ts", delay)
-    g = d.groupBy(F.session_window("ts", gap).alias("session"), "run_id", "service", "processor", "model").agg(
-        *[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in COUNTERS],
-        F.max(F.col("service").isNotNull()).alias("_usage"),
-    )
-    return g.where(F.col("_usage")).select(
-        "run_id", "service", "processor", "model", *COUNTERS, F.col("session.end").alias("emitted_after"))

@@ -47,3 +47,10 @@ def stream_retries(spark: SparkSession, path: str) -> DataFrame:
     if out is None:
         return K.plan_retries(t.queued_runs, t.runs, t.run_logs, t.campaigns).limit(0)
     return out.drop("batch_id")
+
+
+def stream_call_usage(deltas: DataFrame) -> DataFrame:
+    """Usage of every ended call of a stream of deltas, drained."""
+    root = checkpoint_path(deltas.sparkSession, "call-usage")
+    jobs.start_call_usage(deltas, f"{root}/usage", f"{root}/checkpoint").awaitTermination()
+    return deltas.sparkSession.read.parquet(f"{root}/usage")

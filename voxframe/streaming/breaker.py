@@ -1,104 +1,78 @@
 """Live circuit breaker over a stream of call outcomes.
 
-Input rows: ``campaign_id, run_id, outcome_at, status`` (a row with a null
-status is a tick that only advances event time).  Per campaign, outcomes are
-buffered in state until the watermark passes them and are then replayed in
-time order (ties by run id), with every outcome at one instant counted
-together, as the batch job counts them.  The first outcome whose trailing
-window trips the breaker emits one pause record; the campaign then ignores
-further outcomes.  State lives in the checkpoint, so a restart resumes where
-it stopped.
+A Spark aggregation first counts each campaign's calls and failures by instant,
+and passes an instant on once the watermark has settled it.  So the breaker sees
+every instant once and in order, however busy a campaign is.  Its own state per
+campaign is the counts inside the trailing window, the latest failures, and
+whether the campaign is paused.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+from voxframe.streaming.state import keep_state_on_disk
 
 FAILURES = ("failed", "error")
+RESUMED = "resumed"
 RECENT = 20
+OUTPUT = ("campaign_id long, tripped_at timestamp, calls long, failures long, failure_rate double, last_failures array<long>")
+
 
-OUTPUT = T.StructType([
-    T.StructField("campaign_id", T.LongType()),
-    T.StructField("tripped_at", T.TimestampType()),
-    T.StructField("calls", T.LongType()),
-    T.StructField("failures", T.LongType()),
-    T.StructField("failure_rate", T.DoubleType()),
-    T.StructField("last_failures", T.ArrayType(T.LongType())),
-])
-STATE = T.StructType([
-    T.StructField("pending", T.StringType()),
-    T.StructField("window", T.StringType()),
-    T.StructField("recent", T.StringType()),
-    T.StructField("tripped", T.BooleanType()),
-    T.StructField("settings", T.StringType()),
-])
+class Breaker(StatefulProcessor):
+    """Emits one row each time a campaign's failure rate trips its breaker."""
 
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.window = handle.getListState("window", "at long, calls long, failures long")
+        self.recent = handle.getListState("recent", "run_id long")
+        self.paused = handle.getValueState("paused", "paused boolean")
 
-def _step(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    campaign_id = int(key[0])
-    if state.exists:
-        pending_s, window_s, recent_s, tripped, settings_s = state.get
-        pending, window, recent = json.loads(pending_s), json.loads(window_s), json.loads(recent_s)
-        settings = tuple(json.loads(settings_s)) if settings_s else None
-    else:
-        pending, window, recent, tripped, settings = [], [], [], False, None
-    for pdf in frames:
-        if pdf.empty:
-            continue
-        settings = (float(pdf["threshold"].iloc[0]), int(pdf["window_s"].iloc[0]), int(pdf["min_calls"].iloc[0]))
-        if tripped:
-            continue
-        for t, rid, st in zip(pdf["t_us"], pdf["run_id"], pdf["status"]):
-            if st is not None and not pd.isna(st):
-                pending.append([int(t), int(rid), str(st)])
-    out = []
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    if not tripped and pending and settings is not None:
-        threshold, width_s, min_calls = settings
-        width_us = width_s * 1_000_000
-        pending.sort(key=lambda r: (r[0], r[1]))
-        ready = [r for r in pending if r[0] <= watermark_us]
-        pending = [r for r in pending if r[0] > watermark_us]
-        i = 0
-        while i < len(ready) and not tripped:
-            t = ready[i][0]
-            group = []
-            while i < len(ready) and ready[i][0] == t:
-                group.append(ready[i])
-                i += 1
-            window.extend(group)
-            window = [r for r in window if r[0] > t - width_us]
-            for r in group:
-                if r[2] in FAILURES:
-                    recent.append([r[0], r[1]])
-            recent = sorted(recent, key=lambda r: (-r[0], -r[1]))[:RECENT]
-            calls = len(window)
-            fails = sum(1 for r in window if r[2] in FAILURES)
-            if calls >= min_calls and fails / calls >= threshold:
-                tripped = True
-                out.append((campaign_id, pd.Timestamp(t, unit="us", tz="UTC"), calls, fails, fails / calls,
-                            [r[1] for r in recent]))
-                pending = []
-    state.update((json.dumps(pending), json.dumps(window), json.dumps(recent), tripped,
-                  json.dumps(list(settings)) if settings else None))
-    if pending and not tripped:
-        state.setTimeoutTimestamp(max(pending[0][0] // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in OUTPUT.fields])
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        instants = pd.concat(list(rows)).sort_values("at")
+        window, recent = [tuple(r) for r in self.window.get()], [r[0] for r in self.recent.get()]
+        paused, trips = self.paused.exists(), []
+        for r in instants.itertuples():
+            if r.resumed:
+                window, recent, paused = [], [], False
+            if paused or not r.calls:
+                continue
+            window = [w for w in window if w[0] > r.at - r.window_s * 1_000_000] + [(r.at, r.calls, r.failures)]
+            recent = [*r.failed, *recent][:RECENT]
+            calls, failures = sum(w[1] for w in window), sum(w[2] for w in window)
+            if calls >= r.min_calls and failures / calls >= r.threshold:
+                trips.append((key[0], pd.Timestamp(r.at, unit="us"), calls, failures, failures / calls, recent))
+                window, recent, paused = [], [], True
+        for state, values in ((self.window, window), (self.recent, [(i,) for i in recent])):
+            state.put([tuple(int(x) for x in v) for v in values]) if values else state.clear()
+        self.paused.update((True,)) if paused else self.paused.clear()
+        if trips:
+            yield pd.DataFrame(trips, columns=["campaign_id", "tripped_at", "calls", "failures", "failure_rate", "last_failures"])
+
+    def close(self) -> None:
+        pass
 
 
 def monitor_failures(outcomes: DataFrame, settings: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Streaming first-trip records; ``settings`` is the static per-campaign breaker table."""
-    s = outcomes.withWatermark("outcome_at", delay).join(settings, "campaign_id")
-    s = s.select("campaign_id", "outcome_at", "run_id", "status", "threshold", "window_s", "min_calls",
-                 F.unix_micros("outcome_at").alias("t_us"))
-    return s.groupBy("campaign_id").applyInPandasWithState(
-        _step, OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    """One pause record for each trip of a campaign's breaker.
+
+    ``outcomes`` is a stream of ``campaign_id, run_id, outcome_at, status``.  A trip pauses
+    the campaign, and its outcomes are ignored until a row with status ``resumed``; that
+    clears its window and failures before any outcome of the same instant.  Rows with a null
+    status only advance event time, which settles the last outcomes of a quiet stream.
+    ``settings`` holds each campaign's ``threshold``, ``window_s`` and ``min_calls``.
+    Outcomes later than ``delay`` are dropped.  A restart goes on from the checkpoint.
+    """
+    keep_state_on_disk(outcomes.sparkSession)
+    failed = F.col("status").isin(*FAILURES)
+    counts = outcomes.withWatermark("outcome_at", delay).groupBy("campaign_id", "outcome_at").agg(
+        F.count_if(F.col("status") != RESUMED).alias("calls"), F.count_if(failed).alias("failures"),
+        F.slice(F.sort_array(F.collect_list(F.when(failed, F.col("run_id"))), asc=False), 1, RECENT).alias("failed"),
+        F.coalesce(F.bool_or(F.col("status") == RESUMED), F.lit(False)).alias("resumed"))
+    rows = counts.join(settings, "campaign_id").select(
+        "campaign_id", F.unix_micros("outcome_at").alias("at"), "calls", "failures", "failed", "resumed", "threshold", "window_s", "min_calls")
+    return rows.groupBy("campaign_id").transformWithStateInPandas(Breaker(), OUTPUT, "Append", "None")

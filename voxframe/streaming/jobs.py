@@ -30,6 +30,7 @@ from voxframe.operators.events import CALLBACKS, TERMINAL_STATUSES, typed_events
 from voxframe.sources import load_tables
 from voxframe.streaming import changelog
 from voxframe.streaming.snapshots import read_latest, write_version
+from voxframe.streaming.usage import live_call_usage
 
 _DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -108,6 +109,12 @@ def start_usage_totals(runs: DataFrame, tables_path: str, table: str, checkpoint
     return _start(writer, trigger)
 
 
+def start_call_usage(deltas: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Usage counters of each call, appended to ``out`` when the call ends."""
+    writer = live_call_usage(deltas).writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out)
+    return _start(writer, trigger)
+
+
 def start_retry_planning(run_logs: DataFrame, tables_path: str, out: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Child attempts for busy and unanswered calls, appended to ``out`` once per parent."""
