@@ -74,6 +74,28 @@ def test_answers_put_full_documents_first(spark):
     assert ans[0].text == "whole text" and ans[0].similarity == 1.0
 
 
+def test_answers_search_only_documents_not_given_in_full(spark):
+    """Made-up case: the full document also has chunks, the best match among them."""
+    chunks = _chunks(spark).union(spark.createDataFrame([(16, 4, 7, 0, "part of the whole", None, "m", [1.0, 0.1], 1)], _chunks(spark).schema))
+    ans = KB.answer_kb_queries(_queries(spark, ["u4", "u2"]), chunks, _docs(spark)).orderBy("rank").collect()
+    assert [(r.document_id, r.chunk_id) for r in ans] == [(4, None), (2, 12)]
+    every = KB.answer_kb_queries(_queries(spark), chunks, _docs(spark)).orderBy("rank").collect()
+    assert every[0].chunk_id == 16
+
+
+def test_a_stored_index_serves_searches(spark, sf_dir, tmp_path):
+    """Every candidate is in the index once, and probing all lists is the exact search."""
+    from voxframe.sources import load_tables
+
+    t = load_tables(spark, sf_dir)
+    plans.write_chunk_index(spark, sf_dir, str(tmp_path / "index"), lists=30)
+    held = [r.chunk_id for r in spark.read.parquet(str(tmp_path / "index" / "chunks")).select("chunk_id").collect()]
+    assert sorted(held) == sorted(r.chunk_id for r in KB.candidate_chunks(t.kb_chunks, t.kb_documents).collect())
+    found = KB.similar_chunks_ivf(t.kb_queries, t.kb_chunks, t.kb_documents, probes=1000, index=str(tmp_path / "index"))
+    exact = KB.similar_chunks(t.kb_queries, t.kb_chunks, t.kb_documents)
+    assert sorted(r[:3] for r in map(tuple, found.collect())) == sorted(r[:3] for r in map(tuple, exact.collect()))
+
+
 def test_global_positions_match_a_single_sort(spark):
     from pyspark.sql import functions as F
 
@@ -89,8 +111,8 @@ def test_block_count_does_not_change_the_answer(spark, sf_dir):
     from voxframe.sources import load_tables
 
     t = load_tables(spark, sf_dir)
-    one = sorted(map(tuple, KB.similar_chunks(t.kb_queries, t.kb_chunks, t.kb_documents, blocks=1).collect()))
-    many = sorted(map(tuple, KB.similar_chunks(t.kb_queries, t.kb_chunks, t.kb_documents, block_rows=3).collect()))
+    one = sorted(map(tuple, KB.similar_chunks(t.kb_queries, t.kb_chunks, t.kb_documents).collect()))
+    many = sorted(map(tuple, KB.similar_chunks(t.kb_queries, t.kb_chunks, t.kb_documents, block_rows=3, query_rows=2).collect()))
     # Same pairs and ranks; similarities may differ in the last bits, since the
     # matrix product sums in an order that depends on the block's shape.
     assert [r[:4] for r in one] == [r[:4] for r in many] and one

@@ -1,12 +1,12 @@
 """Knowledge-base jobs: document gating, chunking, vector search and answers.
 
-Vector search never materialises all (query, chunk) pairs.  Chunks are split
-into blocks per (organization, embedding model) -- hash blocks for the exact
-search, k-means clusters for the approximate one -- and each query is routed
-to the blocks it must see.  A cogrouped pandas step scores a block's chunks
-against its queries with one matrix product and emits only the top ``k`` per
-query; a final ``row_number() <= k`` merges the block winners.  Work per task
-is bounded by the block size, whatever the size of the tenant.
+Vector search never materialises all (query, chunk) pairs.  Chunks and queries
+that belong together -- by organization and embedding model, and for the
+approximate search also by list -- are dealt into blocks.  A cogrouped pandas
+step scores a block of chunks against a block of queries with matrix products
+and emits only the top ``k`` per query; a final ``row_number() <= k`` merges
+the winners.  Work per task is bounded by the block sizes, whatever the size of
+the tenant.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 
 from voxframe.functions.numbers import round_half_even
 from voxframe.functions.ordering import global_positions
+from voxframe.operators import vectorindex
+from voxframe.session import checkpoint_path
 
 MAX_DOCUMENT_BYTES = 5 * 1024 * 1024
 
@@ -115,37 +117,34 @@ _HITS = T.StructType([
 
 
 def _block_topk(k: int):
-    def score(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
-        if qdf.empty or cdf.empty:
-            return pd.DataFrame({f.name: pd.Series(dtype="float64" if isinstance(f.dataType, T.DoubleType) else "int64")
-                                 for f in _HITS.fields})
-        qv = np.vstack([np.asarray(v, dtype=np.float64) for v in qdf["embedding"]])
-        cv = np.vstack([np.asarray(v, dtype=np.float64) for v in cdf["embedding"]])
-        if qv.shape[1] != cv.shape[1]:
-            return pd.DataFrame(columns=[f.name for f in _HITS.fields])
-        qn = np.linalg.norm(qv, axis=1)
-        cn = np.linalg.norm(cv, axis=1)
-        sims = (qv @ cv.T) / np.outer(qn, cn)
-        chunk_ids = cdf["chunk_id"].to_numpy(dtype=np.int64)
-        doc_ids = cdf["document_id"].to_numpy(dtype=np.int64)
+    def best(queries: pd.DataFrame, cv: np.ndarray, cdf: pd.DataFrame) -> pd.DataFrame:
+        qv = np.vstack(queries["embedding"].to_numpy()).astype(np.float64)
+        sims = (qv @ cv.T) / np.outer(np.linalg.norm(qv, axis=1), np.linalg.norm(cv, axis=1))
         sims = np.where(np.isfinite(sims), sims, -np.inf)
         uuids = cdf["document_uuid"].to_numpy(dtype=object)
-        for i, allowed in enumerate(qdf["document_uuids"]):
+        for i, allowed in enumerate(queries["document_uuids"]):
             if allowed is not None:
                 sims[i, ~np.isin(uuids, np.asarray(list(allowed), dtype=object))] = -np.inf
-        r6 = np.round(sims, 6)
-        take = min(k, r6.shape[1])
-        # Row-wise order by (rounded similarity desc, chunk id asc), first ``take``.
-        order = np.lexsort((np.broadcast_to(chunk_ids, r6.shape), -r6), axis=-1)[:, :take]
-        rows_i = np.repeat(np.arange(r6.shape[0]), take)
-        cols_i = order.reshape(-1)
-        keep = np.isfinite(r6[rows_i, cols_i])
-        rows_i, cols_i = rows_i[keep], cols_i[keep]
-        rows = list(zip(
-            qdf["query_id"].to_numpy(dtype=np.int64)[rows_i].tolist(), chunk_ids[cols_i].tolist(),
-            doc_ids[cols_i].tolist(), sims[rows_i, cols_i].tolist(), r6[rows_i, cols_i].tolist(),
-        ))
-        return pd.DataFrame(rows, columns=[f.name for f in _HITS.fields])
+        r6, take = np.round(sims, 6), min(k, sims.shape[1])
+        # Everything from the k-th best on, ties included, then by chunk id within each query.
+        least = np.partition(r6, -take, axis=1)[:, -take]
+        row, col = np.nonzero((r6 >= least[:, None]) & np.isfinite(r6))
+        chunk_ids = cdf["chunk_id"].to_numpy(dtype=np.int64)
+        order = np.lexsort((chunk_ids[col], -r6[row, col], row))
+        row, col = row[order], col[order]
+        keep = np.arange(len(row)) - np.searchsorted(row, row) < take
+        row, col = row[keep], col[keep]
+        return pd.DataFrame({"query_id": queries["query_id"].to_numpy(dtype=np.int64)[row], "chunk_id": chunk_ids[col],
+                             "document_id": cdf["document_id"].to_numpy(dtype=np.int64)[col],
+                             "similarity": sims[row, col], "score6": r6[row, col]})
+
+    def score(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
+        same = not qdf.empty and not cdf.empty and len(qdf["embedding"].iloc[0]) == len(cdf["embedding"].iloc[0])
+        if not same:
+            return pd.DataFrame({f.name: pd.Series(dtype="float64" if isinstance(f.dataType, T.DoubleType) else "int64")
+                                 for f in _HITS.fields})
+        cv = np.vstack(cdf["embedding"].to_numpy()).astype(np.float64)
+        return pd.concat([best(qdf.iloc[at : at + 128], cv, cdf) for at in range(0, len(qdf), 128)])
 
     return score
 
@@ -158,103 +157,61 @@ def _merge_topk(hits: DataFrame, k: int, min_similarity: float | None) -> DataFr
     return top.select("query_id", F.col("rank").cast("int").alias("rank"), "chunk_id", "document_id", "similarity")
 
 
-def blocked_search(queries: DataFrame, chunks: DataFrame, k: int, min_similarity: float | None = None) -> DataFrame:
-    """Top-``k`` chunks per query; both sides carry a ``block`` column naming where a query must look.
+def grid_search(
+    queries: DataFrame, chunks: DataFrame, keys: list[str], k: int, min_similarity: float | None = None,
+    block_rows: int = 20_000, query_rows: int = 10_000,
+) -> DataFrame:
+    """Top-``k`` chunks per query among those with equal ``keys``.
 
-    ``queries``: query_id, organization_id, embedding_model, block, embedding, document_uuids.
-    ``chunks``: chunk_id, document_id, document_uuid, organization_id, embedding_model, block, embedding.
+    Each key's chunks are dealt into blocks of about ``block_rows`` and its queries into
+    blocks of about ``query_rows``; every pair of blocks is one task's work.  So no task
+    grows with a tenant or a list, on either side.
     """
-    keys = ["organization_id", "embedding_model", "block"]
-    q = queries.select(*keys, "query_id", "embedding", "document_uuids").groupBy(*keys)
-    c = chunks.select(*keys, "chunk_id", "document_id", "document_uuid", "embedding").groupBy(*keys)
-    hits = q.cogroup(c).applyInPandas(_block_topk(k), _HITS)
+    def blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.ceil(F.count("*") / size).cast("int").alias(name))
+
+    grid = blocks(chunks, block_rows, "_rows").join(blocks(queries, query_rows, "_columns"), keys)
+
+    def dealt(rows: DataFrame, name: str, own: str, parts: str, other: str, others: str, columns: list[str]) -> DataFrame:
+        return rows.join(grid, keys).select(*(F.col(c).alias(c) for c in [*keys, name, *columns]),
+                                            F.pmod(F.xxhash64(name), F.col(parts)).cast("int").alias(own),
+                                            F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(other))
+
+    c = dealt(chunks, "chunk_id", "_r", "_rows", "_c", "_columns", ["document_id", "document_uuid", "embedding"])
+    q = dealt(queries, "query_id", "_c", "_columns", "_r", "_rows", ["embedding", "document_uuids"])
+    by = [*keys, "_r", "_c"]
+    hits = q.groupBy(*by).cogroup(c.groupBy(*by)).applyInPandas(_block_topk(k), _HITS)
     return _merge_topk(hits, k, min_similarity)
 
 
 def similar_chunks(
     kb_queries: DataFrame, kb_chunks: DataFrame, kb_documents: DataFrame, k: int = 5,
-    min_similarity: float | None = None, blocks: int | None = None, block_rows: int = 20_000,
+    min_similarity: float | None = None, block_rows: int = 20_000, query_rows: int = 10_000,
 ) -> DataFrame:
-    """Exact cosine top-``k`` per query within its organization and embedding model.
-
-    Each (organization, model) group's chunks are hashed into blocks of about
-    ``block_rows`` vectors, sized from that group's own count (or ``blocks``
-    per group when given); a query visits only the blocks of its group, so a
-    small tenant's query touches one block and a large tenant's work spreads
-    over many tasks.
-    """
-    keys = ["organization_id", "embedding_model"]
-    chunks = candidate_chunks(kb_chunks, kb_documents)
-    if blocks is None:
-        sizes = chunks.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("long").alias("_blocks"))
-    else:
-        sizes = chunks.select(*keys).distinct().withColumn("_blocks", F.lit(int(blocks)).cast("long"))
-    chunks = chunks.join(sizes, keys).withColumn("block", F.pmod(F.xxhash64("chunk_id"), F.col("_blocks"))).drop("_blocks")
-    queries = kb_queries.where(_unit(F.col("embedding")) > 0).join(sizes, keys).select(
-        "query_id", "organization_id", "embedding_model", "embedding", "document_uuids",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)).alias("block"),
-    )
-    return blocked_search(queries, chunks, k, min_similarity)
-
-
-def _normalized(vec_col: str):
-    n = _unit(F.col(vec_col))
-    return F.transform(F.col(vec_col), lambda x: x.cast("double") / n)
+    """Exact cosine top-``k`` per query within its organization and embedding model."""
+    return grid_search(kb_queries.where(_unit(F.col("embedding")) > 0), candidate_chunks(kb_chunks, kb_documents),
+                       ["organization_id", "embedding_model"], k, min_similarity, block_rows, query_rows)
 
 
 def similar_chunks_ivf(
     kb_queries: DataFrame, kb_chunks: DataFrame, kb_documents: DataFrame, k: int = 5, lists: int = 100,
-    probes: int = 10, seed: int = 7, min_similarity: float | None = None,
+    probes: int = 10, min_similarity: float | None = None, index: str | None = None,
 ) -> DataFrame:
-    """Approximate top-``k``: k-means lists over unit vectors per model; a query scans its ``probes`` nearest lists.
+    """Approximate top-``k``: a query searches only its ``probes`` nearest lists of a stored index.
 
-    The lists are trained on all candidate vectors of a model.  Similarities of returned chunks are exact cosines;
-    only the candidate set is approximate.
+    ``index`` is a folder written by ``vectorindex.write_index``; without one, an index of the
+    candidates is built for this search.  Similarities of returned chunks are exact cosines,
+    and only the candidate set is approximate.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
-    chunks = candidate_chunks(kb_chunks, kb_documents).withColumn("unit", _normalized("embedding"))
-    queries = kb_queries.where(_unit(F.col("embedding")) > 0).withColumn("unit", _normalized("embedding"))
-    models = [r["embedding_model"] for r in chunks.select("embedding_model").distinct().collect()]
-    assigned, centers = [], []
-    for model in sorted(models):
-        part = chunks.where(F.col("embedding_model") == model).withColumn("features", array_to_vector("unit"))
-        n = part.count()
-        km = KMeans(k=max(1, min(lists, n)), seed=seed, featuresCol="features", predictionCol="block", maxIter=10)
-        fitted = km.fit(part)
-        assigned.append(fitted.transform(part).drop("features", "unit"))
-        centers.append(
-            part.sparkSession.createDataFrame(
-                [(model, i, [float(x) for x in c]) for i, c in enumerate(fitted.clusterCenters())],
-                "embedding_model string, block long, center array<double>",
-            )
-        )
-    if not assigned:
-        return similar_chunks(kb_queries, kb_chunks, kb_documents, k, min_similarity, blocks=1)
-    chunk_blocks = assigned[0]
-    for a in assigned[1:]:
-        chunk_blocks = chunk_blocks.unionByName(a)
-    chunk_blocks = chunk_blocks.withColumn("block", F.col("block").cast("long"))
-    center_df = centers[0]
-    for c in centers[1:]:
-        center_df = center_df.unionByName(c)
-    # lists x models centers: a bounded table, joined to every query of its model.
-    # Lists holding candidates of the query's organization: a query probes its
-    # nearest ``probes`` of those (a filtered scan), not lists it cannot use.
-    nonempty = chunk_blocks.select("organization_id", "embedding_model", "block").distinct()
-    dist = (
-        queries.join(F.broadcast(center_df), "embedding_model")
-        .join(nonempty, ["organization_id", "embedding_model", "block"], "left_semi")
-        .withColumn(
-            "d", F.aggregate(F.zip_with("unit", "center", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x)
-        )
-    )
-    w = Window.partitionBy("query_id").orderBy("d", "block")
-    probed = dist.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= probes).select(
-        "query_id", "organization_id", "embedding_model", "embedding", "document_uuids", "block"
-    )
-    return blocked_search(probed, chunk_blocks, k, min_similarity)
+    spark = kb_queries.sparkSession
+    if index is None:
+        index = checkpoint_path(spark, "chunk-index")
+        chunks = candidate_chunks(kb_chunks, kb_documents)
+        if chunks.isEmpty():
+            return similar_chunks(kb_queries, kb_chunks, kb_documents, k, min_similarity)
+        vectorindex.write_index(chunks, index, lists)
+    probed, chunks = vectorindex.probe(spark, index, kb_queries.where(_unit(F.col("embedding")) > 0), probes)
+    return grid_search(probed, chunks, ["organization_id", "embedding_model", "list"], k, min_similarity)
 
 
 def answer_kb_queries(
@@ -271,18 +228,22 @@ def answer_kb_queries(
             ).select("document_uuid", "organization_id", F.col("id").alias("document_id"), "filename", "full_text"),
             ["document_uuid", "organization_id"],
         )
-        .select("query_id", "document_id", F.lit(None).cast("long").alias("chunk_id"), "filename",
+        .select("query_id", "document_uuid", "document_id", F.lit(None).cast("long").alias("chunk_id"), "filename",
                 F.col("full_text").alias("text"), F.lit(1.0).alias("similarity"), F.lit(0).alias("_grp"),
                 F.col("document_id").alias("_ord"))
     )
-    hits = similar_chunks(kb_queries, kb_chunks, kb_documents, k)
+    # Documents that a query gets in full take no part in its search for chunks.
+    whole = full.groupBy("query_id").agg(F.collect_set("document_uuid").alias("_whole"))
+    rest = kb_queries.join(whole, "query_id", "left").withColumn(
+        "document_uuids", F.when(F.col("_whole").isNull(), F.col("document_uuids")).otherwise(F.array_except("document_uuids", "_whole")))
+    hits = similar_chunks(rest, kb_chunks, kb_documents, k)
     chunk_info = kb_chunks.select(F.col("id").alias("chunk_id"), F.coalesce("contextualized_text", "chunk_text").alias("text"))
     names = kb_documents.select(F.col("id").alias("document_id"), "filename")
     chunk_rows = hits.join(chunk_info, "chunk_id").join(names, "document_id", "left").select(
         "query_id", "document_id", "chunk_id", "filename", "text", round_half_even("similarity", 4).alias("similarity"),
         F.lit(1).alias("_grp"), F.col("rank").cast("long").alias("_ord"),
     )
-    rows = full.unionByName(chunk_rows)
+    rows = full.drop("document_uuid").unionByName(chunk_rows)
     w = Window.partitionBy("query_id").orderBy("_grp", "_ord")
     return rows.select(
         "query_id", F.row_number().over(w).cast("int").alias("rank"), "document_id", "chunk_id", "filename", "text", "similarity"

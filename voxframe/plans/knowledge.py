@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxframe.operators import knowledge as KB
+from voxframe.operators import vectorindex
 from voxframe.sources import load_tables
 
 
@@ -31,6 +32,12 @@ def similar_chunks_ivf(spark: SparkSession, path: str, k: int = 5, lists: int =
     return KB.similar_chunks_ivf(t.kb_queries, t.kb_chunks, t.kb_documents, k, lists, probes)
 
 
+def write_chunk_index(spark: SparkSession, path: str, index: str, lists: int = 100) -> None:
+    """Write the list index of all searchable chunks to the new folder ``index``, for many searches."""
+    t = load_tables(spark, path)
+    vectorindex.write_index(KB.candidate_chunks(t.kb_chunks, t.kb_documents), index, lists)
+
+
 def answer_kb_queries(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     return KB.answer_kb_queries(t.kb_queries, t.kb_chunks, t.kb_documents)
