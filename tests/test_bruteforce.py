@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import re
 import zoneinfo
 
+import pytest
+
 from voxframe.operators import events as E
 from voxframe.operators import graphs as G
 from voxframe.operators import reports as P
@@ -44,17 +47,19 @@ def _feedback_runs(spark, sf_dir):
     return runs
 
 
-def test_timeline_matches_a_sequential_scan(spark, sf_dir):
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_timeline_matches_a_sequential_scan(spark, sf_dir, tables):
+    sf_dir = os.path.join(os.path.dirname(sf_dir), tables)
+    if not os.path.exists(sf_dir):
+        pytest.skip("no such tables here")
     want = {}
     for run_id, evs in _feedback_runs(spark, sf_dir).items():
-        items, pending, last_bot_turn, open_bot = [], None, None, False
+        items, pending, last_bot_turn, open_bot, started = [], None, None, False, set()
         for seq, typ, turn, p, _ in evs:
             if typ == "rtf-ttfb-metric":
                 if p.get("ttfb_seconds") is not None:
                     pending = round(p["ttfb_seconds"] * 1000)
                 continue
-            if typ == "rtf-user-bot-latency":
-                continue
             if typ == "rtf-bot-text":
                 if open_bot and turn == last_bot_turn:
                     items[-1][2] = items[-1][2] + " " + (p.get("text") or "")
@@ -65,9 +70,11 @@ def test_timeline_matches_a_sequential_scan(spark, sf_dir):
             open_bot = False
             if typ == "rtf-user-transcription" and p.get("final") is True:
                 items.append(["user", len(items) + 1, p.get("text"), None])
-            elif typ == "rtf-function-call-start":
-                items.append(["tool", len(items) + 1, p.get("function_name"), pending])
+            elif typ == "rtf-function-call-start" or typ == "rtf-function-call-end" and p.get("tool_call_id") not in started:
+                items.append(["tool", len(items) + 1, p.get("function_name") or "tool", pending])
                 pending = None
+            if typ == "rtf-function-call-start" and p.get("tool_call_id"):
+                started.add(p["tool_call_id"])
         for kind, no, text, ttfb in items:
             want[(run_id, no)] = (kind, text, ttfb)
     got = {(r.run_id, r.item_no): (r.kind, r.text, r.ttfb_ms)

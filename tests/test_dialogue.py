@@ -50,6 +50,51 @@ def test_carrier_spellings_map_to_common_statuses(spark):
     assert got == [(0, "no-answer"), (1, "no-answer"), (2, "weird")]
 
 
+def _logs(spark, payloads: list[tuple[str, str, dict]]):
+    rows = [(1, log, i, typ, "2026-01-01T00:00:00Z", 0, None, None, json.dumps(p)) for i, (log, typ, p) in enumerate(payloads)]
+    return spark.createDataFrame(rows, "run_id long, log string, seq long, type string, timestamp string, turn int, "
+                                       "node_id string, node_name string, payload string")
+
+
+def test_each_carrier_has_its_own_statuses(spark):
+    cases = {("twilio", "in-progress"): "in-progress", ("twilio", "queued"): "queued", ("plivo", "in-progress"): "answered",
+             ("plivo", "StopStream"): "completed", ("vonage", "rejected"): "busy", ("vonage", "started"): "initiated",
+             ("cloudonix", "CONGESTION"): "failed", ("cloudonix", "NOANSWER"): "no-answer", ("telnyx", "call.answered"): "in-progress",
+             ("ari", "Up"): "answered", ("vobiz", "completed"): "completed"}
+    df = _logs(spark, [("telephony_status_callbacks", None, {"provider": p, "status": s}) for p, s in cases])
+    assert {(r.provider, r.raw_status): r.status for r in normalize_status_callbacks(df).collect()} == cases
+
+
+def test_history_names_tools_and_unwraps_replies(spark):
+    from voxframe.operators.dialogue import conversation_history
+
+    feedback = [
+        ("rtf-user-transcription", {"text": "Hi", "final": True}), ("rtf-function-call-start", {"function_name": "look_up", "tool_call_id": "a"}),
+        ("rtf-function-call-end", {"tool_call_id": "a", "result": json.dumps({"status": "ok", "data": "found"})}),
+        ("rtf-function-call-end", {"function_name": "send", "result": {"status": "ok", "status_code": 200, "sent": 1}}),
+        ("rtf-function-call-end", {"function_name": "transition_to_end", "tool_call_id": "b", "result": {"status": "done"}}),
+        ("rtf-function-call-end", {"result": "plain " + "x" * 3000}), ("rtf-bot-text", {"text": "Bye"}),
+    ]
+    (row,) = conversation_history(_logs(spark, [("realtime_feedback_events", t, p) for t, p in feedback])).collect()
+    assert row.history.split("\n") == ["user: Hi", "tool look_up: found", 'tool send: {"sent":1}',
+                                       "tool unknown: plain " + "x" * 1994 + "...(truncated)", "assistant: Bye"]
+
+
+def test_webhook_payloads_see_the_whole_context(spark):
+    from voxframe.operators.prompts import webhook_context
+
+    run = (5, "call 5", 3, 2, 9, "completed", dt.datetime(2026, 1, 2, 3, 4, 5), "tok", '{"a": 1}', None, '{"total": 7}', '{"qa_results": []}')
+    runs = spark.createDataFrame([run, (*run[:7], None, *run[8:])], "id long, name string, workflow_id long, definition_id long, campaign_id long, state string, "
+                                 "created_at timestamp, public_access_token string, initial_context string, gathered_context string, usage_info string, annotations string")
+    workflows = spark.createDataFrame([(3, "Support")], "id long, name string")
+    with_links, without = (json.loads(r.context) for r in webhook_context(runs, workflows, "https://files.invalid/").orderBy(runs.public_access_token.desc()).collect())
+    assert with_links == {
+        "workflow_run_id": 5, "workflow_run_name": "call 5", "workflow_id": 3, "workflow_name": "Support", "campaign_id": 9,
+        "call_time": "2026-01-02T03:04:05+00:00", "initial_context": {"a": 1}, "gathered_context": {}, "cost_info": {"total": 7},
+        "annotations": {"qa_results": []}, "recording_url": "https://files.invalid/tok/recording", "transcript_url": "https://files.invalid/tok/transcript"}
+    assert without == {**with_links, "recording_url": None, "transcript_url": None}
+
+
 def test_rewind_hides_later_turns_and_repeated_transitions(spark):
     from voxframe.operators.chat import chat_to_events, visible_chat_turns
 

@@ -9,17 +9,20 @@ from voxframe.functions import json as J
 from voxframe.functions.phones import normalize_address
 from voxframe.operators.events import CALLBACKS, distinct_entries
 
-# Carrier spellings (lower-cased) -> common status.  Statuses not listed pass
-# through unchanged.
-STATUS_SPELLINGS = {
-    "in-progress": "answered", "answered": "answered", "answer": "completed",
-    "ring": "ringing", "ringing": "ringing", "started": "initiated", "initiated": "initiated",
-    "queued": "initiated",
-    "completed": "completed", "complete": "completed", "hangup": "completed", "stopstream": "completed",
-    "busy": "busy", "rejected": "busy",
-    "no-answer": "no-answer", "no_answer": "no-answer", "noanswer": "no-answer", "timeout": "no-answer",
-    "cancel": "canceled", "cancelled": "canceled", "canceled": "canceled",
-    "failed": "failed", "congestion": "failed", "error": "error",
+# What each carrier calls a common status.  Statuses not listed keep their name,
+# in small letters and with hyphens.
+CARRIER_STATUSES = {
+    "plivo": {
+        "in-progress": "answered", "ring": "ringing", "hangup": "completed", "stopstream": "completed",
+        "cancel": "canceled", "cancelled": "canceled", "timeout": "no-answer",
+    },
+    "vonage": {"started": "initiated", "complete": "completed", "timeout": "no-answer", "rejected": "busy"},
+    "cloudonix": {"answer": "completed", "cancel": "canceled", "congestion": "failed", "noanswer": "no-answer"},
+    "telnyx": {
+        "call.initiated": "initiated", "call.answered": "in-progress", "call.hangup": "completed",
+        "timeout": "no-answer", "call-rejected": "failed", "unallocated-number": "failed",
+    },
+    "ari": {"up": "answered", "down": "completed", "ring": "ringing", "unavailable": "failed"},
 }
 
 
@@ -27,8 +30,9 @@ def normalize_status_callbacks(run_logs: DataFrame) -> DataFrame:
     """Status callbacks -> call id, common status, numbers, direction and duration."""
     cb = distinct_entries(run_logs, CALLBACKS).withColumn("p", J.parse("payload"))
     raw = J.get("p", "$.status")
-    spelling = F.create_map(*[F.lit(x) for kv in STATUS_SPELLINGS.items() for x in kv])
-    status = F.coalesce(F.element_at(spelling, F.lower(F.trim(raw))), raw)
+    names = F.create_map(*[F.lit(x) for carrier, own in CARRIER_STATUSES.items() for theirs, ours in own.items() for x in (f"{carrier} {theirs}", ours)])
+    plain = F.translate(F.lower(F.trim(raw)), "_", "-")
+    status = F.coalesce(F.element_at(names, F.concat_ws(" ", F.lower(J.get("p", "$.provider")), plain)), plain)
     frm, _ = normalize_address(J.get("p", "$.from"))
     to, _ = normalize_address(J.get("p", "$.to"))
     return cb.select(

@@ -12,7 +12,7 @@ import json
 import re
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -21,26 +21,37 @@ from voxframe.functions import json as J
 from voxframe.operators.events import sequenced_feedback
 
 TOOL_REPLY_LIMIT = 2000
+_FENCED = re.compile(r"```(?:json)?\s*(.*?)\s*```", re.S)
+
+
+def tool_reply(result: str = "$.result") -> Column:
+    """A tool's reply in the parsed payload ``p`` without its wrapping: its ``data`` if there is any, else all but the status."""
+    node = J.node("p", result)
+    reply = F.when(J.kind("p", result) == "STRING", J.parse(J.get("p", result))).otherwise(node)
+    fields = F.try_variant_get(reply, "$", "map<string,variant>")
+    data = J.node(reply, "$.data")
+    rest = F.to_json(F.map_filter(fields, lambda k, _: ~k.isin("status", "status_code")))
+    text = F.when(J.kind(reply, "$.data") == "STRING", J.get(reply, "$.data")).when(data.isNotNull(), J.to_text(data))
+    return F.coalesce(text, rest, J.get("p", result), J.to_text(node))
 
 
 def conversation_history(run_logs: DataFrame) -> DataFrame:
-    """Role-prefixed history per run: user and assistant turns and tool replies."""
-    s = sequenced_feedback(run_logs).join(
-        run_logs.dropDuplicates(["run_id", "log", "seq"]).select("run_id", "log", "seq", J.parse("payload").alias("p")),
-        ["run_id", "log", "seq"],
-    )
-    result = J.node("p", "$.result")
-    unwrapped = F.coalesce(J.node("p", "$.result.data"), result)
-    reply = F.when(J.kind("p", "$.result") == "STRING", J.get("p", "$.result")).otherwise(
-        F.when(J.kind("p", "$.result.data") == "STRING", J.get("p", "$.result.data")).otherwise(J.to_text(unwrapped))
-    )
-    is_transition = F.coalesce(F.lower(F.col("function_name")).startswith("transition"), F.lit(False))
+    """Role-prefixed history per run: user and assistant turns and tool replies.
+
+    A reply is named after its tool, also where only the call's start holds the name, and
+    is cut after 2,000 characters.  Replies of tools that only move to another node are left out.
+    """
+    s = sequenced_feedback(run_logs, reply=tool_reply())
+    named = F.first("function_name", ignorenulls=True).over(Window.partitionBy("run_id", "tool_call_id").orderBy("position").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing))
+    name = F.coalesce("function_name", F.when(F.col("tool_call_id").isNotNull(), named), F.lit("unknown"))
+    reply = F.coalesce("reply", F.lit(""))
+    cut = F.when(F.length(reply) > TOOL_REPLY_LIMIT, F.concat(F.substring(reply, 1, TOOL_REPLY_LIMIT), F.lit("...(truncated)"))).otherwise(reply)
     line = (
-        F.when((F.col("type") == "rtf-user-transcription") & (F.col("final") == F.lit(True)), F.concat(F.lit("user: "), F.col("text")))
+        F.when((F.col("type") == "rtf-user-transcription") & F.col("final"), F.concat(F.lit("user: "), F.col("text")))
         .when(F.col("type") == "rtf-bot-text", F.concat(F.lit("assistant: "), F.col("text")))
-        .when((F.col("type") == "rtf-function-call-end") & ~is_transition,
-              F.concat(F.lit("tool "), F.coalesce(F.col("tool_call_id"), F.lit("unknown")), F.lit(": "),
-                       F.substring(F.coalesce(reply, F.lit("")), 1, TOOL_REPLY_LIMIT)))
+        .when((F.col("type") == "rtf-function-call-end") & ~F.lower(name).startswith("transition"),
+              F.concat(F.lit("tool "), name, F.lit(": "), cut))
     )
     lines = s.select("run_id", "position", line.alias("line")).where(F.col("line").isNotNull())
     return lines.groupBy("run_id").agg(
@@ -49,55 +60,31 @@ def conversation_history(run_logs: DataFrame) -> DataFrame:
     )
 
 
-def _first_balanced(text: str, open_ch: str, close_ch: str) -> str | None:
-    start = text.find(open_ch)
-    while start != -1:
-        depth, in_str, esc = 0, False, False
-        for i in range(start, len(text)):
-            c = text[i]
-            if in_str:
-                if esc:
-                    esc = False
-                elif c == "\\":
-                    esc = True
-                elif c == '"':
-                    in_str = False
-            elif c == '"':
-                in_str = True
-            elif c == open_ch:
-                depth += 1
-            elif c == close_ch:
-                depth -= 1
-                if depth == 0:
-                    return text[start:i + 1]
-        start = text.find(open_ch, start + 1)
+_DECODER = json.JSONDecoder()
+
+
+def _value(text: str, begins: str = "") -> dict | list | None:
+    """The object or array that a text is, or with ``begins`` the first one in it that starts so."""
+    for at in (m.start() for m in re.finditer(re.escape(begins), text)) if begins else [0]:
+        try:
+            value, end = _DECODER.raw_decode(text, at)
+        except (ValueError, RecursionError):
+            continue
+        if isinstance(value, (dict, list)) and (begins or end == len(text)):
+            return value
     return None
 
 
 def repair_text(text: str | None) -> tuple[str, str]:
-    """(JSON text, method) for one model output; the Python twin of the Spark path."""
-    if text is None or not text.strip():
+    """(JSON text, method) for one model output: all of it, a fenced block, or the first object or array in it."""
+    text = (text or "").strip()
+    if not text:
         return "{}", "blank"
-    attempts = [("whole", text.strip())]
-    fence = re.search(r"```(?:json)?\s*(.*?)```", text, re.S)
-    if fence:
-        attempts.append(("fence", fence.group(1).strip()))
-    for method, candidate in attempts:
-        try:
-            v = json.loads(candidate)
-            if isinstance(v, (dict, list)):
-                return json.dumps(v), method
-        except ValueError:
-            pass
-    for method, (o, c) in (("braces", ("{", "}")), ("brackets", ("[", "]"))):
-        cand = _first_balanced(text, o, c)
-        if cand is not None:
-            try:
-                v = json.loads(cand)
-                if isinstance(v, (dict, list)):
-                    return json.dumps(v), method
-            except ValueError:
-                pass
+    block = _FENCED.search(text)
+    for method, part, begins in (("whole", text, ""), ("fence", block[1] if block else "", ""), ("braces", text, "{"), ("brackets", text, "[")):
+        value = _value(part, begins)
+        if value is not None:
+            return json.dumps(value), method
     return json.dumps({"raw": text}), "raw"
 
 

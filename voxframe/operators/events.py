@@ -12,7 +12,7 @@ concentrates a tenant or campaign in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxframe.functions import json as J
@@ -34,9 +34,13 @@ def distinct_entries(run_logs: DataFrame, log: str | None = None) -> DataFrame:
     return df.repartition("run_id").dropDuplicates(["run_id", "log", "seq"])
 
 
-def typed_events(run_logs: DataFrame) -> DataFrame:
-    """One typed row per distinct log entry with the payload fields promoted."""
-    e = distinct_entries(run_logs).withColumn("p", J.parse("payload"))
+def typed_events(run_logs: DataFrame, **more: Column) -> DataFrame:
+    """One typed row per distinct log entry with the payload fields promoted, hash-partitioned by run.
+
+    ``more`` promotes further fields, as columns over the parsed payload ``p``.  Fields are
+    promoted before the shuffle, so payloads don't travel.
+    """
+    e = run_logs.withColumn("p", J.parse("payload"))
     event_time = F.coalesce(parse_iso_utc(J.get("p", "$.timestamp")), parse_iso_utc(F.col("timestamp")))
     return e.select(
         "run_id",
@@ -54,12 +58,13 @@ def typed_events(run_logs: DataFrame) -> DataFrame:
         J.get("p", "$.tool_call_id").alias("tool_call_id"),
         J.get("p", "$.ttfb_seconds", "double").alias("ttfb_seconds"),
         J.get("p", "$.latency_seconds", "double").alias("latency_seconds"),
-    )
+        *(column.alias(name) for name, column in more.items()),
+    ).repartition("run_id").dropDuplicates(["run_id", "log", "seq"])
 
 
-def sequenced_feedback(run_logs: DataFrame) -> DataFrame:
+def sequenced_feedback(run_logs: DataFrame, **more: Column) -> DataFrame:
     """Feedback events with ``sort_time``, ``position``, stamped ``turn``/``node_id`` and payload fields."""
-    ev = typed_events(run_logs.where(F.col("log") == FEEDBACK)).withColumnRenamed("event_time", "sort_time")
+    ev = typed_events(run_logs.where(F.col("log") == FEEDBACK), **more).withColumnRenamed("event_time", "sort_time")
     by_seq = Window.partitionBy("run_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     by_time = Window.partitionBy("run_id").orderBy(F.col("sort_time").asc_nulls_last(), F.col("seq"))
     last_transition = F.last(
@@ -170,73 +175,36 @@ def split_by_node(run_logs: DataFrame) -> DataFrame:
 def conversation_timeline(run_logs: DataFrame) -> DataFrame:
     """Chat-style items per run: merged assistant messages, user messages and tool calls.
 
-    Consecutive bot fragments of one turn merge (first-byte and latency
-    metrics between them do not interrupt); any other event closes the
-    message.  A first-byte time waits for the next new assistant message or
-    tool call; the latest waiting value wins and is used once.
+    Consecutive bot fragments of one turn merge; only first-byte metrics may lie
+    between them.  Tool items are calls' starts, and ends whose start is missing.
+    A first-byte time waits for the next new assistant message or tool item; the
+    latest waiting value wins and is used once.
     """
-    s = sequenced_feedback(run_logs)
-    metric_types = ("rtf-ttfb-metric", "rtf-user-bot-latency")
-    sig = s.where(~F.col("type").isin(*metric_types))
-    w = Window.partitionBy("run_id").orderBy("position")
-    prev_type = F.lag("type").over(w)
-    prev_turn = F.lag("stamped_turn").over(w)
-    is_bot = F.col("type") == "rtf-bot-text"
-    bot_start = is_bot & ~(
-        F.coalesce(prev_type == "rtf-bot-text", F.lit(False)) & (F.col("stamped_turn") == prev_turn)
-    )
-    user_msg = (F.col("type") == "rtf-user-transcription") & (F.col("final") == F.lit(True))
-    tool = F.col("type") == "rtf-function-call-start"
-    sig = sig.select(
-        "run_id", "position", "type", "text", "function_name",
-        bot_start.alias("bot_start"), user_msg.alias("user_msg"), tool.alias("tool"),
-    )
-    starts = F.col("bot_start") | F.col("user_msg") | F.col("tool")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sig = sig.withColumn("item_no", F.sum(starts.cast("int")).over(running)).withColumn(
-        "consumer_no", F.sum((F.col("bot_start") | F.col("tool")).cast("int")).over(running)
-    )
-    member = F.col("user_msg") | F.col("tool") | (F.col("type") == "rtf-bot-text")
-    items = (
-        sig.where(member & (F.col("item_no") > 0))
-        .groupBy("run_id", "item_no")
-        .agg(
-            F.min_by(
-                F.when(F.col("tool"), "tool").when(F.col("user_msg"), "user").otherwise("assistant"), F.col("position")
-            ).alias("kind"),
-            F.min_by("consumer_no", F.col("position")).alias("consumer_no"),
-            F.array_sort(
-                F.collect_list(F.struct("position", F.when(F.col("tool"), F.col("function_name")).otherwise(F.col("text")).alias("t")))
-            ).alias("parts"),
-        )
-    )
-    items = items.select(
-        "run_id", "item_no", "kind", "consumer_no",
-        F.when(F.col("kind") == "assistant", F.array_join(F.transform("parts", lambda p: p["t"]), " "))
-        .otherwise(F.col("parts")[0]["t"])
-        .alias("text"),
-    )
-    # First-byte metrics: the consumer they attach to is the next one to start.
-    all_w = Window.partitionBy("run_id").orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flagged = s.select("run_id", "position", "type", "ttfb_seconds").join(
-        sig.select("run_id", "position", (F.col("bot_start") | F.col("tool")).alias("_cs")),
-        ["run_id", "position"],
-        "left",
-    )
-    flagged = flagged.withColumn("_seen", F.sum(F.coalesce(F.col("_cs"), F.lit(False)).cast("int")).over(all_w))
-    ttfb = (
-        flagged.where((F.col("type") == "rtf-ttfb-metric") & F.col("ttfb_seconds").isNotNull())
-        .groupBy("run_id", (F.col("_seen") + 1).alias("consumer_no"))
-        .agg(F.max_by(round_half_even(F.col("ttfb_seconds") * 1000, 0).cast("long"), F.col("position")).alias("ttfb_ms"))
-    )
-    out = items.join(ttfb, ["run_id", "consumer_no"], "left")
-    return out.select(
-        "run_id",
-        F.col("item_no").cast("int").alias("item_no"),
-        "kind",
-        "text",
-        F.when(F.col("kind") != "user", F.col("ttfb_ms")).alias("ttfb_ms"),
-    )
+    run = Window.partitionBy("run_id").orderBy("position")
+    before = run.rowsBetween(Window.unboundedPreceding, -1)
+    metric = F.col("type").eqNullSafe("rtf-ttfb-metric")
+    s = sequenced_feedback(run_logs).select("run_id", "position", "type", "stamped_turn", "text", "function_name", "tool_call_id", "final",
+                                            F.when(metric, round_half_even(F.col("ttfb_seconds") * 1000, 0).cast("long")).alias("_ttfb"))
+    started = F.min(F.when(F.col("type") == "rtf-function-call-start", F.col("position"))).over(Window.partitionBy("run_id", "tool_call_id"))
+    last = F.last(F.when(~metric, F.struct("type", "stamped_turn")), ignorenulls=True).over(before)
+    bot = F.col("type") == "rtf-bot-text"
+    goes_on = F.coalesce((last["type"] == "rtf-bot-text") & (last["stamped_turn"] == F.col("stamped_turn")), F.lit(False))
+    orphan = F.col("tool_call_id").isNull() | F.coalesce(started > F.col("position"), F.lit(True))
+    kind = (F.when(bot, "assistant")
+            .when((F.col("type") == "rtf-user-transcription") & F.col("final"), "user")
+            .when((F.col("type") == "rtf-function-call-start") | ((F.col("type") == "rtf-function-call-end") & orphan), "tool"))
+    s = s.withColumn("kind", kind).withColumn("new", F.col("kind").isNotNull() & ~(bot & goes_on))
+    takes = F.col("new") & (F.col("kind") != "user")
+    s = s.withColumn("item_no", F.sum(F.col("new").cast("int")).over(run)).withColumn(
+        "_taken", F.coalesce(F.sum(F.coalesce(takes, F.lit(False)).cast("int")).over(before), F.lit(0)))
+    # Metrics since the last item that took one share its number, and so does the item that takes the latest of them.
+    waiting = F.last("_ttfb", ignorenulls=True).over(Window.partitionBy("run_id", "_taken").orderBy("position"))
+    part = F.when(F.col("kind") == "tool", F.coalesce("function_name", F.lit("tool"))).otherwise(F.col("text"))
+    items = s.withColumn("ttfb_ms", F.when(takes, waiting)).where("kind IS NOT NULL").groupBy("run_id", "item_no").agg(
+        F.first("kind").alias("kind"), F.array_sort(F.collect_list(F.struct("position", part.alias("text")))).alias("parts"),
+        F.max("ttfb_ms").alias("ttfb_ms"))
+    text = F.when(F.col("kind") == "assistant", F.array_join(F.transform("parts", lambda p: p["text"]), " ")).otherwise(F.col("parts")[0]["text"])
+    return items.select("run_id", F.col("item_no").cast("int").alias("item_no"), "kind", text.alias("text"), "ttfb_ms")
 
 
 def tool_call_pairs(run_logs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import datetime as _dt
 import json
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -94,6 +94,31 @@ def render_prompts(
     return pairs.select("run_id", "definition_id", "node_id", _render_udf(now)(text, F.col("context")).alias("rendered_prompt"))
 
 
+def webhook_context(runs: DataFrame, workflows: DataFrame, files_url: str | None = None) -> DataFrame:
+    """Per run, the JSON context of webhook payloads.
+
+    It names the run, its workflow and campaign, and holds the call's time, contexts, usage
+    (as ``cost_info``) and annotations.  ``files_url`` is where recordings and transcripts
+    are served; only runs with a public access token get links to them.
+    """
+    wf = workflows.select(F.col("id").alias("workflow_id"), F.col("name").alias("workflow_name"))
+    parts = F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ss"), F.date_format("created_at", ".SSSSSS")
+    time = F.concat(parts[0], F.when(parts[1] == ".000000", "").otherwise(parts[1]), F.lit("+00:00"))
+
+    def held(column: str) -> Column:
+        return F.coalesce(J.parse(column), F.parse_json(F.lit("{}")))
+
+    def link(file: str) -> Column:
+        return F.concat(F.lit(files_url and files_url.rstrip("/")), F.lit("/"), F.col("public_access_token"), F.lit(f"/{file}")).alias(f"{file}_url")
+
+    fields = F.struct(
+        F.col("id").alias("workflow_run_id"), F.col("name").alias("workflow_run_name"), "workflow_id", "workflow_name", "campaign_id",
+        time.alias("call_time"), held("initial_context").alias("initial_context"), held("gathered_context").alias("gathered_context"),
+        held("usage_info").alias("cost_info"), held("annotations").alias("annotations"), link("recording"), link("transcript"))
+    return runs.join(wf, "workflow_id", "left").select(
+        "id", "workflow_id", "definition_id", "state", F.to_json(fields, {"ignoreNullFields": "false"}).alias("context"))
+
+
 DEFAULT_PAYLOAD = json.dumps({
     "workflow_run_id": "{{workflow_run_id}}",
     "initial_context": "{{initial_context}}",
@@ -103,11 +128,11 @@ DEFAULT_PAYLOAD = json.dumps({
 
 
 def build_webhook_outbox(
-    runs: DataFrame, workflows: DataFrame, definitions: DataFrame, now: _dt.datetime
+    runs: DataFrame, workflows: DataFrame, definitions: DataFrame, now: _dt.datetime, files_url: str | None = None
 ) -> DataFrame:
     """One request per completed run and enabled webhook node that has a URL."""
     chosen = resolve_run_definition(runs, workflows, definitions).select("run_id", F.col("definition_id").alias("resolved"))
-    ctx = run_context(runs.where(F.col("state") == "completed"), workflows).join(chosen, F.col("id") == F.col("run_id")).select(
+    ctx = webhook_context(runs.where(F.col("state") == "completed"), workflows, files_url).join(chosen, F.col("id") == F.col("run_id")).select(
         "run_id", F.coalesce("definition_id", "resolved").alias("definition_id"), "context"
     )
     hooks = graph_nodes(definitions).where(F.col("node_type") == "webhook").select(
