@@ -187,3 +187,43 @@ def test_filter_list_date_range_and_cost(spark, sf_dir):
     want = search_runs(runs, start="2026-01-10", end="2026-02-10", min_cost=0.01, sort_by="created_at",
                        descending=False, limit=30).collect()
     assert got and [r.id for r in got] == [r.id for r in want] and got[0].total == want[0].total
+
+
+def test_daylight_saving_follows_the_zone_database(spark):
+    """Also where a zone changes its standard time, and where winter is the exception."""
+    import zoneinfo
+
+    from pyspark.sql import functions as F
+
+    from voxframe.functions.time import daylight_rules, is_daylight
+
+    zones = ["Europe/Berlin", "Asia/Pyongyang", "Europe/Istanbul", "Africa/Casablanca", "Europe/Dublin", "America/Caracas", "Australia/Lord_Howe"]
+    rows = [(z, dt.datetime(2015, 1, 1) + dt.timedelta(hours=37 * i)) for z in zones for i in range(800)]
+    df = spark.createDataFrame(rows, "zone string, t timestamp").withColumn("year", F.year("t"))
+    got = df.join(daylight_rules(df, 2014, 2019), ["zone", "year"]).select("zone", "t", is_daylight("t").alias("dst")).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        assert r.dst == bool(r.t.replace(tzinfo=dt.timezone.utc).astimezone(zoneinfo.ZoneInfo(r.zone)).dst()), r
+
+
+def test_graphs_are_edited_by_path(spark):
+    """Made-up secrets: equal keys and values elsewhere in the node stay."""
+    from voxframe.operators import graphs as G
+
+    node = {"id": "1", "type": "qa", "qa_api_key": "abcdefgh", "data": {
+        "qa_api_key": "abcdefgh", "name": "abcdefgh", "more": {"qa_api_key": "abcdefgh"}, "invalid": True}}
+    graph = {"nodes": [node, {"id": "2", "type": "other", "data": {"x": None}}, "odd"], "edges": [{"source": "1", "target": "2", "data": {"label": "l", "hover": 1.5}}],
+             "viewport": {"zoom": 1}}
+    broken = {"nodes": [{"id": "1", "data": {"prompt": "{{ one } {{two}} {{three|x}}"}}], "edges": [{"source": "1", "target": "1"}]}
+    df = spark.createDataFrame([(1, 1, json.dumps(graph)), (2, 1, None), (3, 1, json.dumps(broken))], "id long, workflow_id long, workflow_json string")
+    masked = {r.definition_id: r for r in G.mask_secrets(df).collect()}
+    want = json.loads(json.dumps(graph))
+    want["nodes"][0]["data"]["qa_api_key"] = "****efgh"
+    assert json.loads(masked[1].masked_json) == want and masked[1].masked == 1 and masked[2].masked_json is None
+    clean = {r.definition_id: r for r in G.sanitize_definitions(df).collect()}
+    want = json.loads(json.dumps(graph))
+    want["nodes"][0]["data"] = {k: v for k, v in node["data"].items() if k in ("qa_api_key", "name")}
+    del want["edges"][0]["data"]["hover"]
+    assert json.loads(clean[1].workflow_json) == want and clean[1].dropped == 3
+    assert {r.variable for r in G.required_variables(df).collect()} == {"two"}
+    assert "source_id_missing" not in {r.reason for r in G.audit_workflow_graphs(df.where("id = 3")).collect()}

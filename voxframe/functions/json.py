@@ -8,6 +8,8 @@ inside whole-stage code generation.  Variant distinguishes an absent key
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -82,3 +84,19 @@ def string_map(v: str | Column, path: str = "$") -> Column:
 def to_text(v: str | Column) -> Column:
     """VARIANT -> compact JSON text."""
     return F.to_json(_c(v))
+
+
+def edit_object(v: Column, change: Callable[[Column, Column], Column], keep: Callable[[Column], Column] | None = None) -> Column:
+    """A VARIANT object with each value replaced by ``change(key, value)``, and only the keys that ``keep`` accepts.
+
+    Anything but an object stays as it is.  Edits nest, so a field deep in a tree is changed by its path.
+    """
+    fields = F.try_variant_get(v, "$", "map<string,variant>")
+    kept = F.map_filter(fields, lambda k, _: keep(k)) if keep else fields
+    return F.when(fields.isNotNull(), F.to_variant_object(F.transform_values(kept, change))).otherwise(v)
+
+
+def edit_list(v: Column, change: Callable[[Column], Column]) -> Column:
+    """A VARIANT array with each element replaced by ``change(element)``; anything but an array stays as it is."""
+    items = F.try_variant_get(v, "$", "array<variant>")
+    return F.when(items.isNotNull(), F.to_variant_object(F.transform(items, change))).otherwise(v)

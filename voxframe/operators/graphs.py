@@ -7,7 +7,9 @@ keyed by ``definition_id``, so all graphs are audited in one pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxframe.functions import json as J
@@ -74,16 +76,16 @@ def audit_workflow_graphs(definitions: DataFrame) -> DataFrame:
         F.when(n == 0, "no_start_node").otherwise(F.concat(F.lit("multiple_start_nodes:"), n.cast("string"))).alias("reason"),
     )
     # Node ids may repeat inside a broken graph; any node with the id counts.
-    types = nodes.groupBy("definition_id", "node_id").agg(F.first("node_type").alias("node_type"))
-    src = types.select("definition_id", F.col("node_id").alias("source"), F.col("node_type").alias("src_type"))
-    tgt = types.select("definition_id", F.col("node_id").alias("target"), F.col("node_type").alias("tgt_type"))
+    types = nodes.groupBy("definition_id", "node_id").agg(F.first("node_type", ignorenulls=True).alias("node_type"))
+    src, tgt = (types.select("definition_id", F.col("node_id").alias(end), F.col("node_type").alias(f"{end[:3]}_type"), F.lit(True).alias(f"has_{end}"))
+                for end in ("source", "target"))
     e = graph_edges(definitions).join(src, ["definition_id", "source"], "left").join(tgt, ["definition_id", "target"], "left")
     edge_id = F.coalesce(F.col("edge_id"), F.concat(F.col("source"), F.lit("->"), F.col("target")))
     reasons = F.array_compact(F.array(
-        F.when(F.col("src_type").isNull(), F.lit("source_id_missing")),
-        F.when(F.col("tgt_type").isNull(), F.lit("target_id_missing")),
-        F.when(F.col("src_type").isin(*NO_OUTGOING), F.concat(F.lit("source_max_outgoing_0:"), F.col("src_type"))),
-        F.when(F.col("tgt_type").isin(*NO_INCOMING), F.concat(F.lit("target_max_incoming_0:"), F.col("tgt_type"))),
+        F.when(F.col("has_source").isNull(), F.lit("source_id_missing")),
+        F.when(F.col("has_target").isNull(), F.lit("target_id_missing")),
+        F.when(F.col("sou_type").isin(*NO_OUTGOING), F.concat(F.lit("source_max_outgoing_0:"), F.col("sou_type"))),
+        F.when(F.col("tar_type").isin(*NO_INCOMING), F.concat(F.lit("target_max_incoming_0:"), F.col("tar_type"))),
     ))
     edge_rows = e.select(
         "definition_id", edge_id.alias("edge_id"), F.col("source").alias("source_id"), F.col("target").alias("target_id"),
@@ -141,7 +143,7 @@ def transition_violations(definitions: DataFrame) -> DataFrame:
     )
 
 
-PLACEHOLDER = r"\{\{\s*([^\s|}]+)\s*([|}])"
+PLACEHOLDER = r"\{\{\s*([^\s|}]+)\s*(\||\}\})"
 
 
 def required_variables(definitions: DataFrame) -> DataFrame:
@@ -158,7 +160,7 @@ def required_variables(definitions: DataFrame) -> DataFrame:
             F.regexp_extract_all("t", F.lit(PLACEHOLDER), 2).alias("end"),
         ).alias("m"),
     ).select("definition_id", F.explode("m").alias("m"))
-    keep = (F.col("m.end") == "}") & ~F.col("m.name").contains(".") & ~F.col("m.name").isin(*SYSTEM_VARIABLES)
+    keep = (F.col("m.end") == "}}") & ~F.col("m.name").contains(".") & ~F.col("m.name").isin(*SYSTEM_VARIABLES)
     return found.where(keep).select("definition_id", F.col("m.name").alias("variable")).distinct()
 
 
@@ -188,51 +190,39 @@ def mask_value(v):
     return F.when(n > 4, F.concat(F.repeat(F.lit("*"), n - 4), F.substring(v, -4, 4))).otherwise(F.repeat(F.lit("*"), n))
 
 
+def _by_type(keys: dict[str, tuple[str, ...]]) -> Column:
+    return F.create_map(*[x for kind, own in keys.items() for x in (F.lit(kind), F.array(*map(F.lit, own)))])
+
+
+def _edit_data(v: Column, change: Callable[[Column, Column], Column]) -> Column:
+    """A node or edge with its ``data`` replaced by ``change(node, data)``."""
+    return J.edit_object(v, lambda key, value: F.when(key == "data", change(v, value)).otherwise(value))
+
+
 def mask_secrets(definitions: DataFrame, fields: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Export copy of each graph with secret values starred except their last four characters.
 
-    The graph is rebuilt from its exploded nodes: node objects of a type with
-    secret keys get those keys replaced inside ``data``; everything else is
-    re-emitted unchanged as JSON.
+    Only the named keys in the ``data`` of nodes of their type change.
     """
-    fields = fields or DEFAULT_SECRET_FIELDS
+    keys = _by_type(fields or DEFAULT_SECRET_FIELDS)
+
+    def secret(node: Column, key: Column, value: Column) -> Column:
+        named = F.array_contains(F.element_at(keys, J.get(node, "$.type")), key)
+        return F.coalesce(named & J.is_string(value, "$") & (F.length(J.get(value, "$")) > 0), F.lit(False))
+
+    def masked(node: Column) -> Column:
+        return _edit_data(node, lambda n, data: J.edit_object(
+            data, lambda k, v: F.when(secret(n, k, v), mask_value(J.get(v, "$")).cast("variant")).otherwise(v)))
+
+    def count(node: Column) -> Column:
+        data = F.try_variant_get(node, "$.data", "map<string,variant>")
+        return F.coalesce(F.size(F.map_keys(F.map_filter(data, lambda k, v: secret(node, k, v)))), F.lit(0))
+
     d = parsed_definitions(definitions)
-    nodes = d.select("definition_id", F.posexplode(F.try_variant_get("j", "$.nodes", "array<variant>")).alias("pos", "n"))
-    return _mask_secrets_rows(d, nodes, fields)
-
-
-def _mask_secrets_rows(d: DataFrame, nodes: DataFrame, fields) -> DataFrame:
-    """Rebuild ``workflow_json`` with masked node values (JSON text surgery per node)."""
-    ntype = J.get("n", "$.type")
-    node_json = J.to_text("n")
-    count = F.lit(0)
-    for node_type, keys in fields.items():
-        for key in keys:
-            val = J.get("n", f"$.data.{key}")
-            hit = (ntype == node_type) & J.is_string("n", f"$.data.{key}") & (F.length(val) > 0)
-            count = count + F.when(hit, 1).otherwise(0)
-            # Replace the value inside the node's own compact JSON text; to_json
-            # escapes strings the same way for the old and the new value.
-            old = F.to_json(F.struct(val.alias("v"))).substr(F.lit(6), F.length(F.to_json(F.struct(val.alias("v")))) - 6)
-            new = F.to_json(F.struct(mask_value(val).alias("v"))).substr(
-                F.lit(6), F.length(F.to_json(F.struct(mask_value(val).alias("v")))) - 6)
-            pattern = F.concat(F.lit('"' + key + '":'), old)
-            node_json = F.when(hit, F.replace(node_json, pattern, F.concat(F.lit('"' + key + '":'), new))).otherwise(node_json)
-    per_node = nodes.select("definition_id", "pos", node_json.alias("node_json"), count.alias("masked"))
-    agg = per_node.groupBy("definition_id").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "node_json"))), lambda s: s["node_json"]), ",").alias("nodes_json"),
-        F.sum("masked").cast("int").alias("masked"),
-    )
-    base = d.select("definition_id", J.to_text("j").alias("orig"), "j")
-    out = base.join(agg, "definition_id", "left")
-    rest = F.to_json(F.map_filter(F.try_variant_get("j", "$", "map<string,variant>"), lambda k, _v: k != "nodes"))
-    rebuilt = F.when(
-        F.col("nodes_json").isNull(), F.col("orig")
-    ).otherwise(
-        F.concat(F.lit('{"nodes":['), F.col("nodes_json"), F.lit("]"),
-                 F.when(rest == "{}", F.lit("}")).otherwise(F.concat(F.lit(","), F.substring(rest, 2, 1 << 30))))
-    )
-    return out.select("definition_id", rebuilt.alias("masked_json"), F.coalesce("masked", F.lit(0)).cast("int").alias("masked"))
+    graph = J.edit_object(F.col("j"), lambda key, value: F.when(key == "nodes", J.edit_list(value, masked)).otherwise(value))
+    counts = F.transform(F.try_variant_get("j", "$.nodes", "array<variant>"), count)
+    total = F.aggregate(counts, F.lit(0), lambda a, b: a + F.greatest(b, F.lit(0)))
+    return d.select("definition_id", J.to_text(graph).alias("masked_json"), F.coalesce(total, F.lit(0)).alias("masked"))
 
 
 # Data keys each node and edge type may carry; anything else is dropped on save.
@@ -251,29 +241,29 @@ ALLOWED_NODE_KEYS = {
 ALLOWED_EDGE_KEYS = ("label", "condition", "transition_mode", "transition_speech")
 
 
-def sanitize_definitions(definitions: DataFrame, node_keys=None, edge_keys=None) -> DataFrame:
-    """Per definition and node or edge: the data keys its type does not allow (they are dropped on save).
+def sanitize_definitions(
+    definitions: DataFrame, node_keys: dict[str, tuple[str, ...]] | None = None, edge_keys: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Each graph as it is saved: without the data keys that a node's or edge's type doesn't know.
 
-    Unknown node types pass through untouched.
+    ``workflow_json`` is the whole graph and ``dropped`` the number of keys taken out.  Nodes of
+    unknown types, and everything outside ``data``, stay as they are.
     """
-    node_keys = node_keys or ALLOWED_NODE_KEYS
-    edge_keys = edge_keys or ALLOWED_EDGE_KEYS
-    allowed = F.create_map(*[x for t, ks in node_keys.items() for x in (F.lit(t), F.array(*[F.lit(k) for k in ks]))])
-    n = graph_nodes(definitions).select(
-        "definition_id", F.lit("node").alias("element"), "node_id", "node_type",
-        F.map_keys(F.try_variant_get("data", "$", "map<string,variant>")).alias("keys"),
-    )
-    n = n.withColumn("allowed", F.element_at(allowed, F.col("node_type"))).where(F.col("allowed").isNotNull())
-    n = n.select("definition_id", "element", F.col("node_id").alias("element_id"), F.col("node_type").alias("element_type"),
-                 F.array_sort(F.array_except("keys", "allowed")).alias("dropped_keys"),
-                 F.array_sort(F.array_intersect("keys", "allowed")).alias("kept_keys"))
-    e = graph_edges(definitions).select(
-        "definition_id", F.lit("edge").alias("element"), F.coalesce("edge_id", F.concat("source", F.lit("->"), "target")).alias("element_id"),
-        F.lit("edge").alias("element_type"),
-        F.map_keys(F.try_variant_get("data", "$", "map<string,variant>")).alias("keys"),
-    )
-    ek = F.array(*[F.lit(k) for k in edge_keys])
-    e = e.select("definition_id", "element", "element_id", "element_type",
-                 F.array_sort(F.array_except("keys", ek)).alias("dropped_keys"),
-                 F.array_sort(F.array_intersect("keys", ek)).alias("kept_keys"))
-    return n.unionByName(e)
+    by_type, on_edges = _by_type(node_keys or ALLOWED_NODE_KEYS), F.array(*map(F.lit, edge_keys or ALLOWED_EDGE_KEYS))
+    allowed = {"nodes": lambda node: F.element_at(by_type, J.get(node, "$.type")), "edges": lambda edge: on_edges}
+
+    def clean(part: str) -> Callable[[Column], Column]:
+        def known(element: Column, key: Column) -> Column:
+            return F.coalesce(F.array_contains(allowed[part](element), key), F.lit(True))
+
+        return lambda element: _edit_data(element, lambda e, data: J.edit_object(data, lambda k, v: v, keep=lambda k: known(e, k)))
+
+    def keys(graph: Column) -> Column:
+        data = [F.coalesce(F.try_variant_get(graph, f"$.{part}", "array<variant>"), F.array().cast("array<variant>")) for part in allowed]
+        sizes = F.transform(F.concat(*data), lambda e: F.coalesce(F.size(F.map_keys(F.try_variant_get(e, "$.data", "map<string,variant>"))), F.lit(0)))
+        return F.aggregate(sizes, F.lit(0), lambda a, b: a + F.greatest(b, F.lit(0)))
+
+    graph = J.edit_object(F.col("j"), lambda key, value: F.when(key == "nodes", J.edit_list(value, clean("nodes"))).when(
+        key == "edges", J.edit_list(value, clean("edges"))).otherwise(value))
+    d = parsed_definitions(definitions).withColumn("clean", graph)
+    return d.select("definition_id", "workflow_id", J.to_text("clean").alias("workflow_json"), (keys(F.col("j")) - keys(F.col("clean"))).alias("dropped"))

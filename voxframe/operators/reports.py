@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxframe.functions import json as J
-from voxframe.functions.time import local_date, local_wallclock, utc_offset_seconds, valid_zone
+from voxframe.functions.time import daylight_rules, is_daylight, local_date, local_wallclock, utc_offset_seconds, valid_zone
 from voxframe.operators.runs import parsed_runs, report_fields
 from voxframe.functions.numbers import round_half_even
 
@@ -182,24 +182,17 @@ def _offset_text(seconds):
 
 
 def local_call_times(runs: DataFrame, workflows: DataFrame, organizations: DataFrame) -> DataFrame:
-    """Start time of each run in its organization's zone, with DST flag and UTC offset.
-
-    Daylight saving is in effect when the offset at the instant exceeds the
-    smaller of the zone's offsets on 1 January and 1 July of that year (the
-    standard offset in both hemispheres).
-    """
+    """Start time of each run in its organization's zone, with DST flag and UTC offset."""
     owners = workflows.select(F.col("id").alias("workflow_id"), "organization_id")
-    r = runs.join(owners, "workflow_id", "inner").join(organization_zones(organizations), "organization_id", "inner")
-    year = F.year("created_at")
-    jan = F.make_timestamp(year, F.lit(1), F.lit(1), F.lit(12), F.lit(0), F.lit(0))
-    jul = F.make_timestamp(year, F.lit(7), F.lit(1), F.lit(12), F.lit(0), F.lit(0))
+    zones = organization_zones(organizations)
+    r = runs.join(owners, "workflow_id", "inner").join(zones, "organization_id", "inner").withColumn("year", F.year("created_at"))
+    r = r.join(daylight_rules(zones), ["zone", "year"], "left")
     off = utc_offset_seconds("created_at", "zone")
-    std = F.least(utc_offset_seconds(jan, "zone"), utc_offset_seconds(jul, "zone"))
     return r.select(
         F.col("id").alias("run_id"),
         "zone",
         local_wallclock("created_at", "zone").cast("timestamp_ntz").alias("local_time"),
-        (off > std).alias("is_dst"),
+        is_daylight("created_at").alias("is_dst"),
         _offset_text(off).alias("offset"),
     )
 
@@ -260,14 +253,11 @@ def convert_times(df: DataFrame, ts_col: str, from_zone: str, to_zone: str) -> D
     """
     src, dst = valid_zone(F.lit(from_zone)), valid_zone(F.lit(to_zone))
     instant = F.to_utc_timestamp(F.col(ts_col), src)
-    year = F.year(instant)
-    jan = F.make_timestamp(year, F.lit(1), F.lit(1), F.lit(12), F.lit(0), F.lit(0))
-    jul = F.make_timestamp(year, F.lit(7), F.lit(1), F.lit(12), F.lit(0), F.lit(0))
-    off_dst = utc_offset_seconds(instant, dst)
-    change = off_dst - utc_offset_seconds(instant, src)
-    std = F.least(utc_offset_seconds(jan, dst), utc_offset_seconds(jul, dst))
-    return df.select("*", local_wallclock(instant, dst).cast("timestamp_ntz").alias("converted"),
-                     (off_dst > std).alias("is_dst"), _offset_text(change).alias("offset_change"))
+    change = utc_offset_seconds(instant, dst) - utc_offset_seconds(instant, src)
+    rules = daylight_rules(df.sparkSession.range(1).select(dst.alias("zone"))).select(F.col("year").alias("_year"), F.col("changes").alias("_changes"))
+    return df.join(rules, F.year(instant) == F.col("_year"), "left").select(
+        *df.columns, local_wallclock(instant, dst).cast("timestamp_ntz").alias("converted"),
+        is_daylight(instant, "_changes").alias("is_dst"), _offset_text(change).alias("offset_change"))
 
 
 def hourly_call_volume(runs: DataFrame, workflows: DataFrame, organizations: DataFrame, run_logs: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ edges AS (
   SELECT definition_id, data ->> '$.prompt' AS t FROM nodes UNION ALL
   SELECT definition_id, data ->> '$.greeting' FROM nodes UNION ALL
   SELECT definition_id, data ->> '$.transition_speech' FROM edges),
-m AS (SELECT definition_id, unnest(regexp_extract_all(t, '\{\{\s*([^\s|}]+)\s*([|}])', 1)) AS name,
-             unnest(regexp_extract_all(t, '\{\{\s*([^\s|}]+)\s*([|}])', 2)) AS term
+m AS (SELECT definition_id, unnest(regexp_extract_all(t, '\{\{\s*([^\s|}]+)\s*(\||\}\})', 1)) AS name,
+             unnest(regexp_extract_all(t, '\{\{\s*([^\s|}]+)\s*(\||\}\})', 2)) AS term
       FROM texts WHERE t IS NOT NULL)
 SELECT DISTINCT definition_id, name AS variable FROM m
-WHERE term = '}' AND NOT contains(name, '.') AND name NOT IN ('campaign_id', 'provider', 'source_uuid')
+WHERE term = '}}' AND NOT contains(name, '.') AND name NOT IN ('campaign_id', 'provider', 'source_uuid')
