@@ -131,10 +131,16 @@ class BatchEncoder(Encoder):
         starts[offsets[:-1][offsets[:-1] < len(kind)]] = True
         inside = kind != _SPACE
         ends = np.append(starts[1:], True)[inside]
-        tokens, lower = self._byte[lower[inside]], lower[inside]
-        tokens[ends] = self._last[lower[ends]]
-        last = np.flatnonzero(ends)
-        ids, counts = self._merged_words(tokens, np.diff(last, prepend=-1))
+        # Each different word is merged once, and its ids are copied to all places where it stands.
+        bounds = np.concatenate(([0], np.flatnonzero(ends) + 1)).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(lower[inside])]).dictionary_encode()
+        which, (letters, bounds) = words.indices.to_numpy(), text_buffer(words.dictionary)
+        tokens, last = self._byte[letters], bounds[1:] - 1
+        tokens[last] = self._last[letters[last]]
+        ids, counts = self._merged_words(tokens, np.diff(bounds))
+        begins, counts = (np.cumsum(counts) - counts)[which], counts[which]
+        shift = np.repeat(begins - (np.cumsum(counts) - counts), counts)
+        ids = ids[np.arange(len(shift)) + shift]
         first_word = np.searchsorted(np.flatnonzero(starts & inside), offsets)
         bounds = (4 * np.concatenate(([0], np.cumsum(counts)))[first_word]).astype(np.int32)
         return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
