@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxframe.llm.sampling import hashed_sample
@@ -220,15 +220,14 @@ class Model:
         return out
 
 
-def _evidence(counts: np.ndarray, toxic: int, clean: int) -> np.ndarray:
-    """How surely each bucket speaks for toxic (above 0) or clean documents (below 0): the end of its log-odds nearer to 0.
+def _evidence(t: Column, c: Column, toxic: int, clean: int) -> Column:
+    """How surely a bucket speaks for toxic (above 0) or clean documents (below 0): the end of its log-odds nearer to 0.
 
     Words that are only somewhat commoner in one kind, such as those of a language with more toxic documents, say nothing.
     """
-    t, c = counts[..., 0], counts[..., 1]
-    odds = np.log((t + 0.5) / (toxic + 1)) - np.log((c + 0.5) / (clean + 1))
-    sure = np.abs(odds) - 3 * np.sqrt(1 / (t + 0.5) + 1 / (c + 0.5))
-    return np.where(counts.any(axis=-1) & (sure > 0) & (np.abs(odds) > 1.5), np.sign(odds) * sure, 0).astype(np.float32)
+    odds = F.log((t + 0.5) / (toxic + 1)) - F.log((c + 0.5) / (clean + 1))
+    sure = F.abs(odds) - 3 * F.sqrt(1 / (t + 0.5) + 1 / (c + 0.5))
+    return F.when((sure > 0) & (F.abs(odds) > 1.5), F.signum(odds) * sure)
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -258,16 +257,13 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
         yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(total.reshape(-1, 2)[at, j]) for j in (0, 1))],
                                          ["at", "toxic", "clean"])
 
-    rows = sample.mapInArrow(count, "at long, toxic long, clean long").groupBy("at").agg(F.sum("toxic"), F.sum("clean"))
-    found = rows.toPandas().to_numpy(np.int64)
-    counts = np.zeros((INPUTS * _BUCKETS, 2))
-    counts[found[:, 0]] = found[:, 1:]
     sizes = {r.y: r["count"] for r in sample.groupBy("y").count().collect()}
-    evidence = _evidence(counts.reshape(INPUTS, _BUCKETS, 2), sizes.get(True, 0), sizes.get(False, 0))
-    telling = np.flatnonzero(evidence)
-    telling = telling[np.argsort(np.abs(evidence.flat[telling]), kind="stable")]
-    vocabulary = np.zeros(evidence.shape, dtype=np.int32)
-    vocabulary.flat[telling] = np.arange(1, len(telling) + 1)
+    counts = sample.mapInArrow(count, "at long, toxic long, clean long").groupBy("at").agg(F.sum("toxic").alias("t"), F.sum("clean").alias("c"))
+    evidence = _evidence(F.col("t"), F.col("c"), sizes.get(True, 0), sizes.get(False, 0))
+    telling = counts.select("at", evidence.alias("evidence")).where("evidence IS NOT NULL").toPandas()
+    telling = telling.iloc[np.lexsort((telling["at"], telling["evidence"].abs()))]
+    vocabulary = np.zeros((INPUTS, _BUCKETS), dtype=np.int32)
+    vocabulary.flat[telling["at"].to_numpy(np.int64)] = np.arange(1, len(telling) + 1)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -288,7 +284,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     # Sorted, so that the model doesn't depend on how the rows were dealt.
     found = sample.mapInArrow(windows, "document long, x binary, y boolean").toPandas().sort_values(["document", "x"])
     ids = np.frombuffer(b"".join(found["x"]) + bytes(4 * WINDOW * INPUTS), dtype="<i4").reshape(-1, WINDOW, INPUTS)
-    network = Network(evidence.flat[telling])
+    network = Network(telling["evidence"].to_numpy(np.float64))
     network.train(ids, np.append(found["document"].to_numpy(np.int64), 0), np.append(found["y"].to_numpy(bool), False))
     return Model(vocabulary, network)
 
