@@ -2,7 +2,10 @@
 
 Each stage takes the session, the documents that the stage before kept, and
 the folder of tables, and returns documents again; the last returns the pieces
-of the packed sequences.
+of the packed sequences.  Null and blank texts are kept: they are no toxic text,
+and copies of each other like any equal texts.  Rows that repeat a text or an id
+are documents of their own until a stage finds them to be copies.  An empty table
+passes all stages and gives no pieces.
 """
 
 from __future__ import annotations
@@ -34,10 +37,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials masked in the text."""
-    found = secrets.find_secrets(docs, secrets.learn_formats(docs), into="_spans")
-    masked = secrets.mask(found, spans_column="_spans")
-    return masked.withColumn(
-        "n_chars", F.when(F.size("_spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).drop("_spans")
+    masked = secrets.mask(docs, secrets.learn_formats(docs), into="_masked")
+    if "n_chars" in docs.columns:
+        masked = masked.withColumn("n_chars", F.when(F.col("_masked") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+    return masked.drop("_masked")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

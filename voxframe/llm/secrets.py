@@ -15,7 +15,7 @@ import re
 import string
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pandas as pd
@@ -231,22 +231,28 @@ def joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def mask(docs: DataFrame, text_column: str = "text", spans_column: str = "spans", by: str = "[secret]") -> DataFrame:
-    """``docs`` with each span of the text replaced; overlapping spans become one."""
+def _replaced(text: str, spans: Iterable[tuple[int, int]], by: str) -> str:
+    parts, at = [], 0
+    for start, end in spans:
+        if start >= at:
+            parts += [text[at:start], by]
+        at = max(at, end)
+    return "".join(parts) + text[at:]
 
-    @F.pandas_udf("string")
-    def masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        out = []
-        for text, found in zip(texts, spans):
-            if text is None or found is None or not len(found):
-                out.append(text)
-                continue
-            parts, at = [], 0
-            for s in found:
-                if s["start"] >= at:
-                    parts += [text[at : s["start"]], by]
-                at = max(at, s["end"])
-            out.append("".join(parts) + text[at:])
-        return pd.Series(out, dtype=object)
-
-    return docs.withColumn(text_column, masked(F.col(text_column), F.col(spans_column)))
+
+def mask(docs: DataFrame, model: FormatModel, text_column: str = "text", by: str = "[secret]", into: str = "masked") -> DataFrame:
+    """``docs`` with each credential in the text replaced, and their number in the column ``into``.
+
+    Overlapping credentials become one.  Null texts stay null.  Finding and replacing
+    share one pass, so a task needs one Python process.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("struct<text:string,n:int>")
+    def masked(texts: pd.Series) -> pd.DataFrame:
+        found = [shared.value.spans(text or "") for text in texts]
+        return pd.DataFrame({"text": [_replaced(t, (s[1:] for s in spans), by) if spans else t for t, spans in zip(texts, found)],
+                             "n": [len(spans) for spans in found]})
+
+    done = docs.withColumn(into, masked(F.col(text_column)))
+    return done.withColumns({text_column: F.col(into)["text"], into: F.col(into)["n"]})
