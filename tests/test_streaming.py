@@ -248,6 +248,35 @@ def test_idle_sessions_close_after_an_hour(spark):
     assert got == [(1, base + dt.timedelta(minutes=20)), (2, base + dt.timedelta(minutes=100))]
 
 
+def test_live_idle_campaigns_equal_the_batch_result(spark, tmp_path):
+    """Made-up campaigns: one idle, one with an attempt still queued, one paused; then ticks that close the sessions."""
+    import datetime as dt
+
+    from voxframe.sources.tables import SCHEMAS
+
+    base, now = dt.datetime(2026, 1, 1, 8), dt.datetime(2026, 1, 1, 12, 0, 30)
+
+    def table(name: str, rows: list[dict]):
+        df = spark.createDataFrame([tuple(r.get(f.name) for f in SCHEMAS[name].fields) for r in rows], SCHEMAS[name])
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+        return df
+
+    campaigns = table("campaigns", [{"id": i, "state": s, "started_at": base} for i, s in ((1, "running"), (2, "running"), (3, "paused"))])
+    queue = table("queued_runs", [{"id": i, "campaign_id": c, "state": s, "created_at": base + dt.timedelta(minutes=i)}
+                                  for i, (c, s) in enumerate([(1, "processed"), (1, "failed"), (2, "queued"), (3, "processed")])])
+    runs, logs = table("runs", []), table("run_logs", [])
+    want = K.detect_idle_campaigns(campaigns, queue, runs, logs, now)
+    land, work = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="stream-")
+    activity = queue.select("campaign_id", F.col("created_at").alias("ts"))
+    ticks = [spark.createDataFrame([(None, base + dt.timedelta(hours=h))], activity.schema) for h in (5, 6)]
+    for i, part in enumerate([activity, *ticks]):
+        _land(part, land, f"drop{i}")
+        src = spark.readStream.schema(activity.schema).option("pathGlobFilter", "*.parquet").parquet(land)
+        jobs.start_idle_campaign_detection(src, str(tmp_path), f"{work}/idle", f"{work}/ck", now=F.lit(now)).awaitTermination()
+    got = spark.read.parquet(f"{work}/idle").select(*want.columns)
+    assert list(map(tuple, got.collect())) == list(map(tuple, want.collect())) and got.count() == 1
+
+
 def test_campaign_events_parse_as_a_stream(spark):
     from voxframe.operators.conversions import parse_campaign_events
 

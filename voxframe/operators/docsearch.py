@@ -1,11 +1,9 @@
 """Documentation pages: Markdown sections and field-weighted keyword search.
 
 Pages are split into sections (Markdown headings, or HTML ``<h1>``..``<h6>``
-for raw web pages); every field is tokenised into a postings table
-(page, field, term, count).  A query's de-duplicated terms are joined to the
-postings by term, so scoring touches only pages that share a term with the
-query; per-field counts are capped, weighted and summed with aggregates, and
-the best section per page is a ``max_by``.
+for raw web pages).  A stored index holds every term's score on every page and
+section, so texts are tokenised once, and a search reads only the partitions of
+its queries' terms.  The best section per page is a ``max_by``.
 """
 
 from __future__ import annotations
@@ -14,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxframe.functions.text import strip
+from voxframe.session import checkpoint_path
 
 # Words too common to rank on (matched case-insensitively).
 STOP_WORDS = (
@@ -97,54 +96,71 @@ def html_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return p.drop("text"), sections
 
 
-def _field_hits(terms: DataFrame, docs: DataFrame, keys: list[str], fields) -> DataFrame:
-    """Per (query, doc keys, term): capped and weighted counts summed over ``fields``."""
-    parts = []
-    for field, weight, cap in fields:
-        if field not in docs.columns:
-            continue
-        post = docs.select(*keys, F.explode(tokens(F.col(field))).alias("term")).groupBy(*keys, "term").count()
-        parts.append(post.select(*keys, "term", (F.least(F.col("count"), F.lit(cap)) * weight).alias("s")))
-    post = parts[0]
-    for p in parts[1:]:
-        post = post.unionByName(p)
-    return terms.join(post, "term").groupBy("query_id", *keys, "term").agg(F.sum("s").alias("s"))
+def _postings(rows: DataFrame, keys: list[str], fields: tuple) -> DataFrame:
+    """Each row's terms with their capped and weighted counts summed over ``fields``, from one pass over the rows."""
+    held = [(field, weight, cap) for field, weight, cap in fields if field in rows.columns]
+    each = F.array(*(F.struct(F.lit(weight).alias("weight"), F.lit(cap).alias("cap"), tokens(F.col(field)).alias("terms")) for field, weight, cap in held))
+    found = rows.select(*keys, F.posexplode(each).alias("field", "f")).select(*keys, "field", "f.weight", "f.cap", F.explode("f.terms").alias("term"))
+    counts = found.groupBy(*keys, "field", "weight", "cap", "term").count()
+    return counts.groupBy(*keys, "term").agg(F.sum(F.least("count", "cap") * F.col("weight")).alias("s"))
 
 
-def keyword_search(queries: DataFrame, pages: DataFrame, sections: DataFrame, k: int = 5) -> DataFrame:
-    """Ranked pages per query with each page's best section (at most ``min(k, 25)`` hits)."""
-    k = min(k, MAX_HITS)
+def write_index(pages: DataFrame, sections: DataFrame, folder: str, buckets: int = 64) -> None:
+    """Write the search index of pages and their sections to the new folder ``folder``.
+
+    ``postings`` holds each term's score on each page (``section_no`` null) and section,
+    partitioned by a hash of the term, so a search reads only its terms' partitions.
+    ``pages`` and ``sections`` hold the normalised texts in which phrases are looked up.
+    """
+    postings = _postings(pages, ["page_id"], PAGE_FIELDS).withColumn("section_no", F.lit(None).cast("int")).unionByName(
+        _postings(sections, ["page_id", "section_no"], SECTION_FIELDS))
+    postings.withColumn("bucket", _bucket(F.col("term"), buckets)).repartition("bucket").write.partitionBy("bucket").parquet(f"{folder}/postings")
+    pages.select("page_id", "path", normalized(F.col("title")).alias("nt"), normalized(F.col("path")).alias("np"),
+                 F.lit(buckets).alias("buckets")).write.parquet(f"{folder}/pages")
+    sections.select("page_id", "section_no", "title", normalized(F.col("content")).alias("norm")).write.parquet(f"{folder}/sections")
+
+
+def _bucket(term: Column, buckets: int | Column) -> Column:
+    return F.pmod(F.hash(term), F.lit(buckets)).cast("int")
+
+
+def search_index(queries: DataFrame, folder: str, k: int = 5) -> DataFrame:
+    """Ranked pages per query with each page's best section (at most ``min(k, 25)`` hits), from a stored index."""
+    spark, k = queries.sparkSession, min(k, MAX_HITS)
+    pages, sections = (spark.read.parquet(f"{folder}/{name}") for name in ("pages", "sections"))
+    buckets = pages.select("buckets").first()
     q = queries.select("query_id", F.array_distinct(tokens(F.col("query_text"))).alias("terms"))
     q = q.where(F.size("terms") > 0).withColumn("phrase", F.array_join("terms", " "))
-    terms = q.select("query_id", F.explode("terms").alias("term"))
+    terms = q.select("query_id", F.explode("terms").alias("term")).withColumn("bucket", _bucket(F.col("term"), buckets[0] if buckets else 1))
+    hits = terms.join(spark.read.parquet(f"{folder}/postings"), ["bucket", "term"])
     # Sections: capped field counts, +4 per matched term, +6 for the phrase in the body.
-    sh = _field_hits(terms, sections, ["page_id", "section_no"], SECTION_FIELDS)
-    sec = sh.groupBy("query_id", "page_id", "section_no").agg(
-        (F.sum("s") + 4 * F.count_if(F.col("s") > 0)).alias("s")
-    )
-    sec = sec.join(sections.select("page_id", "section_no", normalized(F.col("content")).alias("norm")), ["page_id", "section_no"])
-    sec = sec.join(q.select("query_id", "phrase"), "query_id").withColumn(
+    sec = hits.where("section_no IS NOT NULL").groupBy("query_id", "page_id", "section_no").agg((F.sum("s") + 4 * F.count("*")).alias("s"))
+    sec = sec.join(sections, ["page_id", "section_no"]).join(q.select("query_id", "phrase"), "query_id").withColumn(
         "s", F.col("s") + F.when(F.col("norm").contains(F.col("phrase")), 6).otherwise(0)
     )
-    best = sec.where(F.col("s") > 0).groupBy("query_id", "page_id").agg(
-        F.max_by(F.struct("section_no", "norm"), F.struct(F.col("s"), -F.col("section_no"))).alias("best"),
+    best = sec.groupBy("query_id", "page_id").agg(
+        F.max_by(F.struct("section_no", "title", F.col("norm").contains(F.col("phrase")).alias("phrase")),
+                 F.struct(F.col("s"), -F.col("section_no"))).alias("best"),
         F.max("s").alias("section_score"),
     )
-    ph = _field_hits(terms, pages, ["page_id"], PAGE_FIELDS)
-    page = ph.groupBy("query_id", "page_id").agg(F.sum("s").alias("field_score"), F.count_if(F.col("s") > 0).alias("matched"))
-    scored = page.join(best, ["query_id", "page_id"], "full_outer").join(q.select("query_id", "phrase"), "query_id")
-    scored = scored.join(pages.select("page_id", "path", normalized(F.col("title")).alias("nt"),
-                                      normalized(F.col("path")).alias("np")), "page_id")
+    page = hits.where("section_no IS NULL").groupBy("query_id", "page_id").agg(F.sum("s").alias("field_score"), F.count("*").alias("matched"))
+    scored = page.join(best, ["query_id", "page_id"], "full_outer").join(q.select("query_id", "phrase"), "query_id").join(pages, "page_id")
     base = F.coalesce("field_score", F.lit(0)) + 8 * F.coalesce("matched", F.lit(0)) + F.coalesce("section_score", F.lit(0))
     bonus = (
         F.when(F.col("nt").contains(F.col("phrase")), 12)
         .when(F.col("np").contains(F.col("phrase")), 8)
-        .when(F.coalesce(F.col("best.norm").contains(F.col("phrase")), F.lit(False)), 4)
+        .when(F.coalesce(F.col("best.phrase"), F.lit(False)), 4)
         .otherwise(0)
     )
-    scored = scored.withColumn("score", base + bonus).where(F.col("score") > 0)
+    scored = scored.withColumn("score", base + bonus)
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("page_id"), F.col("path"))
     top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    titles = sections.select("page_id", F.col("section_no").alias("best_section_no"), F.col("title").alias("best_section"))
     return top.select("query_id", F.col("rank").cast("int").alias("rank"), "page_id", "path", F.col("score").cast("long").alias("score"),
-                      F.col("best.section_no").alias("best_section_no")).join(titles, ["page_id", "best_section_no"], "left")
+                      F.col("best.section_no").alias("best_section_no"), F.col("best.title").alias("best_section"))
+
+
+def keyword_search(queries: DataFrame, pages: DataFrame, sections: DataFrame, k: int = 5) -> DataFrame:
+    """:func:`search_index` over an index made for this search."""
+    folder = checkpoint_path(queries.sparkSession, "page-index")
+    write_index(pages, sections, folder)
+    return search_index(queries, folder, k)

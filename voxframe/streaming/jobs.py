@@ -18,7 +18,7 @@ job restartable without loss or double counting:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -149,19 +149,26 @@ def idle_sessions(activity: DataFrame, idle: str = "1 hour", delay: str = "10 mi
 
 
 def start_idle_campaign_detection(activity: DataFrame, tables_path: str, out: str, checkpoint: str,
-                                  trigger: dict | None = None) -> StreamingQuery:
-    """Append campaigns whose activity session closed while running with nothing queued or in flight."""
+                                  trigger: dict | None = None, now: Column | None = None) -> StreamingQuery:
+    """Append campaigns whose activity session closed while running with nothing queued or in flight.
+
+    Rows have the columns of ``detect_idle_campaigns``; idle seconds count up to ``now``, by
+    default the time at which the session is found closed.
+    """
 
     def check(closed: DataFrame, batch_id: int) -> None:
-        spark = closed.sparkSession
-        t = load_tables(spark, tables_path)
+        t = load_tables(closed.sparkSession, tables_path)
+        latest = closed.groupBy("campaign_id").agg(F.max("last_activity_at").alias("last_activity_at"))
         running = t.campaigns.where(F.col("state") == "running").select(F.col("id").alias("campaign_id"))
-        busy_q = t.queued_runs.where(F.col("state").isin("queued", "processing")).select("campaign_id")
-        busy_r = t.runs.where(F.col("state").isin("initialized", "running")).select("campaign_id")
-        idle = (closed.join(running, "campaign_id", "left_semi").join(busy_q, "campaign_id", "left_anti")
-                .join(busy_r, "campaign_id", "left_anti"))
-        latest = idle.groupBy("campaign_id").agg(F.max("last_activity_at").alias("last_activity_at"))
-        changelog.write_batch(latest, out, batch_id)
+        busy = t.runs.where(F.col("state").isin("initialized", "running")).select("campaign_id")
+        queue = t.queued_runs.join(latest, "campaign_id", "left_semi").groupBy("campaign_id").agg(
+            F.count("*").alias("total"), F.count_if(F.col("state") == "processed").alias("processed"),
+            F.count_if(F.col("state").isin("queued", "processing")).alias("open"))
+        idle = (latest.join(running, "campaign_id", "left_semi").join(busy, "campaign_id", "left_anti").join(queue, "campaign_id", "left")
+                .where(F.coalesce("open", F.lit(0)) == 0))
+        seconds = F.floor((F.unix_micros(now if now is not None else F.current_timestamp()) - F.unix_micros("last_activity_at")) / 1_000_000)
+        changelog.write_batch(idle.select("campaign_id", "last_activity_at", seconds.alias("idle_seconds"),
+                                          *(F.coalesce(c, F.lit(0)).alias(c) for c in ("total", "processed"))), out, batch_id)
 
     writer = idle_sessions(activity).writeStream.outputMode("append").foreachBatch(check).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
