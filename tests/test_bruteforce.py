@@ -121,6 +121,26 @@ def test_masking_changes_only_secret_values(spark, sf_dir):
         assert after == before and r.masked == changed
 
 
+def test_sanitizing_drops_only_unknown_data_keys(spark, sf_dir):
+    defs = load_tables(spark, sf_dir).definitions
+    original, rows = {r.id: r.workflow_json for r in defs.collect()}, G.sanitize_definitions(defs).collect()
+    assert len(rows) == len(original)
+    for r in rows:
+        try:
+            graph = json.loads(original[r.definition_id])
+        except (ValueError, TypeError):
+            assert r.workflow_json is None
+            continue
+        dropped = 0
+        for part in ("nodes", "edges"):
+            for element in graph.get(part) or []:
+                known = G.ALLOWED_EDGE_KEYS if part == "edges" else G.ALLOWED_NODE_KEYS.get(element.get("type"))
+                for key in [k for k in element.get("data") or {} if known is not None and k not in known]:
+                    del element["data"][key]
+                    dropped += 1
+        assert json.loads(r.workflow_json) == graph and r.dropped == dropped
+
+
 def _normalize(raw: str):
     s = raw.strip()
     scheme, _, rest = s.partition(":")
