@@ -265,6 +265,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     vocabulary = np.zeros((INPUTS, _BUCKETS), dtype=np.int32)
     vocabulary.flat[telling["at"].to_numpy(np.int64)] = np.arange(1, len(telling) + 1)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    width = "<i2" if len(telling) < 1 << 15 else "<i4"
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """All windows with any vector; the others are alike, and one stands for them in training."""
@@ -276,16 +277,20 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
                 some = found[np.minimum(begins + WINDOW, first[text + 1])] > found[begins]
                 begins, text = begins[some], text[some]
                 if len(begins):
-                    x = gather(inputs, begins, first[text + 1]).astype("<i4")
+                    x = gather(inputs, begins, first[text + 1]).astype(width)
                     yield pa.RecordBatch.from_arrays(
-                        [part.column(2).take(pa.array(text)), pa.array([w.tobytes() for w in x], pa.binary()), part.column(1).take(pa.array(text))],
-                        ["document", "x", "y"])
+                        [part.column(2).take(pa.array(text)), pa.array(begins - first[text]), pa.array([w.tobytes() for w in x], pa.binary()),
+                         part.column(1).take(pa.array(text))], ["document", "begin", "x", "y"])
 
+    found = sample.mapInArrow(windows, "document long, begin long, x binary, y boolean").toArrow().combine_chunks()
     # Sorted, so that the model doesn't depend on how the rows were dealt.
-    found = sample.mapInArrow(windows, "document long, x binary, y boolean").toPandas().sort_values(["document", "x"])
-    ids = np.frombuffer(b"".join(found["x"]) + bytes(4 * WINDOW * INPUTS), dtype="<i4").reshape(-1, WINDOW, INPUTS)
+    order = np.lexsort((found["begin"].to_numpy(), found["document"].to_numpy()))
+    document, toxic = found["document"].to_numpy()[order], found["y"].to_numpy()[order].astype(bool)
+    held = [np.frombuffer(c.buffers()[2], dtype=width)[: len(c) * WINDOW * INPUTS] for c in found["x"].chunks if len(c)]
+    ids = np.concatenate([*held, np.zeros(WINDOW * INPUTS, dtype=width)]).reshape(-1, WINDOW, INPUTS)[np.append(order, len(order))]
+    del found, held
     network = Network(telling["evidence"].to_numpy(np.float64))
-    network.train(ids, np.append(found["document"].to_numpy(np.int64), 0), np.append(found["y"].to_numpy(bool), False))
+    network.train(ids, np.append(document, 0), np.append(toxic, False))
     return Model(vocabulary, network)
 
 
