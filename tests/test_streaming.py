@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -291,3 +292,30 @@ def test_campaign_events_parse_as_a_stream(spark):
             .trigger(availableNow=True).start().awaitTermination()
     assert [(r.type, r.campaign_id, r.reason) for r in spark.read.parquet(f"{work}/good").collect()] == [("campaign_paused", 3, "breaker")]
     assert [r.reason for r in spark.read.parquet(f"{work}/bad").collect()] == ["unparsable"]
+
+
+def _write_tables(spark, folder, **tables):
+    """Made-up rows of the named tables, each written as a folder of two files; the other tables are not there."""
+    from voxframe.sources.tables import SCHEMAS
+
+    for name, rows in tables.items():
+        df = spark.createDataFrame([tuple(r.get(f.name) for f in SCHEMAS[name].fields) for r in rows], SCHEMAS[name])
+        df.repartition(2).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_usage_totals_read_runs_stored_as_a_folder(spark, tmp_path):
+    import datetime as dt
+
+    from voxframe.plans import streams
+
+    at = dt.datetime(2026, 1, 5)
+    fixed = {"organizations": [{"id": 1, "name": "a", "quota_enabled": False, "created_at": at}],
+             "workflows": [{"id": 1, "organization_id": 1, "name": "w"}],
+             "prices": [{"service": "llm", "provider": "default", "provider_rank": 0, "model": "default", "input_price": Decimal(1), "per_units": 1000}]}
+    runs = [{"id": i, "workflow_id": 1, "state": "completed", "is_completed": True, "created_at": at,
+             "usage_info": '{"call_duration_seconds": 60}', "gathered_context": "{}", "cost_info": "{}"} for i in range(6)]
+    _write_tables(spark, tmp_path / "some", runs=runs, **fixed)
+    _write_tables(spark, tmp_path / "none", runs=[], **fixed)
+    t = load_tables(spark, str(tmp_path / "some"))
+    _same(streams.stream_usage_totals(spark, str(tmp_path / "some")), B.usage_cycles(t.runs, t.workflows, t.organizations, t.prices))
+    assert streams.stream_usage_totals(spark, str(tmp_path / "none")).count() == 0

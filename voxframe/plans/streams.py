@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voxframe.operators import billing as B
 from voxframe.operators import campaigns as K
 from voxframe.session import checkpoint_path
 from voxframe.sources import load_tables
@@ -35,7 +36,11 @@ def stream_usage_totals(spark: SparkSession, path: str) -> DataFrame:
     root = checkpoint_path(spark, "usage-totals")
     q = jobs.start_usage_totals(read_stream(spark, path, "runs"), path, f"{root}/totals", f"{root}/checkpoint")
     q.awaitTermination()
-    return read_latest(spark, f"{root}/totals").drop("version")
+    totals = read_latest(spark, f"{root}/totals")
+    if totals is None:
+        t = load_tables(spark, path)
+        return B.usage_cycles(t.runs, t.workflows, t.organizations, t.prices).limit(0)
+    return totals.drop("version")
 
 
 def stream_retries(spark: SparkSession, path: str) -> DataFrame:

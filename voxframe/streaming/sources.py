@@ -11,10 +11,10 @@ def read_stream(spark: SparkSession, folder: str, table: str, glob: str | None =
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` arriving in ``folder`` with the table's declared schema.
 
-    ``glob`` filters file names (default ``<table>*.parquet``), so one landing
-    folder can hold several tables.
+    ``glob`` selects names in ``folder`` (default ``<table>*.parquet``), so one landing
+    folder can hold several tables.  A name may be a file or a folder of files.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", glob or f"{table}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{glob or f'{table}*.parquet'}")
