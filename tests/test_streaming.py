@@ -224,6 +224,29 @@ def test_live_call_usage_ends_with_the_marker(spark):
     assert seen == [[], [(1, "llm", None, 7)], [(1, "llm", None, 7)], [(1, "llm", None, 7), (2, "llm", None, 2)]]
 
 
+def test_live_call_usage_keeps_calls_of_one_state_apart(spark, monkeypatch):
+    """Made-up deltas of 40 calls that share a state: a drop ends the even calls, the next one the others."""
+    import datetime as dt
+
+    from voxframe.operators.usage_stream import COUNTERS, aggregate_usage
+    from voxframe.streaming import usage
+
+    monkeypatch.setattr(usage, "CALL_GROUPS", 1)
+    at, none = dt.datetime(2026, 1, 1, 9), [None] * (len(COUNTERS) - 1)
+    cols = "run_id long, ts timestamp, service string, processor string, model string, " + ", ".join(f"{c} long" for c in COUNTERS)
+    first = [(i, at, s, "p", None, i, *none) for i in range(40) for s in ("llm", "tts")] + [(i, at, None, None, None, None, *none) for i in range(0, 40, 2)]
+    then = [(i, at, "llm", "p", None, 1, *none) for i in range(1, 40, 2)] + [(i, at, None, None, None, None, *none) for i in range(1, 40, 2)]
+    land, work, seen = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="stream-"), []
+    for i, rows in enumerate((first, then)):
+        _land(spark.createDataFrame(rows, cols), land, f"drop{i}")
+        (usage.live_call_usage(spark.readStream.schema(cols).option("pathGlobFilter", "*.parquet").parquet(land)).writeStream.format("parquet")
+         .option("checkpointLocation", f"{work}/ck").option("path", f"{work}/out").trigger(availableNow=True).start().awaitTermination())
+        seen.append(spark.read.parquet(f"{work}/out").count())
+    want = aggregate_usage(spark.createDataFrame(first + then, cols))
+    got = spark.read.parquet(f"{work}/out").select(*want.columns)
+    assert seen == [40, 80] and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
 def test_idle_sessions_close_after_an_hour(spark):
     """Made-up activity: campaign 1 goes quiet, campaign 2 keeps busy until a later tick."""
     import datetime as dt

@@ -2,70 +2,72 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from voxframe.operators.usage_stream import COUNTERS
 from voxframe.streaming.state import keep_state_on_disk
 
 KEYS = ("service", "processor", "model")
-
-
-class CallUsage(StatefulProcessor):
-    """Adds up a call's deltas until its end marker comes, or none came for ``gap_s`` seconds."""
-
-    def __init__(self, gap_s: int, types: dict[str, str]):
-        self.gap_ms, self.types = gap_s * 1000, types
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.sums = handle.getMapState("sums", ", ".join(f"{k} string" for k in KEYS),
-                                       ", ".join(f"{c} {t}" for c, t in self.types.items()))
-        self.call = handle.getValueState("call", "last_ms long, ended boolean")
-
-    def _emit(self, key: tuple, sums: dict[tuple, list], at_ms: int) -> Iterator[pd.DataFrame]:
-        self.sums.clear()
-        if sums:
-            rows = [(key[0], *(k or None for k in keys), *values, pd.Timestamp(at_ms, unit="ms")) for keys, values in sums.items()]
-            yield pd.DataFrame(rows, columns=["run_id", *KEYS, *COUNTERS, "ended_at"])
-
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
-        frame = pd.concat(list(rows))
-        last_ms, ended = self.call.get() if self.call.exists() else (None, False)
-        if ended:  # a straggler of a call that has been emitted
-            return
-        if last_ms is None:
-            self.handle.registerTimer(int(frame["ms"].max()) + self.gap_ms)
-        ends, last_ms = bool(frame["service"].isna().any()), max(last_ms or 0, int(frame["ms"].max()))
-        usage = frame[frame["service"].notna()]
-        new = usage.fillna({k: "" for k in KEYS}).groupby(list(KEYS))[list(COUNTERS)].sum()
-        sums = {k: list(v) for k, v in self.sums.iterator()} if ends and self.call.exists() else {}
-        for keys, values in zip(new.index, new.itertuples(index=False)):
-            before = sums.get(keys) or (self.sums.getValue(keys) if not ends and self.sums.containsKey(keys) else [0] * len(COUNTERS))
-            sums[keys] = [int(a + b) if t == "bigint" else float(a + b) for a, b, t in zip(before, values, self.types.values())]
-        self.call.update((last_ms, ends))
-        if ends:
-            yield from self._emit(key, sums, last_ms)
-        else:
-            for keys, values in sums.items():
-                self.sums.updateValue(keys, tuple(values))
-
-    def handleExpiredTimer(self, key: tuple, timerValues: object, expiredTimerInfo: object) -> Iterator[pd.DataFrame]:
-        last_ms, ended = self.call.get()
-        due = last_ms + self.gap_ms
-        if due > timerValues.getCurrentWatermarkInMs():
-            self.handle.registerTimer(due)
-            return
-        self.call.clear()
-        if not ended:  # the end marker was lost
-            yield from self._emit(key, {tuple(k): list(v) for k, v in self.sums.iterator()}, last_ms)
-
-    def close(self) -> None:
-        pass
+# Calls share a state by a hash of their id, so that the cost of a state is paid once for many calls.
+# A stream must keep this number for as long as its checkpoint is used.
+CALL_GROUPS = 1024
+
+
+def _packed(rows: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_table(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _added_up(rows: pa.Table) -> pa.Table:
+    """One row per call and key, and one per call for its end markers."""
+    how = {c: "sum" for c in COUNTERS} | {"ms": "max", "emitted": "max"}
+    sums = rows.group_by(["call", "ended", *KEYS], use_threads=False).aggregate(list(how.items()))
+    return pa.table({c: sums[f"{c}_{how[c]}" if c in how else c] for c in rows.column_names})
+
+
+def _call_usage(gap_ms: int, types: dict[str, str]) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
+    """Adds up the deltas of a group's calls until a call's end marker comes, or none came for ``gap_ms``."""
+
+    def add(key: tuple, deltas: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        schema = pa.schema([("call", pa.string()), *((k, pa.string()) for k in KEYS), ("ended", pa.bool_()), ("emitted", pa.bool_()), ("ms", pa.int64()),
+                            *((c, pa.float64() if t == "double" else pa.int64()) for c, t in types.items())])
+        now = state.getCurrentWatermarkMs()
+        parts = [pa.ipc.open_stream(state.get[0]).read_all()] if state.exists else []
+        parts += [_added_up(pa.Table.from_pandas(d, schema, preserve_index=False)) for d in deltas if len(d)]
+        rows = _added_up(pa.concat_tables(parts))
+        call = pd.factorize(rows["call"].to_pandas(), use_na_sentinel=False)[0]
+
+        def most(column: str) -> np.ndarray:  # of each row's call
+            values = rows[column].to_numpy()
+            found = np.zeros(len(values), values.dtype)
+            np.maximum.at(found, call, values)
+            return found[call]
+
+        last, over, emitted, marker = most("ms"), most("ended"), most("emitted"), rows["ended"].to_numpy()
+        live = last + gap_ms > now
+        # Of an emitted call only the marker stays, so that stragglers are known.
+        keep = live & (~over | marker)
+        if keep.any():
+            held = rows.set_column(rows.column_names.index("ms"), "ms", pa.array(last))
+            held = held.set_column(rows.column_names.index("emitted"), "emitted", pa.array(over))
+            state.update((_packed(held.filter(pa.array(keep))),))
+            state.setTimeoutTimestamp(int(last[keep].min()) + gap_ms)
+        elif state.exists:
+            state.remove()
+        due = ~emitted & ~marker & (over | ~live)  # a call that is neither over nor live has lost its marker
+        if due.any():
+            yield rows.append_column("ended_ms", pa.array(last)).filter(pa.array(due)).select(["call", *KEYS, *COUNTERS, "ended_ms"]).to_pandas()
+
+    return add
 
 
 def live_call_usage(deltas: DataFrame, gap_s: int = 1800, delay: str = "10 minutes") -> DataFrame:
@@ -74,12 +76,18 @@ def live_call_usage(deltas: DataFrame, gap_s: int = 1800, delay: str = "10 minut
     ``deltas`` is a stream of ``run_id``, ``ts``, the three names and the counters'
     increments (null: 0); a null ``service`` marks the call's end.  A call without a
     delta for ``gap_s`` seconds of event time has ended too.  Deltas that arrive after
-    their call was emitted are dropped.  State holds one row a key of the open calls.
+    their call was emitted are dropped.  State holds one row a key of the open calls,
+    and one row a call for ``gap_s`` after its end.
     """
     keep_state_on_disk(deltas.sparkSession)
     types = {c: "double" if deltas.schema[c].dataType.simpleString() in ("double", "float") else "bigint" for c in COUNTERS}
     rows = deltas.withWatermark("ts", delay).select(
-        "run_id", "ts", F.unix_millis("ts").alias("ms"), *KEYS, *[F.coalesce(c, F.lit(0)).alias(c) for c in COUNTERS])
-    output = f"run_id {deltas.schema['run_id'].dataType.simpleString()}, {', '.join(f'{k} string' for k in KEYS)}, " \
-             f"{', '.join(f'{c} {t}' for c, t in types.items())}, ended_at timestamp"
-    return rows.groupBy("run_id").transformWithStateInPandas(CallUsage(gap_s, types), output, "Append", "EventTime")
+        F.pmod(F.xxhash64("run_id"), F.lit(CALL_GROUPS)).alias("calls"), "ts", F.col("run_id").cast("string").alias("call"),
+        F.coalesce(F.unix_millis("ts"), F.lit(0)).alias("ms"), F.col("service").isNull().alias("ended"), F.lit(False).alias("emitted"),
+        *[F.when(F.col("service").isNull(), "").otherwise(F.coalesce(k, F.lit(""))).alias(k) for k in KEYS],
+        *[F.coalesce(F.col(c).cast(t), F.lit(0).cast(t)).alias(c) for c, t in types.items()])
+    output = ", ".join(["call string", *(f"{k} string" for k in KEYS), *(f"{c} {t}" for c, t in types.items()), "ended_ms bigint"])
+    usage = rows.groupBy("calls").applyInPandasWithState(
+        _call_usage(gap_s * 1000, types), output, "held binary", "append", GroupStateTimeout.EventTimeTimeout)
+    return usage.select(F.col("call").cast(deltas.schema["run_id"].dataType).alias("run_id"), *[F.nullif(F.col(k), F.lit("")).alias(k) for k in KEYS],
+                        *COUNTERS, F.timestamp_millis("ended_ms").alias("ended_at"))
