@@ -530,27 +530,29 @@ def derive_call_tags(runs: DataFrame, run_logs: DataFrame, queued_runs: DataFram
         .select("run_id").distinct().withColumn("spoke", F.lit(True))
     )
     states = track_run_states(run_logs).select("run_id", F.col("tags").alias("carrier_tags"))
-    attempts = queued_runs.select(F.col("id").alias("queued_run_id"), "retry_count", "retry_reason")
-    r = runs.where(F.col("state") == "completed").select(
-        F.col("id").alias("run_id"), "queued_run_id", J.parse("gathered_context").alias("g")
-    )
-    r = r.join(spoke, "run_id", "left").join(states, "run_id", "left").join(attempts, "queued_run_id", "left")
     empty = F.array().cast("array<string>")
-    stored = F.coalesce(J.get("g", "$.call_tags", "array<string>"), empty)
-    disp = J.string_field("g", "$.call_disposition")
-    gm = F.coalesce(J.string_map("g"), F.create_map().cast("map<string,string>"))
-    tag_values = F.map_values(F.map_filter(gm, lambda k, v: k.startswith("tag_") & v.isNotNull() & (v != "")))
     retry = F.when(
         (F.col("retry_count") > 0) & F.col("retry_reason").isNotNull(),
         F.array(F.lit("retry"), F.concat(F.lit("retry_reason_"), F.col("retry_reason"))),
     ).otherwise(empty)
+    # The second key spreads runs without an attempt, which match nothing, over all tasks.
+    attempts = queued_runs.select(F.col("id").alias("queued_run_id"), F.when(F.col("id").isNotNull(), 0).alias("spread"), retry.alias("retry_tags"))
+    g = J.parse("gathered_context")
+    r = runs.where(F.col("state") == "completed").select(
+        F.col("id").alias("run_id"), "queued_run_id", F.when(F.col("queued_run_id").isNull(), F.hash("id")).otherwise(0).alias("spread"), g.alias("g"))
+    stored = F.coalesce(J.get("g", "$.call_tags", "array<string>"), empty)
+    disp = J.string_field("g", "$.call_disposition")
+    gm = F.coalesce(J.string_map("g"), F.create_map().cast("map<string,string>"))
+    tag_values = F.map_values(F.map_filter(gm, lambda k, v: k.startswith("tag_") & v.isNotNull() & (v != "")))
+    own = F.concat(stored, F.when(disp != "", F.array(disp)).otherwise(empty), tag_values)
+    # Only the tags go through the joins, not the whole context.
+    r = r.select("run_id", "queued_run_id", "spread", own.alias("own_tags"))
+    r = r.join(spoke, "run_id", "left").join(states, "run_id", "left").join(attempts, ["queued_run_id", "spread"], "left")
     tags = F.concat(
-        stored,
-        F.when(disp != "", F.array(disp)).otherwise(empty),
+        "own_tags",
         F.when(F.col("spoke"), F.array(F.lit("user_speech"))).otherwise(empty),
-        tag_values,
         F.coalesce("carrier_tags", empty),
-        retry,
+        F.coalesce("retry_tags", empty),
     )
     return r.select("run_id", F.array_sort(F.array_distinct(F.array_compact(tags))).alias("tags"))
 
