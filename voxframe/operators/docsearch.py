@@ -3,11 +3,18 @@
 Pages are split into sections (Markdown headings, or HTML ``<h1>``..``<h6>``
 for raw web pages).  A stored index holds every term's score on every page and
 section, so texts are tokenised once, and a search reads only the partitions of
-its queries' terms.  The best section per page is a ``max_by``.
+its queries' terms.  Pages lie in blocks.  A search scores each block on its own
+and shuffles only its best pages, never the pairs of a query and a section.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,67 +103,174 @@ def html_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return p.drop("text"), sections
 
 
-def _postings(rows: DataFrame, keys: list[str], fields: tuple) -> DataFrame:
-    """Each row's terms with their capped and weighted counts summed over ``fields``, from one pass over the rows."""
-    held = [(field, weight, cap) for field, weight, cap in fields if field in rows.columns]
-    each = F.array(*(F.struct(F.lit(weight).alias("weight"), F.lit(cap).alias("cap"), tokens(F.col(field)).alias("terms")) for field, weight, cap in held))
-    found = rows.select(*keys, F.posexplode(each).alias("field", "f")).select(*keys, "field", "f.weight", "f.cap", F.explode("f.terms").alias("term"))
-    counts = found.groupBy(*keys, "field", "weight", "cap", "term").count()
-    return counts.groupBy(*keys, "term").agg(F.sum(F.least("count", "cap") * F.col("weight")).alias("s"))
+def _texts(rows: DataFrame, section_no: Column, name: str, fields: tuple) -> DataFrame:
+    """Pages or sections with the normalised texts of ``fields``, in that order (empty where a column is missing)."""
+    held = [normalized(F.col(field)) if field in rows.columns else F.lit("") for field, _, _ in fields]
+    return rows.where("page_id IS NOT NULL").select("page_id", section_no.cast("int").alias("section_no"), F.col(name).alias("name"), F.array(*held).alias("fields"))
 
 
-def write_index(pages: DataFrame, sections: DataFrame, folder: str, buckets: int = 64) -> None:
+def write_index(pages: DataFrame, sections: DataFrame, folder: str, buckets: int = 64, block_chars: int = 16_000_000) -> None:
     """Write the search index of pages and their sections to the new folder ``folder``.
 
-    ``postings`` holds each term's score on each page (``section_no`` null) and section,
-    partitioned by a hash of the term, so a search reads only its terms' partitions.
-    ``pages`` and ``sections`` hold the normalised texts in which phrases are looked up.
+    ``texts`` holds the normalised texts of pages (``section_no`` null) and sections, in which phrases
+    are looked up.  Pages are dealt into blocks of about ``block_chars`` characters.  ``postings`` holds
+    each term's scores on a block's texts, partitioned by a hash of the term, so a search reads only its
+    terms' partitions.
     """
-    postings = _postings(pages, ["page_id"], PAGE_FIELDS).withColumn("section_no", F.lit(None).cast("int")).unionByName(
-        _postings(sections, ["page_id", "section_no"], SECTION_FIELDS))
-    postings.withColumn("bucket", _bucket(F.col("term"), buckets)).repartition("bucket").write.partitionBy("bucket").parquet(f"{folder}/postings")
-    pages.select("page_id", "path", normalized(F.col("title")).alias("nt"), normalized(F.col("path")).alias("np"),
-                 F.lit(buckets).alias("buckets")).write.parquet(f"{folder}/pages")
-    sections.select("page_id", "section_no", "title", normalized(F.col("content")).alias("norm")).write.parquet(f"{folder}/sections")
+    spark = pages.sparkSession
+    _texts(pages, F.lit(None), "path", PAGE_FIELDS).unionByName(_texts(sections, F.col("section_no"), "title", SECTION_FIELDS)).write.parquet(f"{folder}/texts")
+    texts = spark.read.parquet(f"{folder}/texts")
+    chars = texts.agg(F.sum(F.length(F.concat_ws("", "fields")))).first()[0] or 0
+    blocks = max(1, math.ceil(chars / block_chars))
+    spark.range(1).select(F.lit(buckets).alias("buckets"), F.lit(blocks).alias("blocks")).write.parquet(f"{folder}/layout")
+    postings = texts.drop("name").withColumn("block", _bucket(F.col("page_id"), blocks)).groupBy("block").applyInArrow(
+        _postings, "block int, term string, places array<int>, scores array<int>")
+    postings.withColumn("bucket", _bucket(F.col("term"), buckets)).write.partitionBy("bucket").parquet(f"{folder}/postings")
+
+
+def _bucket(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def _places(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each text of a block: its page's number, its section (-1: the page itself) and its place in that order."""
+    page = pd.factorize(texts["page_id"].to_pandas(), sort=True)[0].astype(np.int64)
+    section = pc.fill_null(texts["section_no"], -1).to_numpy().astype(np.int64)
+    return page, section, np.unique(page * (section.max() + 2) + section + 1, return_inverse=True)[1]
+
+
+def _postings(texts: pa.Table) -> pa.Table:
+    """A block's terms with the places of their texts and the capped and weighted counts, summed over the fields."""
+    texts = texts.combine_chunks()
+    _, section, place = _places(texts)
+    fields = PAGE_FIELDS + SECTION_FIELDS
+    size = pc.list_value_length(texts["fields"]).to_numpy()
+    field = _ranges(np.where(section < 0, 0, len(PAGE_FIELDS)), size)
+    words = pc.split_pattern(pc.list_flatten(texts["fields"]), " ").combine_chunks()
+    terms = pc.list_flatten(words).dictionary_encode()
+    of = pc.list_parent_indices(words).to_numpy()
+    places = int(place.max()) + 1
+    key = (terms.indices.to_numpy().astype(np.int64) * places + np.repeat(place, size)[of]) * len(fields) + field[of]
+    key, count = np.unique(key, return_counts=True)
+    weight, cap = (np.array([f[i] for f in fields])[key % len(fields)] for i in (1, 2))
+    key //= len(fields)
+    first = _firsts(key)
+    term, place = np.divmod(key[first], places)
+    score = np.add.reduceat(np.minimum(count, cap) * weight, first)
+    ends = pa.array(np.searchsorted(term, np.arange(len(terms.dictionary) + 1)), pa.int32())
+    found = pa.table({
+        "block": pa.repeat(texts["block"][0], len(terms.dictionary)), "term": terms.dictionary,
+        "places": pa.ListArray.from_arrays(ends, pa.array(place, pa.int32())), "scores": pa.ListArray.from_arrays(ends, pa.array(score, pa.int32())),
+    })
+    return found.filter(pc.not_equal(found["term"], ""))
+
+
+def _ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers ``first, first + 1, ...`` of every range, one range after another."""
+    return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+
 
+def _firsts(key: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins."""
+    return np.flatnonzero(np.r_[True, key[1:] != key[:-1]][: len(key)])
 
-def _bucket(term: Column, buckets: int | Column) -> Column:
-    return F.pmod(F.hash(term), F.lit(buckets)).cast("int")
 
+def _block_search(k: int, most_hits: int = 1_000_000):
+    """Scores a block's pages for each query and keeps the best ``k``; at most about ``most_hits`` matches are held at once."""
+    def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
+        queries, texts = queries.combine_chunks(), rows.filter(pc.is_null(rows["term"])).combine_chunks()
+        lists = rows.filter(pc.is_valid(rows["term"])).combine_chunks()
+        found = [(np.zeros(0, np.int64),) * 4]
+        if queries.num_rows and lists.num_rows:
+            page, section, place = _places(texts)
+            order = np.lexsort((pd.factorize(texts["name"].to_pandas(), sort=True)[0], place))
+            texts, page, section, place = texts.take(order).combine_chunks(), page[order], section[order], place[order]
+            found += _scored(queries, texts, lists, page, section, place, k, most_hits)
+        query, row, best, score = map(np.concatenate, zip(*found))
+        best = pa.array(best, mask=best < 0)
+        return pa.table({
+            "query_id": queries["query_id"].take(query), "page_id": texts["page_id"].take(row), "path": texts["name"].take(row), "score": score,
+            "best_section_no": texts["section_no"].take(best), "best_section": texts["name"].take(best),
+        })
 
-def search_index(queries: DataFrame, folder: str, k: int = 5) -> DataFrame:
-    """Ranked pages per query with each page's best section (at most ``min(k, 25)`` hits), from a stored index."""
+    return search
+
+
+def _scored(queries, texts, lists, page, section, place, k, most_hits):
+    """Yields (query, page's row, best section's row or -1, score) of each query's best pages; ``texts`` are sorted by place."""
+    # Terms' lists, from places to rows: texts that share a page and section number share a place.
+    at, points = (pc.list_flatten(lists[c]).to_numpy() for c in ("places", "scores"))
+    same = np.bincount(place)
+    row, points = _ranges((np.cumsum(same) - same)[at], same[at]), np.repeat(points, same[at]).astype(np.int64)
+    ends = np.r_[0, np.cumsum(same[at])][np.r_[0, np.cumsum(pc.list_value_length(lists["places"]).to_numpy())]]
+    # The page's own rows come first among its texts.
+    page_first, page_rows = np.searchsorted(page, np.arange(page[-1] + 1)), np.bincount(page[section < 0], minlength=page[-1] + 1)
+    size = pc.list_value_length(texts["fields"]).to_numpy()
+    first_field, fields = (np.cumsum(size) - size), pc.list_flatten(texts["fields"])
+    paths, seconds = (fields.take(first_field + i).to_pylist() for i in (0, 1))  # second: a page's title, a section's content
+    phrases, terms = queries["phrase"].to_pylist(), pc.list_value_length(queries["terms"]).to_numpy()
+    of = np.repeat(np.arange(len(terms)), terms)
+    term = pc.index_in(pc.list_flatten(queries["terms"]), value_set=lists["term"].combine_chunks()).fill_null(-1).to_numpy()
+    of, term = of[term >= 0], term[term >= 0]
+    hits = np.bincount(of, ends[term + 1] - ends[term], minlength=len(terms))
+    turn = (np.cumsum(hits) // most_hits)[of]
+    for begin, end in zip(_firsts(turn), [*_firsts(turn)[1:], len(turn)]):
+        lot, lot_term = of[begin:end], term[begin:end]
+        n = ends[lot_term + 1] - ends[lot_term]
+        hit = _ranges(ends[lot_term], n)
+        key = np.repeat(lot, n) * len(page) + row[hit]
+        order = np.argsort(key, kind="stable")
+        first = _firsts(key[order])
+        matched, score = np.diff(np.r_[first, len(key)]), np.add.reduceat(points[hit][order], first)
+        q, r = np.divmod(key[order][first], len(page))
+        # All terms of a phrase but its first and last must be whole words of a text that holds it.
+        own, phrase = section[r] < 0, np.zeros(len(r), bool)
+        look = np.flatnonzero(~own & (matched >= terms[q] - 2))
+        phrase[look] = [phrases[a] in seconds[b] for a, b in zip(q[look].tolist(), r[look].tolist())]
+        # Sections: capped field counts, +4 per matched term, +6 for the phrase in the body. Pages: +8 per matched term.
+        score += np.where(own, 8 * matched, 4 * matched + 6 * phrase)
+        group = _firsts(q * (page[-1] + 1) + page[r])
+        own_score, own_matched = (np.maximum.reduceat(np.where(own, x, 0), group) for x in (score, matched))
+        # The first of the highest sections.
+        top = np.maximum.reduceat(np.where(own, -1, score * len(r) + len(r) - 1 - np.arange(len(r))), group)
+        best = np.where(top < 0, -1, len(r) - 1 - top % len(r))
+        total = own_score + np.where(top < 0, 0, top // len(r))
+        rows = page_rows[page[r[group]]]
+        g, page_row = np.repeat(np.arange(len(group)), rows), _ranges(page_first[page[r[group]]], rows)
+        query, bonus = q[group][g], np.where((best >= 0) & phrase[best], 4, 0)[g]
+        look = np.flatnonzero(own_matched[g] >= terms[query] - 2)
+        held = np.array([12 if phrases[a] in seconds[b] else 8 if phrases[a] in paths[b] else 0
+                         for a, b in zip(query[look].tolist(), page_row[look].tolist())], np.int64)
+        bonus[look] = np.where(held > 0, held, bonus[look])
+        total = total[g] + bonus
+        order = np.lexsort((page_row, -total, query))
+        order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
+        yield query[order], page_row[order], np.where(best < 0, -1, r[best])[g][order], total[order]
+
+
+def search_index(queries: DataFrame, folder: str, k: int = 5, query_rows: int = 50_000) -> DataFrame:
+    """Ranked pages per query with each page's best section (at most ``min(k, 25)`` hits), from a stored index.
+
+    Every block of pages meets every lot of about ``query_rows`` queries in one task's work, which returns
+    each query's best pages of the block.
+    """
     spark, k = queries.sparkSession, min(k, MAX_HITS)
-    pages, sections = (spark.read.parquet(f"{folder}/{name}") for name in ("pages", "sections"))
-    buckets = pages.select("buckets").first()
+    layout, texts = spark.read.parquet(f"{folder}/layout").first(), spark.read.parquet(f"{folder}/texts")
     q = queries.select("query_id", F.array_distinct(tokens(F.col("query_text"))).alias("terms"))
     q = q.where(F.size("terms") > 0).withColumn("phrase", F.array_join("terms", " "))
-    terms = q.select("query_id", F.explode("terms").alias("term")).withColumn("bucket", _bucket(F.col("term"), buckets[0] if buckets else 1))
-    hits = terms.join(spark.read.parquet(f"{folder}/postings"), ["bucket", "term"])
-    # Sections: capped field counts, +4 per matched term, +6 for the phrase in the body.
-    sec = hits.where("section_no IS NOT NULL").groupBy("query_id", "page_id", "section_no").agg((F.sum("s") + 4 * F.count("*")).alias("s"))
-    sec = sec.join(sections, ["page_id", "section_no"]).join(q.select("query_id", "phrase"), "query_id").withColumn(
-        "s", F.col("s") + F.when(F.col("norm").contains(F.col("phrase")), 6).otherwise(0)
-    )
-    best = sec.groupBy("query_id", "page_id").agg(
-        F.max_by(F.struct("section_no", "title", F.col("norm").contains(F.col("phrase")).alias("phrase")),
-                 F.struct(F.col("s"), -F.col("section_no"))).alias("best"),
-        F.max("s").alias("section_score"),
-    )
-    page = hits.where("section_no IS NULL").groupBy("query_id", "page_id").agg(F.sum("s").alias("field_score"), F.count("*").alias("matched"))
-    scored = page.join(best, ["query_id", "page_id"], "full_outer").join(q.select("query_id", "phrase"), "query_id").join(pages, "page_id")
-    base = F.coalesce("field_score", F.lit(0)) + 8 * F.coalesce("matched", F.lit(0)) + F.coalesce("section_score", F.lit(0))
-    bonus = (
-        F.when(F.col("nt").contains(F.col("phrase")), 12)
-        .when(F.col("np").contains(F.col("phrase")), 8)
-        .when(F.coalesce(F.col("best.phrase"), F.lit(False)), 4)
-        .otherwise(0)
-    )
-    scored = scored.withColumn("score", base + bonus)
+    lots = max(1, math.ceil(q.count() / query_rows))
+    wanted = [r[0] for r in q.select(F.explode("terms").alias("term")).select(_bucket(F.col("term"), layout.buckets)).distinct().collect()]
+    postings = spark.read.schema("block int, term string, places array<int>, scores array<int>, bucket int").parquet(f"{folder}/postings")
+    rows = postings.where(F.col("bucket").isin(wanted)).drop("bucket").unionByName(
+        texts.withColumn("block", _bucket(F.col("page_id"), layout.blocks)), allowMissingColumns=True)
+    rows = rows.withColumn("lot", F.explode(F.sequence(F.lit(0), F.lit(lots - 1))))
+    q = q.withColumn("lot", _bucket(F.col("query_id"), lots)).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(layout.blocks - 1))))
+    ids = [frame.schema[c].dataType.simpleString() for frame, c in ((q, "query_id"), (texts, "page_id"))]
+    hits = q.groupBy("block", "lot").cogroup(rows.groupBy("block", "lot")).applyInArrow(
+        _block_search(k), f"query_id {ids[0]}, page_id {ids[1]}, path string, score long, best_section_no int, best_section string")
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("page_id"), F.col("path"))
-    top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return top.select("query_id", F.col("rank").cast("int").alias("rank"), "page_id", "path", F.col("score").cast("long").alias("score"),
-                      F.col("best.section_no").alias("best_section_no"), F.col("best.title").alias("best_section"))
+    top = hits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return top.select("query_id", F.col("rank").cast("int").alias("rank"), "page_id", "path", "score", "best_section_no", "best_section")
 
 
 def keyword_search(queries: DataFrame, pages: DataFrame, sections: DataFrame, k: int = 5) -> DataFrame:
